@@ -71,3 +71,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by the Arrow-batched scorers).
+
+    The package is zipped once per session into the shared folder and registered with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    if spark.conf.get("spark.wattline.shipped", "false") == "true":
+        return
+    import zipfile
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_dir(spark), f"wattline-{uuid.uuid4().hex[:12]}.zip")
+    if "://" in target and not target.startswith("file:"):
+        return
+    target = target.replace("file:", "", 1)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("spark.wattline.shipped", "true")
