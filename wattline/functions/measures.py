@@ -39,6 +39,11 @@ def parse_number(c) -> Column:
     return F.when(t.rlike(DECIMAL_NUMBER), t.cast("double"))
 
 
+def without_nan(c) -> Column:
+    """The value, with NaN turned into null so that aggregates skip it."""
+    return F.nanvl(_col(c), F.lit(None).cast("double"))
+
+
 def recode_variable(c, names: dict[str, str] = VARIABLE_NAMES) -> Column:
     """Canonical variable name of a raw code: lower-cased, then looked up; null when unmapped."""
     mapping = F.create_map(*[F.lit(x) for x in chain.from_iterable(names.items())])

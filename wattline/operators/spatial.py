@@ -27,31 +27,44 @@ def _cell(c, size):
 
 def nearest(left: DataFrame, left_key: list[str], lx: str, ly: str,
             right: DataFrame, rx: str, ry: str, right_cols: list[str],
-            target_per_cell: float = 2.0) -> DataFrame:
+            target_per_cell: float = 4.0) -> DataFrame:
     """For each distinct ``left_key`` point, every right row at the minimum planar distance.
 
     Returns ``left_key`` columns, ``right_cols`` and ``distance``. Left points with a null
     coordinate, or with no right rows at all, get one row with nulls.
+
+    Cells are sized so that a cell holds about ``target_per_cell`` right rows on average.
+    A point first searches the 3 x 3 cells around its own; it is settled when its best squared
+    distance is strictly below the squared distance to the edge of the searched square, so no
+    unsearched cell can hold a closer or equally close row. Unsettled points double the radius
+    until the square covers both sides' bounding box. Only two one-row aggregates reach the
+    driver (the bounding boxes); every search step is an equi-join on cell ids.
     """
     spark = left.sparkSession
     pts = left.select(*left_key, F.col(lx).alias("_lx"), F.col(ly).alias("_ly")).distinct()
     cands = (right.where(F.col(rx).isNotNull() & F.col(ry).isNotNull())
              .select(*right_cols, F.col(rx).alias("_rx"), F.col(ry).alias("_ry")))
-    stats = cands.agg(F.count("*").alias("n"), F.min("_rx"), F.max("_rx"), F.min("_ry"), F.max("_ry")).first()
     located = pts.where(F.col("_lx").isNotNull() & F.col("_ly").isNotNull())
+    rs = cands.agg(F.count("*"), F.min("_rx"), F.max("_rx"), F.min("_ry"), F.max("_ry")).first()
+    ls = located.agg(F.count("*"), F.min("_lx"), F.max("_lx"), F.min("_ly"), F.max("_ly")).first()
+    out_schema = ", ".join(
+        [f"{f.name} {f.dataType.simpleString()}" for f in pts.select(*left_key).schema.fields]
+        + [f"{f.name} {f.dataType.simpleString()}" for f in right.select(*right_cols).schema.fields]
+        + ["distance double"])
     results = []
-    if stats["n"]:
-        lstats = located.agg(F.min("_lx"), F.max("_lx"), F.min("_ly"), F.max("_ly")).first()
-        xs = [v for v in (stats[2], stats[3], lstats[0], lstats[1]) if v is not None]
-        ys = [v for v in (stats[4], stats[5], lstats[2], lstats[3]) if v is not None]
+    if rs[0] and ls[0]:
+        xs = [rs[1], rs[2], ls[1], ls[2]]
+        ys = [rs[3], rs[4], ls[3], ls[4]]
         width, height = max(xs) - min(xs), max(ys) - min(ys)
-        area = max(width * height, 1e-12)
-        size = max(math.sqrt(area * target_per_cell / stats["n"]), max(width, height, 1e-9) / 4096)
-        max_ring = int(math.ceil(max(width, height) / size)) + 1
-        cands_c = cands.withColumn("_cx", _cell("_rx", size)).withColumn("_cy", _cell("_ry", size))
+        span = max(width, height, 1e-9)
+        area = max(width, span / 4096) * max(height, span / 4096)
+        size = max(math.sqrt(area * target_per_cell / rs[0]), span / 4096)
+        max_ring = int(math.ceil(span / size)) + 1
+        cands_c = cut_lineage(cands.withColumn("_cx", _cell("_rx", size)).withColumn("_cy", _cell("_ry", size)))
         todo = located.withColumn("_px", _cell("_lx", size)).withColumn("_py", _cell("_ly", size))
-        radius = 0
+        radius = 1
         while True:
+            final = radius >= max_ring
             ring = F.sequence(F.lit(-radius), F.lit(radius))
             cells = (todo.select("*", F.explode(ring).alias("_dx"))
                      .select("*", F.explode(ring).alias("_dy"))
@@ -59,26 +72,27 @@ def nearest(left: DataFrame, left_key: list[str], lx: str, ly: str,
                      .withColumn("_cy", F.col("_py") + F.col("_dy")))
             hits = (cells.join(cands_c, ["_cx", "_cy"])
                     .withColumn("_d2", (F.col("_lx") - F.col("_rx")) ** 2 + (F.col("_ly") - F.col("_ry")) ** 2))
-            best = hits.withColumn("_m", F.min("_d2").over(Window.partitionBy(*left_key)))
-            best = best.where(F.col("_d2") == F.col("_m"))
-            final = radius >= max_ring
-            settled_if = F.lit(True) if final else (F.col("_m") < F.lit((radius * size) ** 2))
-            best = cut_lineage(best.withColumn("_settled", settled_if))
-            results.append(best.where("_settled"))
+            best = (hits.withColumn("_m", F.min("_d2").over(Window.partitionBy(*left_key)))
+                    .where(F.col("_d2") == F.col("_m")))
+            edge = F.least(F.col("_lx") - (F.col("_px") - radius) * F.lit(size),
+                           (F.col("_px") + radius + 1) * F.lit(size) - F.col("_lx"),
+                           F.col("_ly") - (F.col("_py") - radius) * F.lit(size),
+                           (F.col("_py") + radius + 1) * F.lit(size) - F.col("_ly"))
+            settled = F.lit(True) if final else (F.col("_m") < edge * edge)
+            best = cut_lineage(best.withColumn("_settled", settled)
+                               .select(*left_key, *right_cols, "_d2", "_settled"))
+            results.append(best.where("_settled").select(*left_key, *right_cols,
+                                                          F.sqrt("_d2").alias("distance")))
             if final:
                 break
-            settled_keys = best.where("_settled").select(*left_key).distinct()
-            todo = cut_lineage(todo.join(settled_keys, left_key, "left_anti"))
+            todo = cut_lineage(todo.join(best.where("_settled").select(*left_key).distinct(),
+                                         left_key, "left_anti"))
             if todo.isEmpty():
                 break
-            radius = max(1, radius * 2)
-    schema = right.select(*right_cols).schema.add("distance", "double")
-    out = spark.createDataFrame([], schema)
+            radius = min(radius * 2, max_ring)
+    out = spark.createDataFrame([], out_schema)
     for r in results:
-        out = out.unionByName(r.select(*right_cols, *left_key, F.sqrt("_d2").alias("distance")),
-                              allowMissingColumns=True)
-    out = out.select(*left_key, *right_cols, "distance") if results else \
-        pts.select(*left_key).where(F.lit(False)).join(out, how="left")
+        out = out.unionByName(r)
     return pts.select(*left_key).join(out, left_key, "left")
 
 

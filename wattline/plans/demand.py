@@ -63,7 +63,8 @@ def validate_meter_readings(spark: SparkSession, root: str) -> DataFrame:
     write_table(good, path + "/valid", partition_by=["feed", "month"])
     write_table(bad, path + "/quarantine")
     return (spark.read.parquet(path + "/valid")
-            .select(*READING_COLUMNS, F.col("feed").cast("string"), F.col("month").cast("date")))
+            .select(*READING_COLUMNS, F.coalesce(F.col("feed").cast("string"), F.lit("")).alias("feed"),
+                    F.col("month").cast("date")))
 
 
 def late_reading_report(spark: SparkSession, root: str) -> DataFrame:
@@ -117,9 +118,14 @@ def filter_mining_rows(spark: SparkSession, root: str) -> DataFrame:
     return mining_exports(r).select(*READING_COLUMNS)
 
 
+def is_mining_export(feed: str = "mining") -> F.Column:
+    """Export reading of the mining feed not billed through another party (case-sensitive)."""
+    return ((F.col("feed") == feed) & F.col("variables").startswith("Export")
+            & ~F.col("variables").contains("Billed by"))
+
+
 def mining_exports(tagged: DataFrame, feed: str = "mining") -> DataFrame:
-    return tagged.where((F.col("feed") == feed) & F.col("variables").startswith("Export")
-                        & ~F.col("variables").contains("Billed by"))
+    return tagged.where(is_mining_export(feed))
 
 
 # ---------------------------------------------------------------- label text
@@ -268,23 +274,41 @@ LOCATED_COLUMNS = READING_COLUMNS + ["feed", "nombrecorto", "ubicacionid", "nomb
                                      "planningstatus", "region", "x", "y"]
 
 
+def label_table(tagged: DataFrame, substations: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Resolved codes of every distinct (feed, excel_sheet, variables) with the code's
+    consolidated attributes. Built on distinct labels and codes only, so it stays small."""
+    resolved = resolve_labels(tagged, substations, dictionary)
+    attrs = assets.consolidate_substations(substations).select(
+        "nombrecorto", "ubicacionid", "nombreestacion", "planningstatus", "region", "x", "y")
+    return resolved.join(attrs, "nombrecorto", "left")
+
+
+def attach_labels(tagged: DataFrame, labels: DataFrame, carry: list[str]) -> DataFrame:
+    """Join fact rows to a per-label table null-safely on (feed, excel_sheet, variables).
+
+    Every fact row survives (left join) and a label with several rows duplicates its facts.
+    The label side is small, so Spark broadcasts it when its measured size allows; otherwise
+    adaptive execution splits the partitions of hot labels.
+    """
+    lab = labels.select(F.col("feed").alias("_f"), F.col("excel_sheet").alias("_s"),
+                        F.col("variables").alias("_v"), *carry)
+    cond = ((tagged["feed"].eqNullSafe(lab["_f"])) & (tagged["excel_sheet"].eqNullSafe(lab["_s"]))
+            & (tagged["variables"].eqNullSafe(lab["_v"])))
+    return tagged.join(lab, cond, "left").drop("_f", "_s", "_v")
+
+
+ATTRIBUTE_COLUMNS = ["nombrecorto", "ubicacionid", "nombreestacion", "planningstatus", "region", "x", "y"]
+
+
 def located_readings(readings: DataFrame, substations: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(every reading with its matched code(s) and the code's attributes, the resolution table).
+    """(every reading with its matched code(s) and the code's attributes, the label table).
 
-    Labels are resolved once on their distinct values and checkpointed; the fact table is
-    joined to that small table null-safely on (feed, excel_sheet, variables), so a hot label is
-    a broadcast lookup rather than a skewed shuffle partition.
+    Labels are resolved once on their distinct values and checkpointed; the fact table then
+    takes a single join to that small table.
     """
     tagged = tagged_readings(readings)
-    resolved = cut_lineage(resolve_labels(tagged, substations, dictionary))
-    codes = resolved.select(F.col("feed").alias("_f"), F.col("excel_sheet").alias("_s"),
-                            F.col("variables").alias("_v"), "nombrecorto")
-    cond = ((tagged["feed"].eqNullSafe(codes["_f"])) & (tagged["excel_sheet"].eqNullSafe(codes["_s"]))
-            & (tagged["variables"].eqNullSafe(codes["_v"])))
-    joined = tagged.join(codes, cond, "left").drop("_f", "_s", "_v")
-    attrs = assets.consolidate_substations(substations).select(
-        "nombrecorto", "ubicacionid", "nombreestacion", "planningstatus", "region", "x", "y")
-    return joined.join(attrs, "nombrecorto", "left").select(*LOCATED_COLUMNS), resolved
+    labels = cut_lineage(label_table(tagged, substations, dictionary))
+    return attach_labels(tagged, labels, ATTRIBUTE_COLUMNS).select(*LOCATED_COLUMNS), labels
 
 
 def locate_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -295,6 +319,8 @@ def locate_demand(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     located, resolved = located_readings(t.meter_readings, t.substations, t.tag_dictionary)
     path = output_dir(spark, "located")
-    write_table(resolved.where(F.col("score") < 50), path + "/weak_labels")
+    write_table(resolved.where(F.col("score") < 50).select("feed", "excel_sheet", "variables",
+                                                          "nombrecorto", "score"),
+                path + "/weak_labels")
     write_table(located, path + "/readings", partition_by=["feed"])
     return spark.read.parquet(path + "/readings").select(*LOCATED_COLUMNS)

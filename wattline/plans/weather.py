@@ -412,9 +412,9 @@ def update_weather_history(spark: SparkSession, root: str, cutoff: dt.datetime =
                                            "weather_variable", "nominal", "granularity")
 
 
-def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Daily temperature range and mean, mean humidity and wind, observed hours and rainfall."""
-    records = Tables(spark, root).station_records
+def daily_summary(records: DataFrame) -> DataFrame:
+    """Per station and day: temperature range and mean, mean humidity and wind, hours with a
+    temperature (from de-duplicated hourly records) and the day's rainfall."""
     hourly = (records.where(F.col("granularity") == "hourly").distinct()
               .groupBy("station", F.to_date("time").alias("day")).agg(
                   F.min("temp").alias("temp_min"), F.max("temp").alias("temp_max"),
@@ -428,6 +428,11 @@ def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("hours", F.lit(0)).cast("bigint").alias("hours"), "prcp"))
 
 
+def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily temperature range and mean, mean humidity and wind, observed hours and rainfall."""
+    return daily_summary(Tables(spark, root).station_records)
+
+
 def observation_gaps(spark: SparkSession, root: str, min_hours: int = 6) -> DataFrame:
     """Runs of at least ``min_hours`` missing hours between observed hours of each station.
 
