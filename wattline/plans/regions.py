@@ -319,12 +319,12 @@ def storable_names(df: DataFrame) -> DataFrame:
     """Rename columns whose names collide ignoring case (Parquet readers fold case) by
     appending ' #2', ' #3', ... to the later ones; the first spelling keeps its name."""
     seen: dict[str, int] = {}
-    cols = []
+    names = []
     for name in df.columns:
         n = seen.get(name.lower(), 0) + 1
         seen[name.lower()] = n
-        cols.append(F.col(f"`{name}`").alias(name if n == 1 else f"{name} #{n}"))
-    return df.select(*cols)
+        names.append(name if n == 1 else f"{name} #{n}")
+    return df.toDF(*names)
 
 
 def compile_demand(spark: SparkSession, root: str) -> DataFrame:
