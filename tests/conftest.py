@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from wattline.session import build_session
@@ -41,8 +42,10 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
     if isinstance(v, bool):
         return v
     if isinstance(v, (float, decimal.Decimal)):
@@ -82,7 +85,8 @@ def duck_rows(sf_dir: str, sql: str, columns: list[str]) -> list:
 def assert_same(actual: list, expected: list, label: str = "") -> None:
     if actual == expected:
         return
-    missing = [r for r in expected if r not in set(actual)][:5]
-    extra = [r for r in actual if r not in set(expected)][:5]
+    have, want = set(actual), set(expected)
+    missing = [r for r in expected if r not in have][:5]
+    extra = [r for r in actual if r not in want][:5]
     raise AssertionError(f"{label}: {len(actual)} rows vs {len(expected)} expected\n"
                          f"missing (first 5): {missing}\nextra (first 5): {extra}")
