@@ -300,6 +300,26 @@ SELECT * FROM batch b WHERE NOT EXISTS (
       AND h.datetime IS NOT DISTINCT FROM b.datetime AND h.nominal IS NOT DISTINCT FROM b.nominal)
 """
 
+STREAM_WEATHER_ACTUALS = f"""WITH {_OBS_DECODED},
+r AS (SELECT d.*, p.fetched_at FROM decoded_observations d JOIN weather_payloads p USING (payload_id)
+      WHERE nominal IS NOT NULL)
+SELECT {_OBS_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, weather_variable, datetime
+                                 ORDER BY fetched_at, payload_id) AS rn FROM r)
+WHERE rn = 1
+"""
+
+STREAM_WEATHER_FORECASTS = f"""WITH {_FC_DECODED}, {_FC_REPAIRED},
+r AS (SELECT f.*, p.fetched_at FROM fc_repaired f JOIN weather_payloads p USING (payload_id)),
+firsts AS (
+    SELECT {_OBS_COLS} FROM (
+        SELECT *, row_number() OVER (PARTITION BY station_id, weather_variable, datetime, nominal
+                                     ORDER BY fetched_at, payload_id) AS rn FROM r)
+    WHERE rn = 1
+)
+SELECT {_OBS_COLS}, last_fc, forecast_recency, forecast_days_ap FROM ({_flags('firsts')})
+"""
+
 _HISTORY_LONG = """history_long AS (
     SELECT r.time AS datetime, s.name AS weather_station, s.station_id, v.weather_variable,
            v.nominal, r.granularity

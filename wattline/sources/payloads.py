@@ -39,10 +39,12 @@ def _invalid(parsed: DataFrame) -> F.Column:
     return F.col("_json").isNull() | F.col("_json._corrupt").isNotNull()
 
 
-def decode_observations(payloads: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_observations(payloads: DataFrame, stations: DataFrame,
+                        keep_fetched: bool = False) -> tuple[DataFrame, DataFrame]:
     """Airport and station observation responses as long temperature and humidity rows.
 
     Returns ``(rows, quarantine)``; quarantine holds the payloads whose body is not valid JSON.
+    With ``keep_fetched`` the rows also carry the payload's exact ``fetched_at``.
     """
     parsed = _parsed(payloads, ["airport", "station"], OBSERVATION_BODY)
     quarantine = parsed.where(_invalid(parsed)).select(
@@ -73,7 +75,8 @@ def decode_observations(payloads: DataFrame, stations: DataFrame) -> tuple[DataF
                     F.to_date("datetime").alias("date"), hour_text("datetime").alias("hour"),
                     "type", "weather_station", "station_id", "weather_variable",
                     parse_number("raw").alias("nominal"),
-                    trunc_minute("fetched_at").alias("file_datetime")))
+                    trunc_minute("fetched_at").alias("file_datetime"),
+                    *(["fetched_at"] if keep_fetched else [])))
     return rows, quarantine
 
 
@@ -83,7 +86,8 @@ FORECAST_FIELDS = {
 }
 
 
-def decode_forecasts(payloads: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_forecasts(payloads: DataFrame, stations: DataFrame,
+                     keep_fetched: bool = False) -> tuple[DataFrame, DataFrame]:
     """Forecast service responses as long rows per station, variable and target time.
 
     ``request_key`` names a service; the catalogue tells whether it is an hourly or a daily
@@ -114,5 +118,6 @@ def decode_forecasts(payloads: DataFrame, stations: DataFrame) -> tuple[DataFram
             .select("payload_id", at_hour("date", "hour").alias("datetime"), "date", "hour", "type",
                     "weather_station", "station_id", "weather_variable",
                     parse_number("raw").alias("nominal"),
-                    trunc_minute("fetched_at").alias("file_datetime")))
+                    trunc_minute("fetched_at").alias("file_datetime"),
+                    *(["fetched_at"] if keep_fetched else [])))
     return rows, quarantine
