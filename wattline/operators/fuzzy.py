@@ -46,6 +46,10 @@ def best_matches(labels: DataFrame, candidates: DataFrame, tie_cols: list[str],
     ``candidate``, the ``tie_cols`` and ``domain``. Candidates only compete within the label's
     domain. Returns ``(domain, label, candidate, *tie_cols, score)`` with the unrounded score;
     labels with no candidate in their domain are absent.
+
+    Label and candidate rows of one tile are unioned and placed in one partition with an
+    explicit partition count: the tiles are tiny in bytes but heavy in compute, and adaptive
+    execution would otherwise coalesce them into a single task.
     """
     spark = labels.sparkSession
     ship_package(spark)
@@ -62,7 +66,10 @@ def best_matches(labels: DataFrame, candidates: DataFrame, tie_cols: list[str],
              .withColumn("_cc", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
     cand_t = (cand.withColumn("_cc", F.pmod(F.xxhash64("candidate", *tie_cols), F.lit(chunks)))
               .withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    keys = dom + ["_lb", "_cc"]
+    tile = F.col("_lb") * F.lit(chunks) + F.col("_cc")
+    both = (lab_t.select(*dom, tile.alias("_tile"), F.lit(True).alias("_is_label"), "label", "norm")
+            .unionByName(cand_t.select(*dom, tile.alias("_tile"), F.lit(False).alias("_is_label"),
+                                       "candidate", "cnorm", *tie_cols), allowMissingColumns=True))
 
     tie_fields = [f for f in cand.schema.fields if f.name in tie_cols]
     dom_fields = [f for f in lab.schema.fields if f.name in dom]
@@ -73,21 +80,25 @@ def best_matches(labels: DataFrame, candidates: DataFrame, tie_cols: list[str],
         + ["score double"])
     out_cols = dom + ["label", "candidate"] + tie_cols + ["score"]
 
-    def score_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame(columns=out_cols)
-        right = right.sort_values(tie_cols, kind="stable").reset_index(drop=True)
-        scorer = PartialScorer(right["cnorm"].tolist())
+    def score_tile(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for rec in left.itertuples(index=False):
-            scores = scorer.scores(rec.norm)
-            best = int(scores.argmax())
-            pick = right.iloc[best]
-            rows.append([getattr(rec, d) for d in dom] + [rec.label, pick["candidate"]]
-                        + [pick[c] for c in tie_cols] + [float(scores[best])])
+        groups = pdf.groupby(dom, sort=False, dropna=False) if dom else [((), pdf)]
+        for _, part in groups:
+            left = part[part["_is_label"]]
+            right = part[~part["_is_label"]]
+            if left.empty or right.empty:
+                continue
+            right = right.sort_values(tie_cols, kind="stable").reset_index(drop=True)
+            scorer = PartialScorer(right["cnorm"].tolist())
+            for rec in left.itertuples(index=False):
+                scores = scorer.scores(rec.norm)
+                best = int(scores.argmax())
+                pick = right.iloc[best]
+                rows.append([getattr(rec, d) for d in dom] + [rec.label, pick["candidate"]]
+                            + [pick[c] for c in tie_cols] + [float(scores[best])])
         return pd.DataFrame(rows, columns=out_cols)
 
-    per_tile = (lab_t.groupBy(*keys).cogroup(cand_t.groupBy(*keys))
+    per_tile = (both.repartition(blocks * chunks, "_tile").groupBy("_tile")
                 .applyInPandas(score_tile, out_schema))
     order = [F.col("score").desc()] + [F.col(c).asc() for c in tie_cols]
     w = Window.partitionBy(*dom, "label").orderBy(*order)
@@ -133,4 +144,5 @@ def score_pairs(pairs: DataFrame, tie_cols: list[str]) -> DataFrame:
                 parts.append(g)
             yield pd.concat(parts)[cols]
 
-    return pairs.repartition("label").mapInPandas(run, schema)
+    parts = max(pairs.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    return pairs.repartition(parts, "label").mapInPandas(run, schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .assets import alias_candidates, alias_order, consolidate_substations
+from ..session import cut_lineage
 from .fuzzy import best_matches
 
 DICTIONARY_FEEDS = ("harbor", "valley")
@@ -58,9 +59,10 @@ def resolve_labels(readings: DataFrame, substations: DataFrame, dictionary: Data
 
     Dictionary feeds try exact tags first and fuzzy tags for the rest; alias feeds use the
     fuzzy alias match. Returns (feed, excel_sheet, variables, nombrecorto, method, score).
-    Only distinct labels are matched, never fact rows.
+    Only distinct labels are matched, never fact rows: the facts are scanned once for their
+    distinct labels, which are materialised in the shared checkpoint folder.
     """
-    labels = readings.select("feed", "excel_sheet", "variables").distinct()
+    labels = cut_lineage(readings.select("feed", "excel_sheet", "variables").distinct())
     dict_labels = labels.where(F.col("feed").isin(list(dictionary_feeds)))
     exact = exact_match(dict_labels, dictionary)
     exact_hit = exact.where(F.col("nombrecorto").isNotNull()).select(

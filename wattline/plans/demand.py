@@ -18,7 +18,7 @@ from ..operators import assets
 from ..operators.fuzzy import best_matches, score_pairs, trigram_candidates
 from ..operators.matching import fuzzy_alias_match, exact_match, resolve_labels
 from ..operators.spatial import contains_join
-from ..session import cut_lineage, output_dir
+from ..session import bounded_broadcast, cut_lineage, output_dir
 from ..sources.sinks import write_table
 from ..sources.tables import Tables
 
@@ -287,10 +287,11 @@ def attach_labels(tagged: DataFrame, labels: DataFrame, carry: list[str]) -> Dat
     """Join fact rows to a per-label table null-safely on (feed, excel_sheet, variables).
 
     Every fact row survives (left join) and a label with several rows duplicates its facts.
-    The label side is small, so Spark broadcasts it when its measured size allows; otherwise
-    adaptive execution splits the partitions of hot labels.
+    The label side is a materialised dimension; it is broadcast when its row count is within
+    the bound, so the facts are not shuffled, and otherwise joined by shuffle with adaptive
+    execution splitting the partitions of hot labels.
     """
-    lab = labels.select(F.col("feed").alias("_f"), F.col("excel_sheet").alias("_s"),
+    lab = bounded_broadcast(labels).select(F.col("feed").alias("_f"), F.col("excel_sheet").alias("_s"),
                         F.col("variables").alias("_v"), *carry)
     cond = ((tagged["feed"].eqNullSafe(lab["_f"])) & (tagged["excel_sheet"].eqNullSafe(lab["_s"]))
             & (tagged["variables"].eqNullSafe(lab["_v"])))

@@ -17,7 +17,7 @@ from ..functions.timeparts import month_start, trunc_hour
 from ..operators import assets
 from ..operators.incremental import changed_sources
 from ..operators.spatial import contains_join, nearest
-from ..session import cut_lineage, output_dir
+from ..session import bounded_broadcast, cut_lineage, output_dir
 from ..sources.sinks import write_table
 from ..sources.tables import Tables
 from . import demand, grid, weather
@@ -212,7 +212,7 @@ def site_locations(t: Tables, mapping: DataFrame) -> DataFrame:
 def regionalised_mines(t: Tables, mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(mine readings as signed-MW demand rows with site, substation and region, quarantine)."""
     good, bad = demand.split_mine_values(t.mine_readings.where(F.col("hacienda").isNotNull()))
-    sites = cut_lineage(site_locations(t, mapping))
+    sites = bounded_broadcast(cut_lineage(site_locations(t, mapping)))
     rows = good.join(sites, "hacienda", "left").select(
         F.col("datetime").alias("date_time"),
         F.concat(F.col("variable_symb"), F.lit(":"), F.col("hacienda")).alias("variables"),
@@ -235,13 +235,35 @@ def regionalise_mine_sites(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- compiled demand
 
-def all_regionalised(t: Tables) -> DataFrame:
-    """Union by name of the compiled feeds and the small mines."""
+def compiled_feed_readings(t: Tables) -> DataFrame:
+    """Tagged meter readings of the feeds that enter the compiled table."""
+    tagged = demand.tagged_readings(t.meter_readings)
+    return tagged.where(~F.coalesce(F.col("feed").isin(list(UNCOMPILED_FEEDS)), F.lit(False))
+                        & (~F.col("feed").eqNullSafe(F.lit("mining")) | demand.is_mining_export()))
+
+
+def horizon(t: Tables) -> F.Column:
+    """Newest reading time of the compiled meter feeds, as a scalar subquery.
+
+    After merging, a reading's winning feed is the small mines only when no meter feed reports
+    it, and the reading time is part of the merge key; so the newest time among rows won by a
+    meter feed is the newest time among the meter feeds' own readings. That needs one
+    column-pruned scan of the readings, not the merged table.
+    """
+    return compiled_feed_readings(t).select(F.max("date_time")).scalar()
+
+
+def all_regionalised(t: Tables, until: F.Column | None = None) -> DataFrame:
+    """Union by name of the compiled feeds and the small mines, optionally only rows with a
+    time at or before ``until``."""
     mapping = cut_lineage(grid.capital_mapping(t))
     feeds = regionalised_readings(t, mapping).where(
         ~F.coalesce(F.col("feed").isin(list(UNCOMPILED_FEEDS)), F.lit(False)))
     mines, _ = regionalised_mines(t, mapping)
-    return feeds.drop("feed").unionByName(mines.select(*MINE_COLUMNS))
+    rows = feeds.drop("feed").unionByName(mines.select(*MINE_COLUMNS))
+    if until is not None:
+        rows = rows.where(F.col("date_time").isNotNull() & (F.col("date_time") <= until))
+    return rows
 
 
 def merge_sources(rows: DataFrame, priority_feed: str = PRIORITY_FEED) -> DataFrame:
@@ -275,7 +297,10 @@ def clip_horizon(rows: DataFrame, exclude: str = MINE_STREAM) -> DataFrame:
 
 
 def compiled_demand(t: Tables) -> DataFrame:
-    return clip_horizon(first_source(merge_sources(all_regionalised(t)))).select(*COMPILED_COLUMNS)
+    """Merged, prioritised demand cut to the horizon. The cut is applied to the input rows
+    before merging (the reading time is part of the merge key), so nothing past the horizon is
+    shuffled; ``clip_horizon`` states the same rule on merged rows."""
+    return first_source(merge_sources(all_regionalised(t, horizon(t)))).select(*COMPILED_COLUMNS)
 
 
 def merge_overlapping_sources(spark: SparkSession, root: str) -> DataFrame:

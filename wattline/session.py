@@ -7,13 +7,14 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.wattline.output.dir"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "wattline") -> SparkSession:
+                  app_name: str = "wattline", driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Adaptive query execution re-plans joins and coalesces partitions at run time, and skew
@@ -34,6 +35,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -73,6 +76,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+BROADCAST_MAX_ROWS = 500_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its measured row count is at most ``max_rows``.
+
+    Meant for materialised dimension tables (distinct labels, sites, codes), whose count is a
+    cheap scan of the checkpoint. Above the bound the frame is returned unchanged and Spark
+    plans a shuffle join instead, with adaptive execution splitting skewed keys.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by the Arrow-batched scorers).
 
