@@ -197,40 +197,77 @@ def forecast_error_by_lead(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("n"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias"))
 
 
+def _bias_levels(train: DataFrame, shrink: float):
+    """Median training error at three levels: variable, (variable, lead), (station, variable,
+    lead). Medians minimise absolute error; ``percentile_approx`` keeps a bounded sketch per
+    group, so a station holding a third of the rows costs no more memory than a small one."""
+    med = F.percentile_approx("err", 0.5, 10000)
+    return (train.groupBy("weather_variable").agg(med.alias("m1"), F.count("*").alias("n1")),
+            train.groupBy("weather_variable", "forecast_days_ap").agg(med.alias("m2"), F.count("*").alias("n2")),
+            train.groupBy("station_id", "weather_variable", "forecast_days_ap").agg(
+                med.alias("m3"), F.count("*").alias("n3")))
+
+
+def _with_corrections(rows: DataFrame, levels, shrink: float) -> DataFrame:
+    """Rows with c0..c3: no correction, then each level's median shrunk towards the coarser
+    level by n / (n + shrink)."""
+    by_var, by_lead, by_station = levels
+    joined = (rows.join(by_var, "weather_variable", "left")
+              .join(by_lead, ["weather_variable", "forecast_days_ap"], "left")
+              .join(by_station, ["station_id", "weather_variable", "forecast_days_ap"], "left"))
+
+    def blend(m, n, base):
+        w = F.col(n) / (F.col(n) + F.lit(shrink))
+        return F.when(F.col(m).isNull(), base).otherwise(w * F.col(m) + (1 - w) * base)
+
+    c1 = blend("m1", "n1", F.lit(0.0))
+    c2 = blend("m2", "n2", c1)
+    c3 = blend("m3", "n3", c2)
+    return joined.withColumns({"c0": F.lit(0.0), "c1": c1, "c2": c2, "c3": c3})
+
+
 def forecast_bias_correction(spark: SparkSession, root: str, split: dt.datetime = CUTOFF,
-                             shrink: float = 20.0) -> DataFrame:
+                             shrink: float = 20.0, validation_days: int = 91, z: float = 2.0) -> DataFrame:
     """Corrected forecasts for targets from ``split`` on, learned from earlier pairs.
 
-    The correction is the median training error (the value minimising absolute error) of the
-    finest level with data: (station, variable, lead), then (variable, lead), then variable.
-    Each level's median is shrunk towards the coarser one by ``n / (n + shrink)`` so sparse
-    groups do not over-correct. Learning is a grouped aggregation; applying it is a join.
+    A correction is a median training error (the value minimising absolute error) at one of
+    four levels: none, per variable, per (variable, lead) or per (station, variable, lead),
+    each finer median shrunk towards the coarser one. The level is chosen per variable by
+    fitting on training pairs older than ``validation_days`` before ``split`` and scoring on
+    the rest of the training period: a level is used only when its mean gain in absolute error
+    there exceeds ``z`` standard errors, otherwise forecasts pass unchanged. The chosen level
+    is then refitted on all training pairs. Everything is grouped aggregation and
+    joins; nothing reaches the driver.
     """
     t = Tables(spark, root)
     pairs = forecast_pairs(t.weather_drops, t.weather_stations)
     split_lit = F.lit(split).cast("timestamp_ntz")
+    valid_lit = F.lit(split - dt.timedelta(days=validation_days)).cast("timestamp_ntz")
     train = (pairs.where((F.col("datetime") < split_lit) & F.col("actual").isNotNull())
              .withColumn("err", F.col("nominal") - F.col("actual")))
-    med = F.percentile_approx("err", 0.5, 10000)
-    by_var = train.groupBy("weather_variable").agg(med.alias("m1"), F.count("*").alias("n1"))
-    by_lead = train.groupBy("weather_variable", "forecast_days_ap").agg(
-        med.alias("m2"), F.count("*").alias("n2"))
-    by_station = train.groupBy("station_id", "weather_variable", "forecast_days_ap").agg(
-        med.alias("m3"), F.count("*").alias("n3"))
-    test = pairs.where(F.col("datetime") >= split_lit)
-    joined = (test.join(by_var, "weather_variable", "left")
-              .join(by_lead, ["weather_variable", "forecast_days_ap"], "left")
-              .join(by_station, ["station_id", "weather_variable", "forecast_days_ap"], "left"))
-
-    def blend(m, n, base):
-        w = F.col(n) / (F.col(n) + F.lit(shrink))
-        return F.when(F.col(m).isNull(), base).otherwise(w * F.col(m) + (1 - w) * base)
-
-    level1 = blend("m1", "n1", F.lit(0.0))
-    level2 = blend("m2", "n2", level1)
-    level3 = blend("m3", "n3", level2)
-    return joined.select("station_id", "weather_variable", "datetime", "file_datetime", "nominal",
-                         (F.col("nominal") - level3).alias("corrected"))
+    early, late = train.where(F.col("datetime") < valid_lit), train.where(F.col("datetime") >= valid_lit)
+    scored = _with_corrections(late, _bias_levels(early, shrink), shrink)
+    # Per validation row, how much level k lowers the absolute error; a level counts only when
+    # its mean gain exceeds z standard errors, so noise is never mistaken for bias.
+    gains = [(F.abs(F.col("err")) - F.abs(F.col("err") - F.col(f"c{k}"))) for k in range(1, 4)]
+    maes = scored.groupBy("weather_variable").agg(
+        F.count("*").alias("n"),
+        *[F.avg(g).alias(f"g{k}") for k, g in enumerate(gains, start=1)],
+        *[F.stddev(g).alias(f"s{k}") for k, g in enumerate(gains, start=1)])
+    best = F.lit(0)
+    best_gain = F.lit(0.0)
+    for k in range(1, 4):
+        significant = F.col(f"g{k}") > F.lit(z) * F.coalesce(F.col(f"s{k}"), F.lit(0.0)) / F.sqrt("n")
+        better = significant & (F.col(f"g{k}") > best_gain)
+        best = F.when(better, F.lit(k)).otherwise(best)
+        best_gain = F.when(better, F.col(f"g{k}")).otherwise(best_gain)
+    chosen = maes.select("weather_variable", best.alias("level"))
+    test = _with_corrections(pairs.where(F.col("datetime") >= split_lit), _bias_levels(train, shrink), shrink)
+    test = test.join(chosen, "weather_variable", "left")
+    correction = F.coalesce(F.when(F.col("level") == 1, F.col("c1")).when(F.col("level") == 2, F.col("c2"))
+                            .when(F.col("level") == 3, F.col("c3")), F.lit(0.0))
+    return test.select("station_id", "weather_variable", "datetime", "file_datetime", "nominal",
+                       (F.col("nominal") - correction).alias("corrected"))
 
 
 # ---------------------------------------------------------------- landed payloads
