@@ -143,3 +143,49 @@ def test_clean_meter_labels_brute_force(spark):
     cols, got = spark_rows(demand.clean_meter_labels(spark, root))
     want = normalised([(f, v, clean(v, p)) for f, v, _ in got for p in [demand.CLEANING_PARTS[f]]])
     assert_same(got, want, "clean_meter_labels")
+
+
+def _nearest(points, cands, px, py, cx, cy):
+    """All candidates at the minimum squared distance of each point (brute force)."""
+    out = {}
+    for key, x, y in points:
+        d = [((x - c[cx]) ** 2 + (y - c[cy]) ** 2, c) for c in cands]
+        if d:
+            m = min(v for v, _ in d)
+            out[key] = (m, [c for v, c in d if v == m])
+    return out
+
+
+def test_fill_region_by_proximity_brute_force(spark):
+    from wattline.plans import grid
+    root = data_dir("sf0.01")
+    mapping = grid.map_regions_capital(spark, root).toPandas()
+    subs = spark.read.parquet(root + "/substations.parquet").toPandas()
+    regions_ = {(p, " ".join(f.strip().split(" ")[:-1]) if " " in f.strip() else "")
+                for p, f in mapping[["parent", "fullname"]].itertuples(index=False)}
+    locs = subs.groupby("nombrecorto")[["x", "y"]].mean()
+    cands = [{"code": c, "name": n, "x": locs.loc[c, "x"], "y": locs.loc[c, "y"]}
+             for c, n in regions_ if c in locs.index and not pd.isna(locs.loc[c, "x"]) and not pd.isna(locs.loc[c, "y"])]
+    codes = demand.consolidate_substations(spark, root).toPandas()
+    codes = codes[codes["x"].notna() & codes["y"].notna() & ~codes["nombrecorto"].isin(set(mapping["target"]))]
+    near = _nearest([(r.nombrecorto, r.x, r.y) for r in codes.itertuples()], cands, "x", "y", "x", "y")
+    want = []
+    for code, (d2, hits) in near.items():
+        h = sorted(hits, key=lambda c: (c["code"], c["name"]))[0]
+        want.append((code, h["code"], h["name"], math.sqrt(d2)))
+    cols, got = spark_rows(regions.fill_region_by_proximity(spark, root))
+    assert_same(got, normalised(want), "fill_region_by_proximity")
+
+
+def test_resolve_feed_labels_tags_brute_force(spark):
+    root = data_dir("sf0.001")
+    got = regions.demand.resolve_feed_labels(spark, root).toPandas()
+    tags = spark.read.parquet(root + "/tag_dictionary.parquet").toPandas()
+    fuzzy = got[got["feed"].isin(["harbor", "valley"]) & (got["method"] == "fuzzy") & got["variables"].notna()]
+    for (feed, label), g in fuzzy.groupby(["feed", "variables"]):
+        cands = sorted({t for t in tags.loc[tags["feed"] == feed, "outstation_tag"] if t is not None})
+        scores = [(ref.partial_score(label, c), c) for c in cands]
+        top = max(s for s, _ in scores)
+        best = [c for s, c in scores if s == top][0]
+        codes = set(tags.loc[(tags["feed"] == feed) & (tags["outstation_tag"] == best), "ss_code"])
+        assert set(g["nombrecorto"]) == codes, (feed, label)

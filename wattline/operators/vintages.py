@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import bounded_broadcast, cut_lineage
+
 LATEST_KEY = ["datetime", "type", "weather_station", "weather_variable"]
 RECENCY_KEY = ["datetime", "date", "hour", "type", "weather_station", "weather_variable"]
 COLLAPSE_KEY = ["datetime", "date", "hour", "type", "weather_station", "weather_variable",
@@ -63,10 +65,12 @@ def fill_id_by_name(df: DataFrame, name: str = "weather_station", id_col: str =
     """Give every row of a name the same id, taken from that name's rows that carry one.
 
     Per name the non-null ids are reduced with partial aggregation (one row per name), then
-    joined back; a hot name costs one map-side combine instead of a skewed window.
+    materialised and joined back, broadcast when the measured name count allows; a hot name
+    costs one map-side combine instead of a skewed window, and the facts are not shuffled.
     """
-    ids = (df.where(F.col(name).isNotNull() & F.col(id_col).isNotNull())
-           .groupBy(name).agg(F.max(id_col).alias("_filled_id")))
+    ids = bounded_broadcast(cut_lineage(
+        df.where(F.col(name).isNotNull() & F.col(id_col).isNotNull())
+        .groupBy(name).agg(F.max(id_col).alias("_filled_id"))))
     return (df.join(ids, on=name, how="left")
             .withColumn(id_col, F.col("_filled_id")).drop("_filled_id")
             .select(*df.columns))

@@ -361,7 +361,7 @@ def compile_demand(spark: SparkSession, root: str) -> DataFrame:
                 partition_by=["month"])
     compiled = spark.read.parquet(path + "/demand").select(*COMPILED_COLUMNS)
     write_table(station_extract(compiled), path + "/station_extract")
-    write_table(storable_names(time_matrix(compiled)), path + "/time_matrix")
+    write_table(storable_names(time_matrix(compiled)).hint("rebalance"), path + "/time_matrix")
     return compiled
 
 
@@ -478,7 +478,7 @@ def weekly_demand_refresh(spark: SparkSession, root: str, previous: str | None =
     publish("compiled_demand", compiled.withColumn("month", month_start("date_time")), ["month"])
     demand_table = spark.read.parquet(f"{base}/compiled_demand").select(*COMPILED_COLUMNS)
     publish("station_extract", station_extract(demand_table))
-    publish("time_matrix", storable_names(time_matrix(demand_table)))
+    publish("time_matrix", storable_names(time_matrix(demand_table)).hint("rebalance"))
     frames = [spark.read.parquet(p).agg(F.count("*").alias("rows"))
               .select(F.lit(n).alias("table"), F.lit(p).alias("path"), "rows") for n, p in written]
     out = frames[0]

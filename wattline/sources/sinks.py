@@ -10,7 +10,14 @@ from ..functions.timeparts import batch_label
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet (or CSV with a header). With ``partition_by`` and dynamic
-    partition overwrite, only the partitions present in ``df`` are replaced."""
+    partition overwrite, only the partitions present in ``df`` are replaced.
+
+    Partitioned writes are rebalanced on the partition columns first: adaptive execution then
+    splits a hot partition value over several tasks and merges small ones, so a feed or month
+    holding a third of the rows is neither one straggler task nor thousands of tiny files.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -26,6 +33,7 @@ def write_batch_delta(df: DataFrame, path: str, run_time_col: str, label_col: st
     Partitions are overwritten dynamically, so rerunning a run replaces only its own label and
     adds nothing.
     """
-    labelled = df.withColumn(label_col, batch_label(run_time_col)).drop(run_time_col)
+    labelled = (df.withColumn(label_col, batch_label(run_time_col)).drop(run_time_col)
+                .hint("rebalance", label_col))
     (labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(label_col).parquet(path))
