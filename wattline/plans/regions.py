@@ -112,12 +112,11 @@ def _constant(feed: F.Column, regions: dict[str, tuple[str, str]], part: int) ->
     return out
 
 
-def label_regions(labels: DataFrame, mapping: DataFrame, substations: DataFrame,
-                  constants: dict[str, tuple[str, str]] = CONSTANT_REGIONS) -> DataFrame:
-    """The label table with region_code and region_name by the feed's rule.
+def label_regions(labels: DataFrame, mapping: DataFrame, substations: DataFrame) -> DataFrame:
+    """The label table with region_code and region_name of the mapped feeds.
 
     Mapped feeds take every mapping row of their code; the proximity feeds fall back to the
-    nearest region for codes the mapping lacks; fixed-area feeds take their constant.
+    nearest region for codes the mapping lacks. Other feeds get nulls here.
     """
     mapped = grid.region_lookup(mapping).select(
         F.col("target").alias("_code"), "region_code", "region_name", F.lit(False).alias("_prox"))
@@ -127,23 +126,26 @@ def label_regions(labels: DataFrame, mapping: DataFrame, substations: DataFrame,
     feed = labels["feed"]
     cond = ((labels["nombrecorto"] == lookup["_code"]) & feed.isin(list(MAPPED_FEEDS))
             & (~lookup["_prox"] | feed.isin(list(PROXIMITY_FEEDS))))
-    joined = labels.join(lookup, cond, "left")
-    return (joined
-            .withColumn("region_code", F.coalesce(F.col("region_code"), _constant(feed, constants, 0)))
-            .withColumn("region_name", F.coalesce(F.col("region_name"), _constant(feed, constants, 1)))
-            .drop("_code", "_prox"))
+    return labels.join(lookup, cond, "left").drop("_code", "_prox")
 
 
 def regionalised_readings(t: Tables, mapping: DataFrame,
                           constants: dict[str, tuple[str, str]] = CONSTANT_REGIONS) -> DataFrame:
-    """Located readings with regions; the mining feed keeps only its unbilled exports."""
+    """Located readings with regions; the mining feed keeps only its unbilled exports.
+
+    Fixed-area feeds take their constant region on the fact rows themselves (the mining
+    feed's labels are never resolved, so they are absent from the label table).
+    """
     tagged = demand.tagged_readings(t.meter_readings)
     tagged = tagged.where(~F.col("feed").eqNullSafe(F.lit("mining")) | demand.is_mining_export())
     labels = demand.label_table(tagged, t.substations, t.tag_dictionary)
-    regions = cut_lineage(label_regions(labels, mapping, t.substations, constants))
+    regions = cut_lineage(label_regions(labels, mapping, t.substations))
     carry = demand.ATTRIBUTE_COLUMNS + ["region_code", "region_name"]
+    feed = F.col("feed")
     return (demand.attach_labels(tagged, regions, carry)
-            .withColumn("demanda_stream", F.col("feed"))
+            .withColumn("region_code", F.coalesce(F.col("region_code"), _constant(feed, constants, 0)))
+            .withColumn("region_name", F.coalesce(F.col("region_name"), _constant(feed, constants, 1)))
+            .withColumn("demanda_stream", feed)
             .select(*REGIONALISED_COLUMNS))
 
 
