@@ -1,10 +1,8 @@
 """Spatial and text-containment joins without cross products.
 
-``nearest`` is an exact k=1 nearest-neighbour join with all ties, on a uniform grid: both
-sides are bucketed into square cells, each left point searches rings of cells of growing
-radius, and a point is settled once its best distance is strictly below the searched radius
-(so no unsearched cell can hold an equal or closer candidate). Every step is an equi-join on
-cell ids. Distances are planar, in the coordinate units (degrees here), with no cut-off.
+``nearest`` is an exact k=1 nearest-neighbour join with all ties, on a pyramid of square
+grids: every step is an equi-join on cell ids, so no pair of far-apart rows is ever formed.
+Distances are planar, in the coordinate units (degrees here), with no cut-off.
 
 ``contains_join`` finds the rows whose text contains a needle by joining the needle's first
 (up to three) characters against every substring of that length of the row texts, then
@@ -18,11 +16,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
-
-
-def _cell(c, size):
-    return F.floor(F.col(c) / F.lit(size)).cast("long")
 
 
 def nearest(left: DataFrame, left_key: list[str], lx: str, ly: str,
@@ -33,67 +26,56 @@ def nearest(left: DataFrame, left_key: list[str], lx: str, ly: str,
     Returns ``left_key`` columns, ``right_cols`` and ``distance``. Left points with a null
     coordinate, or with no right rows at all, get one row with nulls.
 
-    Cells are sized so that a cell holds about ``target_per_cell`` right rows on average.
-    A point first searches the 3 x 3 cells around its own; it is settled when its best squared
-    distance is strictly below the squared distance to the edge of the searched square, so no
-    unsearched cell can hold a closer or equally close row. Unsettled points double the radius
-    until the square covers both sides' bounding box. Only two one-row aggregates reach the
-    driver (the bounding boxes); every search step is an equi-join on cell ids.
+    Exact search on a pyramid of square grids anchored at the common bounding box: level 0
+    cells hold about ``target_per_cell`` right rows on average and each level doubles the cell
+    side, up to a level whose single cell covers the whole box. A point takes the finest
+    level at which its own cell holds a right row; that row lies within sqrt(2) cell sides,
+    so every row at least as near lies in the 5 x 5 block of cells around the point at that
+    level. Both steps are equi-joins on (level, cell); only the two bounding boxes (one row
+    each) reach the driver, and there is no iteration.
     """
     spark = left.sparkSession
     pts = left.select(*left_key, F.col(lx).alias("_lx"), F.col(ly).alias("_ly")).distinct()
     cands = (right.where(F.col(rx).isNotNull() & F.col(ry).isNotNull())
              .select(*right_cols, F.col(rx).alias("_rx"), F.col(ry).alias("_ry")))
     located = pts.where(F.col("_lx").isNotNull() & F.col("_ly").isNotNull())
-    rs = cands.agg(F.count("*"), F.min("_rx"), F.max("_rx"), F.min("_ry"), F.max("_ry")).first()
-    ls = located.agg(F.count("*"), F.min("_lx"), F.max("_lx"), F.min("_ly"), F.max("_ly")).first()
     out_schema = ", ".join(
         [f"{f.name} {f.dataType.simpleString()}" for f in pts.select(*left_key).schema.fields]
         + [f"{f.name} {f.dataType.simpleString()}" for f in right.select(*right_cols).schema.fields]
         + ["distance double"])
-    results = []
-    if rs[0] and ls[0]:
-        xs = [rs[1], rs[2], ls[1], ls[2]]
-        ys = [rs[3], rs[4], ls[3], ls[4]]
-        width, height = max(xs) - min(xs), max(ys) - min(ys)
-        span = max(width, height, 1e-9)
-        area = max(width, span / 4096) * max(height, span / 4096)
-        size = max(math.sqrt(area * target_per_cell / rs[0]), span / 4096)
-        max_ring = int(math.ceil(span / size)) + 1
-        cands_c = cut_lineage(cands.withColumn("_cx", _cell("_rx", size)).withColumn("_cy", _cell("_ry", size)))
-        todo = located.withColumn("_px", _cell("_lx", size)).withColumn("_py", _cell("_ly", size))
-        radius = 1
-        while True:
-            final = radius >= max_ring
-            ring = F.sequence(F.lit(-radius), F.lit(radius))
-            cells = (todo.select("*", F.explode(ring).alias("_dx"))
-                     .select("*", F.explode(ring).alias("_dy"))
-                     .withColumn("_cx", F.col("_px") + F.col("_dx"))
-                     .withColumn("_cy", F.col("_py") + F.col("_dy")))
-            hits = (cells.join(cands_c, ["_cx", "_cy"])
-                    .withColumn("_d2", (F.col("_lx") - F.col("_rx")) ** 2 + (F.col("_ly") - F.col("_ry")) ** 2))
-            best = (hits.withColumn("_m", F.min("_d2").over(Window.partitionBy(*left_key)))
-                    .where(F.col("_d2") == F.col("_m")))
-            edge = F.least(F.col("_lx") - (F.col("_px") - radius) * F.lit(size),
-                           (F.col("_px") + radius + 1) * F.lit(size) - F.col("_lx"),
-                           F.col("_ly") - (F.col("_py") - radius) * F.lit(size),
-                           (F.col("_py") + radius + 1) * F.lit(size) - F.col("_ly"))
-            settled = F.lit(True) if final else (F.col("_m") < edge * edge)
-            best = cut_lineage(best.withColumn("_settled", settled)
-                               .select(*left_key, *right_cols, "_d2", "_settled"))
-            results.append(best.where("_settled").select(*left_key, *right_cols,
-                                                          F.sqrt("_d2").alias("distance")))
-            if final:
-                break
-            todo = cut_lineage(todo.join(best.where("_settled").select(*left_key).distinct(),
-                                         left_key, "left_anti"))
-            if todo.isEmpty():
-                break
-            radius = min(radius * 2, max_ring)
-    out = spark.createDataFrame([], out_schema)
-    for r in results:
-        out = out.unionByName(r)
-    return pts.select(*left_key).join(out, left_key, "left")
+    rs = cands.agg(F.count("*"), F.min("_rx"), F.max("_rx"), F.min("_ry"), F.max("_ry")).first()
+    ls = located.agg(F.count("*"), F.min("_lx"), F.max("_lx"), F.min("_ly"), F.max("_ly")).first()
+    if not rs[0] or not ls[0]:
+        return pts.select(*left_key).join(spark.createDataFrame([], out_schema), left_key, "left")
+    x0, y0 = min(rs[1], ls[1]), min(rs[3], ls[3])
+    width, height = max(rs[2], ls[2]) - x0, max(rs[4], ls[4]) - y0
+    span = max(width, height, 1e-9)
+    area = max(width, span / 4096) * max(height, span / 4096)
+    base = max(math.sqrt(area * target_per_cell / rs[0]), span / 4096)
+    top = max(0, math.ceil(math.log2(span / base))) + 1
+    levels = F.sequence(F.lit(0), F.lit(top))
+
+    def cell(c: str, origin: float) -> F.Column:
+        side = F.lit(base) * F.pow(F.lit(2.0), F.col("_L"))
+        return F.floor((F.col(c) - F.lit(origin)) / side).cast("long")
+
+    cand_cells = (cands.select("*", F.explode(levels).alias("_L"))
+                  .withColumn("_cx", cell("_rx", x0)).withColumn("_cy", cell("_ry", y0)))
+    occupied = cand_cells.select("_L", "_cx", "_cy").distinct()
+    own = (located.select(*left_key, "_lx", "_ly", F.explode(levels).alias("_L"))
+           .withColumn("_cx", cell("_lx", x0)).withColumn("_cy", cell("_ly", y0)))
+    level = own.join(occupied, ["_L", "_cx", "_cy"]).groupBy(*left_key).agg(F.min("_L").alias("_L"))
+    near = F.sequence(F.lit(-2), F.lit(2))
+    probe = (located.join(level, left_key)
+             .withColumn("_px", cell("_lx", x0)).withColumn("_py", cell("_ly", y0))
+             .select("*", F.explode(near).alias("_dx")).select("*", F.explode(near).alias("_dy"))
+             .withColumn("_cx", F.col("_px") + F.col("_dx")).withColumn("_cy", F.col("_py") + F.col("_dy")))
+    hits = (probe.join(cand_cells, ["_L", "_cx", "_cy"])
+            .withColumn("_d2", (F.col("_lx") - F.col("_rx")) ** 2 + (F.col("_ly") - F.col("_ry")) ** 2))
+    best = (hits.withColumn("_m", F.min("_d2").over(Window.partitionBy(*left_key)))
+            .where(F.col("_d2") == F.col("_m"))
+            .select(*left_key, *right_cols, F.sqrt("_d2").alias("distance")))
+    return pts.select(*left_key).join(best, left_key, "left")
 
 
 def _grams(col: F.Column, k: int) -> F.Column:
