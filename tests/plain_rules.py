@@ -1,4 +1,4 @@
-"""Plain-Python statements of the text, matching and graph rules, used as test references.
+"""Plain-Python statements of the text, matching and graph rules, used as independent statements in the tests.
 
 They follow the written rules literally (simple loops and dynamic programming), sharing no
 code with the library.

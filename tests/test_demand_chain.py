@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattline.plans import demand, regions, weather
 from wattline.sources.tables import Tables
 
-from . import reference as ref
+from . import plain_rules as ref
 from .conftest import assert_same, data_dir, normalised, spark_rows
 
 KEY = regions.MERGE_KEY

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattline.plans import demand, grid, regions, weather
 
-from . import reference as ref
+from . import plain_rules as ref
 from .conftest import assert_same, data_dir, normalised, spark_rows
 
 
@@ -179,3 +179,15 @@ def test_regionalise_demand_rules(spark):
     expected = sum(fan.get(c, 1) if f in ("harbor", "valley", "lakes") else 1
                    for f, c in mapped[["feed", "nombrecorto"]].itertuples(index=False))
     assert (out["feed"] != "mining").sum() == expected
+
+
+def test_mine_site_monthly(spark):
+    root = data_dir("sf0.01")
+    rows = regions.regionalise_mine_sites(spark, root).toPandas()
+    rows["month"] = rows["date_time"].dt.to_period("M").dt.start_time.dt.date
+    key = ["variables", "nombrecorto", "region_code", "region_name", "month"]
+    g = rows.groupby(key, dropna=False)
+    want = pd.DataFrame({"nominal": g["nominal"].sum(min_count=0), "readings": g.size(),
+                         "missing": g["nominal"].apply(lambda s: int(s.isna().sum()))}).reset_index()
+    cols, got = spark_rows(regions.mine_site_monthly(spark, root))
+    assert_same(got, normalised(want[cols].itertuples(index=False)), "mine_site_monthly")

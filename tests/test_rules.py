@@ -12,7 +12,7 @@ from wattline.operators.similarity import PartialScorer
 from wattline.plans import demand, grid, weather
 from wattline.plans.reference_sql import DECODE_FORECAST_PAYLOADS, DECODE_OBSERVATION_PAYLOADS
 
-from . import reference as ref
+from . import plain_rules as ref
 from .conftest import assert_same, data_dir, duck, normalised, spark_rows
 
 
@@ -81,7 +81,7 @@ def test_fuzzy_label_match_brute_force(spark):
     assert_same(got, normalised(expected), "fuzzy_label_match")
 
 
-def test_fuzzy_match_blocked_contract(spark):
+def test_fuzzy_match_blocked_error_bounds(spark):
     root = data_dir("sf0.01")
     exact = {r["variables"]: r["score"] for r in demand.fuzzy_label_match(spark, root).collect()}
     blocked = demand.fuzzy_match_blocked(spark, root).collect()

@@ -46,7 +46,7 @@ def _partial_big(s: str, l: str) -> float:
 
 
 def partial_scalar(a: str, b: str) -> float:
-    """Reference implementation for one pair (plain dynamic programming over windows)."""
+    """Plain implementation for one pair (dynamic programming over windows), for checks."""
     if not a or not b:
         return 0.0
     if len(a) > len(b):

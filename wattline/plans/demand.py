@@ -112,6 +112,33 @@ def approx_distinct_labels_by_feed(spark: SparkSession, root: str, lg_k: int = 1
                                  est(F.col("date_time").cast("string")).alias("times"))
 
 
+def feed_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and reading month: rows delivered, usable rows, rejected rows by reason,
+    distinct labels and rows delivered in a later month's file.
+
+    One grouped aggregation over the readings (the month of a row without time is null);
+    the distinct-label count is planned by Spark as a two-level aggregation, so a feed
+    holding a third of the rows still spreads over many tasks.
+    """
+    r = tagged_readings(Tables(spark, root).meter_readings)
+    pat = r"_(\d{4})_(\d{2})\.parquet$"
+    file_month = (F.regexp_extract("source_file", pat, 1).cast("int") * 12
+                  + F.regexp_extract("source_file", pat, 2).cast("int"))
+    own_month = F.year("date_time") * 12 + F.month("date_time")
+    late = F.col("source_file").rlike(pat) & (file_month > own_month)
+    no_time = F.col("date_time").isNull()
+    no_label = ~no_time & F.col("variables").isNull()
+    no_value = ~no_time & ~no_label & ~_valid_value("nominal")
+    return r.groupBy("feed", month_start("date_time").alias("month")).agg(
+        F.count("*").alias("readings"),
+        F.count(F.when(~no_time & ~no_label & ~no_value, 1)).alias("usable"),
+        F.count(F.when(no_time, 1)).alias("no_time"),
+        F.count(F.when(no_label, 1)).alias("no_label"),
+        F.count(F.when(no_value, 1)).alias("no_value"),
+        F.count_distinct("variables").alias("labels"),
+        F.count(F.when(late, 1)).alias("late"))
+
+
 def filter_mining_rows(spark: SparkSession, root: str) -> DataFrame:
     """Export readings of the mining feed that are not billed through another party."""
     r = tagged_readings(Tables(spark, root).meter_readings)

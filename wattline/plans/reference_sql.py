@@ -428,6 +428,26 @@ FROM k a JOIN k b ON a.date_time = b.date_time AND a.variables = b.variables AND
 GROUP BY a.feed, b.feed
 """
 
+FEED_COVERAGE_BY_MONTH = f"""
+WITH r AS (
+    SELECT *, {_FEED} AS feed,
+           date_time IS NULL AS no_time,
+           date_time IS NOT NULL AND variables IS NULL AS no_label,
+           date_time IS NOT NULL AND variables IS NOT NULL AND (nominal IS NULL OR isnan(nominal)) AS no_value,
+           coalesce(regexp_matches(source_file, '_\\d{{4}}_\\d{{2}}\\.parquet$')
+             AND CAST(regexp_extract(source_file, '_(\\d{{4}})_(\\d{{2}})\\.parquet$', 1) AS INT) * 12
+               + CAST(regexp_extract(source_file, '_(\\d{{4}})_(\\d{{2}})\\.parquet$', 2) AS INT)
+               > year(date_time) * 12 + month(date_time), false) AS late
+    FROM meter_readings
+)
+SELECT feed, CAST(date_trunc('month', date_time) AS DATE) AS month, count(*) AS readings,
+       count(*) FILTER (WHERE NOT no_time AND NOT no_label AND NOT no_value) AS usable,
+       count(*) FILTER (WHERE no_time) AS no_time, count(*) FILTER (WHERE no_label) AS no_label,
+       count(*) FILTER (WHERE no_value) AS no_value, count(DISTINCT variables) AS labels,
+       count(*) FILTER (WHERE late) AS late
+FROM r GROUP BY ALL
+"""
+
 FILTER_MINING_ROWS = f"""
 SELECT date_time, variables, nominal, excel_sheet, excel_file, source_file FROM meter_readings
 WHERE {_FEED} = 'mining' AND starts_with(variables, 'Export') AND NOT contains(variables, 'Billed by')

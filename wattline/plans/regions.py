@@ -235,6 +235,18 @@ def regionalise_mine_sites(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path + "/readings").select(*MINE_COLUMNS)
 
 
+def mine_site_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Signed monthly consumption per small-mine label (symbol and site), substation and
+    region: summed value (0 when none parses), readings and readings without a value."""
+    t = Tables(spark, root)
+    rows, _ = regionalised_mines(t, cut_lineage(grid.capital_mapping(t)))
+    return (rows.groupBy("variables", "nombrecorto", "region_code", "region_name",
+                         month_start("date_time").alias("month"))
+            .agg(F.coalesce(F.sum(without_nan("nominal")), F.lit(0.0)).alias("nominal"),
+                 F.count("*").alias("readings"),
+                 F.count(F.when(F.col("nominal").isNull(), 1)).alias("missing")))
+
+
 # ---------------------------------------------------------------- compiled demand
 
 def compiled_feed_readings(t: Tables) -> DataFrame:
