@@ -189,5 +189,6 @@ def test_mine_site_monthly(spark):
     g = rows.groupby(key, dropna=False)
     want = pd.DataFrame({"nominal": g["nominal"].sum(min_count=0), "readings": g.size(),
                          "missing": g["nominal"].apply(lambda s: int(s.isna().sum()))}).reset_index()
+    want = want.astype(object).where(want.notna(), None)
     cols, got = spark_rows(regions.mine_site_monthly(spark, root))
     assert_same(got, normalised(want[cols].itertuples(index=False)), "mine_site_monthly")
