@@ -61,16 +61,23 @@ def collapse_vintages(df: DataFrame, key=COLLAPSE_KEY, issued: str = "file_datet
             .groupBy(*key).agg(F.max(issued).alias(issued)))
 
 
-def fill_id_by_name(df: DataFrame, name: str = "weather_station", id_col: str = "station_id") -> DataFrame:
+def ids_by_name(df: DataFrame, name: str = "weather_station", id_col: str = "station_id") -> DataFrame:
+    """One id per name (the largest of the name's non-null ids), materialised and marked for
+    broadcast when the measured name count allows. Partial aggregation keeps a hot name to
+    one map-side combine."""
+    return bounded_broadcast(cut_lineage(
+        df.where(F.col(name).isNotNull() & F.col(id_col).isNotNull())
+        .groupBy(name).agg(F.max(id_col).alias("_filled_id"))))
+
+
+def fill_id_by_name(df: DataFrame, name: str = "weather_station", id_col: str = "station_id",
+                    ids: DataFrame | None = None) -> DataFrame:
     """Give every row of a name the same id, taken from that name's rows that carry one.
 
-    Per name the non-null ids are reduced with partial aggregation (one row per name), then
-    materialised and joined back, broadcast when the measured name count allows; a hot name
-    costs one map-side combine instead of a skewed window, and the facts are not shuffled.
+    ``ids`` may be precomputed with ``ids_by_name`` from any frame holding the same
+    (name, id) pairs; the facts are joined to it without being shuffled.
     """
-    ids = bounded_broadcast(cut_lineage(
-        df.where(F.col(name).isNotNull() & F.col(id_col).isNotNull())
-        .groupBy(name).agg(F.max(id_col).alias("_filled_id"))))
+    ids = ids_by_name(df, name, id_col) if ids is None else ids
     return (df.join(ids, on=name, how="left")
             .withColumn(id_col, F.col("_filled_id")).drop("_filled_id")
             .select(*df.columns))

@@ -16,7 +16,7 @@ from ..functions.measures import recode_variable
 from ..functions.timeparts import repair_half_hour as _repair, trunc_hour
 from ..operators import incremental, stations as st, vintages
 from ..operators.reconcile import reconcile_observations as _reconcile
-from ..session import output_dir
+from ..session import bounded_broadcast, cut_lineage, output_dir
 from ..sources.payloads import decode_forecasts, decode_observations
 from ..sources.sinks import write_batch_delta, write_table
 from ..sources.tables import Tables
@@ -126,11 +126,15 @@ def rebuilt_forecasts(drops: DataFrame, stations: DataFrame) -> DataFrame:
     rows = current.unionByName(backfill_rows(drops))
     rows = (rows.withColumn("weather_variable", recode_variable("weather_variable"))
             .where(F.col("weather_variable").isNotNull()))
-    rows = st.resolve_station_names(rows, stations)
-    rows = _repair(rows).select(*FORECAST_COLUMNS).distinct()
-    flagged = vintages.flag_latest(rows)
-    filled = vintages.fill_id_by_name(flagged)
-    collapsed = vintages.collapse_vintages(filled)
+    rows = _repair(st.resolve_station_names(rows, stations)).select(*FORECAST_COLUMNS)
+    # The id fill does not read the latest flag and the flag does not read the id, so the
+    # fill runs first, from ids taken off the rows before de-duplication (same pairs). One
+    # hash partitioning on the vintage key then serves the de-duplication, both windows and
+    # the collapse, whose keys all contain it: a single shuffle of the forecast rows.
+    ids = vintages.ids_by_name(rows)
+    keyed = rows.repartition(*vintages.LATEST_KEY).distinct()
+    filled = vintages.fill_id_by_name(keyed, ids=ids)
+    collapsed = vintages.collapse_vintages(vintages.flag_latest(filled))
     ranked = vintages.lead_days(vintages.rank_recency(collapsed))
     return ranked.select(*VINTAGE_COLUMNS)
 
@@ -328,9 +332,13 @@ def append_changed_forecasts(spark: SparkSession, root: str, cutoff: dt.datetime
 
 
 def _with_runs(rows: DataFrame) -> DataFrame:
-    """Tag rows with their daily run (date of issue) and the run's time (its newest issue)."""
+    """Tag rows with their daily run (date of issue) and the run's time (its newest issue).
+
+    The run table has one row per day; it is materialised and broadcast (size-checked), so
+    tagging does not shuffle the rows.
+    """
     rows = rows.withColumn("_run", F.to_date("file_datetime"))
-    runs = rows.groupBy("_run").agg(F.max("file_datetime").alias("_run_time"))
+    runs = bounded_broadcast(cut_lineage(rows.groupBy("_run").agg(F.max("file_datetime").alias("_run_time"))))
     return rows.join(runs, "_run", "left")
 
 
