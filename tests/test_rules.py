@@ -219,3 +219,29 @@ def test_strict_lookup_fails_on_unknown(spark):
     drops = spark.createDataFrame([("Nowhere Field",)], "weather_station string")
     with pytest.raises(Exception, match="unknown station spelling"):
         strict_station_lookup(drops, stations).collect()
+
+
+def test_daily_runs_append_and_rerun(spark, tmp_path):
+    from pyspark.sql import functions as F
+    root = data_dir("sf0.01")
+    payloads = spark.read.parquet(root + "/weather_payloads.parquet")
+    stations = spark.read.parquet(root + "/weather_stations.parquet")
+    days = sorted(r[0] for r in payloads.select(F.to_date("fetched_at")).distinct().collect())[:6]
+    for name, load, key, drop in (
+            ("actuals", weather.load_actuals_run, ["station_id", "weather_variable", "datetime"], True),
+            ("forecasts", weather.load_forecasts_run, ["station_id", "weather_variable", "datetime", "nominal"], False)):
+        table = str(tmp_path / name)
+        for d in days:
+            load(spark, table, payloads.where(F.to_date("fetched_at") == d), stations)
+        before = spark.read.parquet(table).count()
+        load(spark, table, payloads.where(F.to_date("fetched_at") == days[2]), stations)
+        assert spark.read.parquet(table).count() == before
+        stored = spark.read.parquet(table).drop("batch")
+        keys = stored.select(*key).distinct().count()
+        if drop:
+            assert stored.where("nominal is null").count() == 0
+        assert keys <= stored.count()
+        subset = payloads.where(F.to_date("fetched_at").isin(days))
+        at_once = (weather.updated_actuals if drop else weather.updated_forecasts)(subset, stations)
+        cols, got = spark_rows(stored.select(*COLS))
+        assert_same(got, normalised([tuple(r) for r in at_once.select(*COLS).collect()]), name)

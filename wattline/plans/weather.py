@@ -372,6 +372,45 @@ def updated_forecasts(payloads: DataFrame, stations: DataFrame) -> DataFrame:
     return kept.drop("_run")
 
 
+def _stored_runs(spark: SparkSession, table: str, label: str, columns: list[str]) -> DataFrame | None:
+    from ..streaming.weather import _exists
+    if not _exists(spark, table):
+        return None
+    return spark.read.parquet(table).where(F.col("batch") != label).select(*columns)
+
+
+def _append_run(spark: SparkSession, table: str, rows: DataFrame, rule, columns: list[str]) -> str:
+    """Apply one run's rows to the batch-labelled ``table`` with ``rule(history, rows)``.
+
+    The history excludes the run's own label, and the run's new rows replace that label's
+    partition (dynamic overwrite), so rerunning a run adds nothing. Returns the label.
+    """
+    from ..functions.timeparts import batch_label
+    label = rows.select(batch_label(F.max("file_datetime"))).first()[0]
+    if label is None:
+        return label
+    history = _stored_runs(spark, table, label, columns)
+    empty = spark.createDataFrame([], rows.select(*columns).schema)
+    new = rule(history if history is not None else empty, rows.select(*columns))
+    (new.select(*columns).withColumn("batch", F.lit(label)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
+    return label
+
+
+def load_actuals_run(spark: SparkSession, table: str, payloads: DataFrame, stations: DataFrame) -> str:
+    """One daily run of the actuals load: decode the run's payloads and append the rows whose
+    observation key was never stored (null values dropped) under the run's batch label."""
+    return _append_run(spark, table, observation_batch_rows(payloads, stations), run_actuals_update,
+                       FORECAST_COLUMNS)
+
+
+def load_forecasts_run(spark: SparkSession, table: str, payloads: DataFrame, stations: DataFrame) -> str:
+    """One daily run of the forecast load: decode and repair the run's payloads and append the
+    values never stored for their target under the run's batch label (append-only vintages)."""
+    return _append_run(spark, table, forecast_batch_rows(payloads, stations), run_forecasts_update,
+                       FORECAST_COLUMNS)
+
+
 def update_weather_actuals(spark: SparkSession, root: str) -> DataFrame:
     """Daily incremental actuals: each run's new rows are written under its batch label."""
     t = Tables(spark, root)
