@@ -90,11 +90,12 @@ def best_matches(labels: DataFrame, candidates: DataFrame, tie_cols: list[str],
                 continue
             right = right.sort_values(tie_cols, kind="stable").reset_index(drop=True)
             scorer = PartialScorer(right["cnorm"].tolist())
-            for rec in left.itertuples(index=False):
-                scores = scorer.scores(rec.norm)
+            doms = [left[d].tolist() for d in dom]
+            for i, (label, norm) in enumerate(zip(left["label"].tolist(), left["norm"].tolist())):
+                scores = scorer.scores(norm)
                 best = int(scores.argmax())
                 pick = right.iloc[best]
-                rows.append([getattr(rec, d) for d in dom] + [rec.label, pick["candidate"]]
+                rows.append([d[i] for d in doms] + [label, pick["candidate"]]
                             + [pick[c] for c in tie_cols] + [float(scores[best])])
         return pd.DataFrame(rows, columns=out_cols)
 

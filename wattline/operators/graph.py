@@ -24,7 +24,8 @@ def build_edges(lines: DataFrame, joints: DataFrame, with_sequence: bool = False
     A joint id ``JP-<voltage>-<source>-<destination>`` is split on ``-``: part 2 is the
     source, part 3 the destination and part 1 plus `` kV`` the voltage; missing parts are
     null. Exact repeats are dropped, then every column is trimmed. With ``with_sequence`` a
-    ``seq`` column keeps each edge's first position (lines before joints, file order).
+    ``seq`` column keeps each edge's first position (lines before joints, file order) as a
+    comparable struct.
     """
     line_edges = lines.select("idubicacion", "ubicacionmx",
                               F.col("fuenteconeccion").alias("source"),
@@ -35,12 +36,12 @@ def build_edges(lines: DataFrame, joints: DataFrame, with_sequence: bool = False
                                 F.get(parts, 3).alias("destination"),
                                 F.concat(F.get(parts, 1), F.lit(" kV")).alias("voltage"))
     if with_sequence:
+        # Position in file order: (lines before joints, monotonically increasing row id). Only
+        # comparisons are needed, so no global numbering (and no single-partition window).
         line_edges = line_edges.withColumn("seq", F.struct(F.lit(0).alias("f"), F.monotonically_increasing_id().alias("i")))
         joint_edges = joint_edges.withColumn("seq", F.struct(F.lit(1).alias("f"), F.monotonically_increasing_id().alias("i")))
         edges = (line_edges.unionByName(joint_edges).groupBy(*EDGE_COLUMNS).agg(F.min("seq").alias("seq")))
-        trimmed = edges.select(*[trim_unicode(c).alias(c) for c in EDGE_COLUMNS], "seq")
-        w = Window.orderBy("seq")
-        return trimmed.withColumn("seq", F.row_number().over(w))
+        return edges.select(*[trim_unicode(c).alias(c) for c in EDGE_COLUMNS], "seq")
     edges = line_edges.unionByName(joint_edges).distinct()
     return edges.select(*[trim_unicode(c).alias(c) for c in EDGE_COLUMNS])
 
