@@ -55,3 +55,13 @@ def test_overrides(spark):
     assert got == {"A1": ("new", "r1"), "B2": ("keep", "r2"), None: ("none", "r3")}
     pat = override_by_pattern(df, "name", "ee", {"code": "TRPP"}).collect()
     assert [r["code"] for r in pat] == ["A1", "TRPP", None]
+
+
+def test_csv_timestamp_format(spark, tmp_path):
+    # Made-up drop with day-first times, one of them not a time.
+    path = tmp_path / "d.csv"
+    _write(path, "file_datetime,nominal\n10/03/2024 02:30,1\nsoon,2\n")
+    rows = files.scan_csv(spark, str(path), "file_datetime timestamp_ntz, nominal double",
+                          timestamp_format="dd/MM/yyyy HH:mm").collect()
+    import datetime as dt
+    assert [r["file_datetime"] for r in rows] == [dt.datetime(2024, 3, 10, 2, 30), None]

@@ -13,6 +13,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value) -> Column:
+    """A naive timestamp literal that no session time zone can shift: a ``datetime`` (or
+    ISO text) written as text and read back as ``TIMESTAMP_NTZ``."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def hours_between(start, end) -> Column:
+    """Whole hours from ``start`` to ``end`` (naive timestamps), independent of time zones."""
+    return F.timestamp_diff("HOUR", _col(start), _col(end))
+
+
 def trunc_minute(c) -> Column:
     """Cut a naive timestamp to the minute, staying ``TIMESTAMP_NTZ``."""
     t = _col(c)
@@ -32,9 +44,15 @@ def month_start(c) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
+def _pad2(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
 def hour_text(c) -> Column:
-    """``HH:mm`` text of a timestamp."""
-    return F.date_format(_col(c), "HH:mm")
+    """``HH:mm`` text of a naive timestamp, built from its parts (``date_format`` would pass
+    the value through the session time zone and shift hours inside a daylight-saving gap)."""
+    t = _col(c)
+    return F.concat(_pad2(F.hour(t)), F.lit(":"), _pad2(F.minute(t)))
 
 
 def at_hour(date, hour) -> Column:
@@ -63,8 +81,11 @@ def parse_day_first(c) -> Column:
 
 
 def batch_label(c) -> Column:
-    """Label of a run time: ``yyyy_MM_dd_H_m`` with hour and minute unpadded."""
-    return F.date_format(_col(c), "yyyy_MM_dd_H_m")
+    """Label of a run time: ``yyyy_MM_dd_H_m`` with hour and minute unpadded, built from the
+    timestamp's parts so that no session time zone can shift it."""
+    t = _col(c)
+    return F.concat_ws("_", F.lpad(F.year(t).cast("string"), 4, "0"), _pad2(F.month(t)),
+                       _pad2(F.dayofmonth(t)), F.hour(t).cast("string"), F.minute(t).cast("string"))
 
 
 def repair_half_hour(df, hour: str = "hour", date: str = "date", target: str = "datetime"):

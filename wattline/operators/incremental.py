@@ -100,14 +100,14 @@ def extraction_window(history: DataFrame, now, time_col: str = "datetime",
     Start is the stored maximum (or ``default_start``) and end is ``now``, both cut to the
     minute.
     """
-    from ..functions.timeparts import trunc_minute
+    from ..functions.timeparts import ntz, trunc_minute
     spark = history.sparkSession
     wanted = spark.createDataFrame([(p,) for p in partitions], f"{partition_col} string")
     marks = history.groupBy(partition_col).agg(F.max(time_col).alias("_mark"))
     return (wanted.join(marks, partition_col, "left")
             .select(partition_col,
-                    trunc_minute(F.coalesce("_mark", F.lit(default_start).cast("timestamp_ntz"))).alias("start"),
-                    trunc_minute(F.lit(now).cast("timestamp_ntz")).alias("end")))
+                    trunc_minute(F.coalesce("_mark", ntz(default_start))).alias("start"),
+                    trunc_minute(ntz(now)).alias("end")))
 
 
 def changed_sources(inputs: DataFrame, outputs: DataFrame, key: str) -> DataFrame:

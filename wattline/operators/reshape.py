@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.timeparts import ntz
+
 
 def conform(df: DataFrame, keep: list[str] | None = None, rename: dict[str, str] | None = None,
             drop: list[str] | None = None, lower: bool = False) -> DataFrame:
@@ -46,9 +48,9 @@ def scan_station_history(records: DataFrame, stations: DataFrame, start=None, en
     semi join. ``exclude_modelled`` drops records flagged as modelled (unknown flags stay)."""
     out = records
     if start is not None:
-        out = out.where(F.col("time") >= F.lit(start).cast("timestamp_ntz"))
+        out = out.where(F.col("time") >= ntz(start))
     if end is not None:
-        out = out.where(F.col("time") < F.lit(end).cast("timestamp_ntz"))
+        out = out.where(F.col("time") < ntz(end))
     if granularity is not None:
         out = out.where(F.col("granularity") == granularity)
     if exclude_modelled:

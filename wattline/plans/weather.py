@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import recode_variable
-from ..functions.timeparts import repair_half_hour as _repair, trunc_hour
+from ..functions.timeparts import hours_between, ntz, repair_half_hour as _repair, trunc_hour
 from ..operators import incremental, stations as st, vintages
 from ..operators.reconcile import reconcile_observations as _reconcile
 from ..session import bounded_broadcast, cut_lineage, output_dir
@@ -245,8 +245,8 @@ def forecast_bias_correction(spark: SparkSession, root: str, split: dt.datetime
     """
     t = Tables(spark, root)
     pairs = forecast_pairs(t.weather_drops, t.weather_stations)
-    split_lit = F.lit(split).cast("timestamp_ntz")
-    valid_lit = F.lit(split - dt.timedelta(days=validation_days)).cast("timestamp_ntz")
+    split_lit = ntz(split)
+    valid_lit = ntz(split - dt.timedelta(days=validation_days))
     train = (pairs.where((F.col("datetime") < split_lit) & F.col("actual").isNotNull())
              .withColumn("err", F.col("nominal") - F.col("actual")))
     early, late = train.where(F.col("datetime") < valid_lit), train.where(F.col("datetime") >= valid_lit)
@@ -313,7 +313,7 @@ def forecast_batch_rows(payloads: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _split(rows: DataFrame, cutoff: dt.datetime):
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = ntz(cutoff)
     return rows.where(F.col("file_datetime") < c), rows.where(~(F.col("file_datetime") < c))
 
 
@@ -458,8 +458,8 @@ def weather_history_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cut(cutoff: dt.datetime):
-    c = F.lit(cutoff).cast("timestamp_ntz")
-    return c, F.lit(cutoff - dt.timedelta(days=2)).cast("timestamp_ntz")
+    c = ntz(cutoff)
+    return c, ntz(cutoff - dt.timedelta(days=2))
 
 
 def extraction_window(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOFF,
@@ -528,8 +528,7 @@ def observation_gaps(spark: SparkSession, root: str, min_hours: int = 6) -> Data
              .select("station", trunc_hour("time").alias("h")).distinct())
     prev = F.lag("h").over(Window.partitionBy("station").orderBy("h"))
     gaps = hours.withColumn("prev", prev).where(F.col("prev").isNotNull())
-    missing = ((F.unix_micros(F.col("h").cast("timestamp")) - F.unix_micros(F.col("prev").cast("timestamp")))
-               / F.lit(3_600_000_000)).cast("bigint") - 1
+    missing = hours_between("prev", "h").cast("bigint") - 1
     return (gaps.withColumn("missing_hours", missing)
             .where(F.col("missing_hours") >= min_hours)
             .select("station",

@@ -18,8 +18,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     """Create (or reuse) a session with the settings the jobs assume.
 
     Adaptive query execution re-plans joins and coalesces partitions at run time, and skew
-    join splitting handles hot meter labels and stations. All timestamps in the data are naive,
-    so the session zone is pinned to UTC to keep ``date_format`` and casts stable.
+    join splitting handles hot meter labels and stations. All timestamps in the data are naive
+    and the jobs never pass them through a zone; UTC is set only so that printed values read
+    the same everywhere.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -42,7 +42,10 @@ def scan_csv(spark: SparkSession, paths, schema, columns: list[str] | None = Non
         if t is None:
             return col
         if timestamp_format and t.simpleString() == "timestamp_ntz":
-            return F.try_to_timestamp(col, F.lit(timestamp_format)).cast("timestamp_ntz").alias(c)
+            # Whether text parses does not depend on the zone; the naive parse never sees one.
+            fmt = F.lit(timestamp_format)
+            return F.when(F.try_to_timestamp(col, fmt).isNotNull(),
+                          F.to_timestamp_ntz(col, fmt)).alias(c)
         return col.try_cast(t).alias(c)
 
     out = raw.select(*[typed_col(c) for c in raw.columns if c not in INDEX_COLUMNS])
