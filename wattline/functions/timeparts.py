@@ -84,8 +84,9 @@ def batch_label(c) -> Column:
     """Label of a run time: ``yyyy_MM_dd_H_m`` with hour and minute unpadded, built from the
     timestamp's parts so that no session time zone can shift it."""
     t = _col(c)
-    return F.concat_ws("_", F.lpad(F.year(t).cast("string"), 4, "0"), _pad2(F.month(t)),
-                       _pad2(F.dayofmonth(t)), F.hour(t).cast("string"), F.minute(t).cast("string"))
+    return F.when(t.isNotNull(), F.concat_ws(
+        "_", F.lpad(F.year(t).cast("string"), 4, "0"), _pad2(F.month(t)), _pad2(F.dayofmonth(t)),
+        F.hour(t).cast("string"), F.minute(t).cast("string")))
 
 
 def repair_half_hour(df, hour: str = "hour", date: str = "date", target: str = "datetime"):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.types import StringType, StructType
 from pyspark.sql import functions as F
 
 from ..functions.measures import recode_variable
@@ -372,11 +373,12 @@ def updated_forecasts(payloads: DataFrame, stations: DataFrame) -> DataFrame:
     return kept.drop("_run")
 
 
-def _stored_runs(spark: SparkSession, table: str, label: str, columns: list[str]) -> DataFrame | None:
+def _stored_runs(spark: SparkSession, table: str, label: str, schema) -> DataFrame | None:
     from ..streaming.weather import _exists
     if not _exists(spark, table):
         return None
-    return spark.read.parquet(table).where(F.col("batch") != label).select(*columns)
+    stored = spark.read.schema(schema.add("batch", StringType())).parquet(table)
+    return stored.where(F.col("batch") != label).select(*schema.fieldNames()[:-1])
 
 
 def _append_run(spark: SparkSession, table: str, rows: DataFrame, rule, columns: list[str]) -> str:
@@ -389,8 +391,9 @@ def _append_run(spark: SparkSession, table: str, rows: DataFrame, rule, columns:
     label = rows.select(batch_label(F.max("file_datetime"))).first()[0]
     if label is None:
         return label
-    history = _stored_runs(spark, table, label, columns)
-    empty = spark.createDataFrame([], rows.select(*columns).schema)
+    schema = rows.select(*columns).schema
+    history = _stored_runs(spark, table, label, StructType.fromJson(schema.jsonValue()))
+    empty = spark.createDataFrame([], schema)
     new = rule(history if history is not None else empty, rows.select(*columns))
     (new.select(*columns).withColumn("batch", F.lit(label)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
