@@ -342,16 +342,15 @@ def station_extract(compiled: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum(without_nan("nominal")), F.lit(0.0)).alias("nominal")))
 
 
-def time_matrix(compiled: DataFrame) -> DataFrame:
-    """Time by label matrix of summed demand.
+def time_matrix(compiled: DataFrame, column: str = "variables") -> DataFrame:
+    """Time by ``column`` (label, or station code) matrix of summed demand.
 
-    The label list is the distinct labels of the compiled table, a dimension far smaller than
-    the facts; Spark pre-aggregates per (time, label) before pivoting.
+    The column's values are a dimension far smaller than the facts (labels or stations), so
+    their list is gathered once; Spark pre-aggregates per (time, value) before pivoting.
     """
-    labels = [r[0] for r in compiled.where(F.col("variables").isNotNull())
-              .select("variables").distinct().orderBy("variables").collect()]
-    return (compiled.where(F.col("variables").isNotNull()).groupBy("date_time")
-            .pivot("variables", labels).agg(F.sum(without_nan("nominal"))))
+    present = compiled.where(F.col(column).isNotNull())
+    values = [r[0] for r in present.select(column).distinct().orderBy(column).collect()]
+    return present.groupBy("date_time").pivot(column, values).agg(F.sum(without_nan("nominal")))
 
 
 def storable_names(df: DataFrame) -> DataFrame:
@@ -368,7 +367,8 @@ def storable_names(df: DataFrame) -> DataFrame:
 
 def compile_demand(spark: SparkSession, root: str) -> DataFrame:
     """Compile every regionalised feed into one demand table partitioned by month, with the
-    station extract and the time-by-label matrix derived from the written table."""
+    station extract and the time-by-label and time-by-station matrices derived from the
+    written table."""
     t = Tables(spark, root)
     path = output_dir(spark, "compiled-demand")
     write_table(compiled_demand(t).withColumn("month", month_start("date_time")), path + "/demand",
@@ -376,6 +376,7 @@ def compile_demand(spark: SparkSession, root: str) -> DataFrame:
     compiled = spark.read.parquet(path + "/demand").select(*COMPILED_COLUMNS)
     write_table(station_extract(compiled), path + "/station_extract")
     write_table(storable_names(time_matrix(compiled)).hint("rebalance"), path + "/time_matrix")
+    write_table(storable_names(time_matrix(compiled, "nombrecorto")).hint("rebalance"), path + "/station_matrix")
     return compiled
 
 
@@ -493,6 +494,7 @@ def weekly_demand_refresh(spark: SparkSession, root: str, previous: str | None =
     demand_table = spark.read.parquet(f"{base}/compiled_demand").select(*COMPILED_COLUMNS)
     publish("station_extract", station_extract(demand_table))
     publish("time_matrix", storable_names(time_matrix(demand_table)).hint("rebalance"))
+    publish("station_matrix", storable_names(time_matrix(demand_table, "nombrecorto")).hint("rebalance"))
     frames = [spark.read.parquet(p).agg(F.count("*").alias("rows"))
               .select(F.lit(n).alias("table"), F.lit(p).alias("path"), "rows") for n, p in written]
     out = frames[0]
