@@ -192,3 +192,20 @@ def test_mine_site_monthly(spark):
     want = want.astype(object).where(want.notna(), None)
     cols, got = spark_rows(regions.mine_site_monthly(spark, root))
     assert_same(got, normalised(want[cols].itertuples(index=False)), "mine_site_monthly")
+
+
+def test_region_peak_hours(spark):
+    from wattline.sources.tables import Tables
+    root = data_dir("sf0.01")
+    compiled = regions.compiled_demand(Tables(spark, root)).toPandas()
+    compiled = compiled[compiled["region_code"].notna()].copy()
+    compiled["hour"] = compiled["date_time"].dt.floor("h")
+    hourly = compiled.groupby(["region_code", "hour"])["nominal"].sum(min_count=0).fillna(0.0).reset_index()
+    hourly["day"] = hourly["hour"].dt.date
+    want = []
+    for (code, day), g in hourly.groupby(["region_code", "day"]):
+        top = g["nominal"].max()
+        want.append((code, day, g.loc[g["nominal"] == top, "hour"].min().to_pydatetime(), top,
+                     g["nominal"].sum(), len(g)))
+    cols, got = spark_rows(regions.region_peak_hours(spark, root))
+    assert_same(got, normalised(want), "region_peak_hours")

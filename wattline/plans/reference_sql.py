@@ -155,6 +155,13 @@ SELECT weather_station, station_id, weather_variable, type, datetime, nominal, f
 FROM rebuilt_forecasts WHERE last_fc
 """
 
+FORECAST_COVERAGE = f"""WITH {_REBUILT_FORECASTS}
+SELECT weather_station, station_id, weather_variable, count(DISTINCT datetime) AS targets,
+       count(DISTINCT datetime) FILTER (WHERE forecast_days_ap >= 1) AS ahead,
+       count(DISTINCT datetime) FILTER (WHERE forecast_days_ap >= 1) / count(DISTINCT datetime) AS share
+FROM rebuilt_forecasts WHERE last_fc GROUP BY ALL
+"""
+
 _ACTUAL_KEY = "datetime, date, hour, type, weather_station, station_id, weather_variable"
 
 _REBUILT_ACTUALS = f"""{_STATION_LOOKUP},

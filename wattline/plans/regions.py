@@ -414,6 +414,18 @@ def demand_percentiles_by_region(spark: SparkSession, root: str, accuracy: int =
             .select("region_code", "month", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
 
 
+def region_peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and day, the hour with the highest summed demand (the earliest of tied
+    hours), its demand and the day's total. Two grouped aggregations; no window."""
+    c = compiled_demand(Tables(spark, root)).where(F.col("region_code").isNotNull())
+    hourly = c.groupBy("region_code", trunc_hour("date_time").alias("hour")).agg(
+        F.coalesce(F.sum(without_nan("nominal")), F.lit(0.0)).alias("demand"))
+    return (hourly.groupBy("region_code", F.to_date("hour").alias("day"))
+            .agg(F.max_by("hour", F.struct("demand", (F.lit(0) - F.hour("hour")).alias("_h"))).alias("peak_hour"),
+                 F.max("demand").alias("peak_demand"), F.sum("demand").alias("day_demand"),
+                 F.count("*").alias("hours")))
+
+
 def demand_weather_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily demand per region beside the daily mean temperature at the weather station
     nearest to the region's root substation."""

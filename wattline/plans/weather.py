@@ -231,6 +231,19 @@ def _with_corrections(rows: DataFrame, levels, shrink: float) -> DataFrame:
     return joined.withColumns({"c0": F.lit(0.0), "c1": c1, "c2": c2, "c3": c3})
 
 
+def forecast_coverage(spark: SparkSession, root: str, min_lead_days: int = 1) -> DataFrame:
+    """Per station and variable: distinct target times in the rebuilt forecast table, those
+    with a latest forecast issued at least ``min_lead_days`` calendar days ahead, and their
+    share."""
+    t = Tables(spark, root)
+    fc = rebuilt_forecasts(t.weather_drops, t.weather_stations).where(F.col("last_fc"))
+    ahead = F.when(F.col("forecast_days_ap") >= min_lead_days, F.col("datetime"))
+    return (fc.groupBy("weather_station", "station_id", "weather_variable")
+            .agg(F.count_distinct("datetime").alias("targets"),
+                 F.count_distinct(ahead).alias("ahead"))
+            .withColumn("share", F.col("ahead") / F.col("targets")))
+
+
 def forecast_bias_correction(spark: SparkSession, root: str, split: dt.datetime = CUTOFF,
                              shrink: float = 20.0, validation_days: int = 91, z: float = 2.0) -> DataFrame:
     """Corrected forecasts for targets from ``split`` on, learned from earlier pairs.
