@@ -15,7 +15,7 @@ from ..functions.text import (clean_label, dedupe_tokens, dedupe_words, drop_las
                               feed_from_file, strip_parenthetical)
 from ..functions.timeparts import month_start
 from ..operators import assets
-from ..operators.fuzzy import best_matches, score_pairs, trigram_candidates
+from ..operators.fuzzy import score_pairs, trigram_candidates
 from ..operators.matching import fuzzy_alias_match, exact_match, resolve_labels
 from ..operators.spatial import contains_join
 from ..session import bounded_broadcast, cut_lineage, output_dir

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import without_nan
-from ..functions.text import drop_last_token, trim_unicode
 from ..functions.timeparts import month_start, trunc_hour
 from ..operators import assets
 from ..operators.incremental import changed_sources
