@@ -94,3 +94,45 @@ def neighbourhood_scores(edges: list[tuple[str, str]], roots: list[str]) -> dict
             if v > 0:
                 out[(r, t)] = v
     return out
+
+
+def ordered_scores(edges: list[tuple[str, str]], roots: list[str]) -> dict[tuple[str, str], int]:
+    """The three-hop score whose last hop follows only the last neighbour reached, with edges
+    in file order: outwards, the destinations of the last distinct source of inc(a); inwards,
+    the sources of the last distinct destination."""
+    def unique(seq):
+        seen, out = set(), []
+        for x in seq:
+            if x not in seen:
+                seen.add(x)
+                out.append(x)
+        return out
+
+    def inc(v):
+        return [e for e in edges if v in e]
+
+    out: dict[tuple[str, str], int] = Counter()
+    for r in set(roots):
+        score: Counter = Counter()
+
+        def visit(v):
+            for s, d in inc(v):
+                score[s] += 1
+                score[d] += 1
+
+        for near, far in ((0, 1), (1, 0)):
+            first = [e[far] for e in edges if e[near] == r]
+            for t in first:
+                score[t] += 1
+            for a in unique(first):
+                visit(a)
+                third = unique(e[near] for e in inc(a))
+                for b in third:
+                    visit(b)
+                if third:
+                    for d in unique(e[far] for e in inc(third[-1])):
+                        visit(d)
+        for t, v in score.items():
+            if v > 0:
+                out[(r, t)] = v
+    return out

@@ -245,3 +245,29 @@ def test_daily_runs_append_and_rerun(spark, tmp_path):
         at_once = (weather.updated_actuals if drop else weather.updated_forecasts)(subset, stations)
         cols, got = spark_rows(stored.select(*COLS))
         assert_same(got, normalised([tuple(r) for r in at_once.select(*COLS).collect()]), name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ordered_scores_follow_file_order(spark, folder):
+    root = data_dir(folder)
+    lines = spark.read.parquet(root + "/grid_lines.parquet").toPandas()
+    joints = spark.read.parquet(root + "/grid_joints.parquet").toPandas()
+    rows = [(r.idubicacion, r.ubicacionmx, r.fuenteconeccion, r.destinoconeccion, r.nominalvoltage)
+            for r in lines.itertuples()]
+    for r in joints.itertuples():
+        parts = r.idubicacion.split("-") if isinstance(r.idubicacion, str) else []
+        part = (lambda i: parts[i] if len(parts) > i else None)
+        rows.append((r.idubicacion, r.ubicacionmx, part(2), part(3), part(1) + " kV" if part(1) is not None else None))
+    seen, edges = set(), []
+    for row in rows:
+        key = tuple(None if (isinstance(v, float)) else v for v in row)
+        if key in seen:
+            continue
+        seen.add(key)
+        s, d, v = (x.strip() if isinstance(x, str) else None for x in key[2:])
+        if s is not None and d is not None and v != "400 kV":
+            edges.append((s, d))
+    roots = [r["nombrecorto"] for r in grid.select_region_roots(spark, root).collect()]
+    want = normalised([(r, t, s) for (r, t), s in ref.ordered_scores(edges, roots).items()])
+    cols, got = spark_rows(grid.neighbourhood_scores_ordered(spark, root))
+    assert_same(got, want, "neighbourhood_scores_ordered")
