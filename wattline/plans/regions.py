@@ -128,8 +128,15 @@ def label_regions(labels: DataFrame, mapping: DataFrame, substations: DataFrame)
     return labels.join(lookup, cond, "left").drop("_code", "_prox")
 
 
+def resolved_labels(t: Tables) -> DataFrame:
+    """The materialised label table of all feeds (codes and attributes per distinct label)."""
+    return cut_lineage(demand.label_table(demand.tagged_readings(t.meter_readings), t.substations,
+                                          t.tag_dictionary))
+
+
 def regionalised_readings(t: Tables, mapping: DataFrame,
-                          constants: dict[str, tuple[str, str]] = CONSTANT_REGIONS) -> DataFrame:
+                          constants: dict[str, tuple[str, str]] = CONSTANT_REGIONS,
+                          labels: DataFrame | None = None) -> DataFrame:
     """Located readings with regions; the mining feed keeps only its unbilled exports.
 
     Fixed-area feeds take their constant region on the fact rows themselves (the mining
@@ -137,7 +144,8 @@ def regionalised_readings(t: Tables, mapping: DataFrame,
     """
     tagged = demand.tagged_readings(t.meter_readings)
     tagged = tagged.where(~F.col("feed").eqNullSafe(F.lit("mining")) | demand.is_mining_export())
-    labels = demand.label_table(tagged, t.substations, t.tag_dictionary)
+    if labels is None:
+        labels = demand.label_table(tagged, t.substations, t.tag_dictionary)
     regions = cut_lineage(label_regions(labels, mapping, t.substations))
     carry = demand.ATTRIBUTE_COLUMNS + ["region_code", "region_name"]
     feed = F.col("feed")
@@ -148,11 +156,13 @@ def regionalised_readings(t: Tables, mapping: DataFrame,
             .select(*REGIONALISED_COLUMNS))
 
 
-def fanout_report(t: Tables, mapping: DataFrame) -> DataFrame:
+def fanout_report(t: Tables, mapping: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Per feed, the labels resolved to several codes and the codes mapped to several
-    regions, with how many input readings each multiplies."""
+    regions, with how many input readings each multiplies. ``labels`` may be a label table
+    already resolved for the same readings."""
     tagged = demand.tagged_readings(t.meter_readings)
-    resolved = demand.resolve_labels(tagged, t.substations, t.tag_dictionary)
+    resolved = (demand.resolve_labels(tagged, t.substations, t.tag_dictionary) if labels is None
+                else labels.select("feed", "excel_sheet", "variables", "nombrecorto"))
     label_codes = (resolved.groupBy("feed", "variables")
                    .agg(F.count_distinct("nombrecorto").alias("matches")).where("matches > 1"))
     label_reads = (tagged.groupBy("feed", "variables").agg(F.count("*").alias("readings"))
@@ -185,9 +195,10 @@ def regionalise_demand(spark: SparkSession, root: str) -> DataFrame:
     regionalised table partitioned by feed."""
     t = Tables(spark, root)
     mapping = cut_lineage(grid.capital_mapping(t))
+    labels = resolved_labels(t)
     path = output_dir(spark, "regionalised")
-    write_table(fanout_report(t, mapping), path + "/fanout")
-    write_table(regionalised_readings(t, mapping), path + "/readings", partition_by=["feed"])
+    write_table(fanout_report(t, mapping, labels), path + "/fanout")
+    write_table(regionalised_readings(t, mapping, labels=labels), path + "/readings", partition_by=["feed"])
     return (spark.read.parquet(path + "/readings")
             .withColumn("feed", F.coalesce(F.col("feed").cast("string"), F.lit("")))
             .select(*REGIONALISED_COLUMNS))
@@ -492,8 +503,10 @@ def weekly_demand_refresh(spark: SparkSession, root: str, previous: str | None =
         write_table(df, f"{base}/{name}", partition_by=parts)
         written.append((name, f"{base}/{name}"))
 
+    labels = resolved_labels(t)
     publish("capital_mapping", mapping)
-    publish("regionalised", regionalised_readings(t, mapping), ["feed"])
+    publish("label_fanout", fanout_report(t, mapping, labels))
+    publish("regionalised", regionalised_readings(t, mapping, labels=labels), ["feed"])
     mines, bad = regionalised_mines(t, mapping)
     publish("regionalised_mines", mines)
     publish("mine_quarantine", bad)
