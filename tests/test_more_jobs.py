@@ -209,3 +209,20 @@ def test_region_peak_hours(spark):
                      g["nominal"].sum(), len(g)))
     cols, got = spark_rows(regions.region_peak_hours(spark, root))
     assert_same(got, normalised(want), "region_peak_hours")
+
+
+def test_regionalise_overrides(spark):
+    from wattline.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.001"))
+    mapping = grid.capital_mapping(t)
+    base = regions.regionalised_readings(t, mapping).where("feed = 'valley' and nombrecorto is not null")
+    code = base.select("nombrecorto").first()[0]
+    # Made-up corrections: a new station name for one code, and a pattern rule on one feed.
+    fixes = spark.createDataFrame([(code, "Renamed Yard", "RX")], "nombrecorto string, nombreestacion string, region_code string")
+    out = regions.regionalised_readings(t, mapping, overrides=fixes,
+                                        pattern_overrides=[("valley", "Export", {"nombrecorto": "TRPP"})])
+    fixed = out.where(F.col("feed") == "valley")
+    assert fixed.where(F.col("variables").contains("Export") & (F.col("nombrecorto") != "TRPP")).count() == 0
+    renamed = fixed.where(F.col("nombrecorto") == code)
+    assert renamed.count() == 0 or renamed.where("nombreestacion != 'Renamed Yard' or region_code != 'RX'").count() == 0
+    assert out.count() == regions.regionalised_readings(t, mapping).count()

@@ -15,6 +15,7 @@ from ..functions.measures import without_nan
 from ..functions.timeparts import month_start, trunc_hour
 from ..operators import assets
 from ..operators.incremental import changed_sources
+from ..operators.reconcile import override_by_key
 from ..operators.spatial import contains_join, nearest
 from ..session import bounded_broadcast, cut_lineage, output_dir
 from ..sources.sinks import write_table
@@ -136,17 +137,34 @@ def resolved_labels(t: Tables) -> DataFrame:
 
 def regionalised_readings(t: Tables, mapping: DataFrame,
                           constants: dict[str, tuple[str, str]] = CONSTANT_REGIONS,
-                          labels: DataFrame | None = None) -> DataFrame:
+                          labels: DataFrame | None = None,
+                          overrides: DataFrame | None = None,
+                          pattern_overrides: list[tuple[str, str, dict]] | None = None) -> DataFrame:
     """Located readings with regions; the mining feed keeps only its unbilled exports.
 
     Fixed-area feeds take their constant region on the fact rows themselves (the mining
     feed's labels are never resolved, so they are absent from the label table).
+
+    ``overrides`` (one row per ``nombrecorto`` with any of the attribute or region columns)
+    corrects those columns for listed codes; ``pattern_overrides`` holds (feed, text, values)
+    entries that set ``values`` on the feed's readings whose label contains ``text``. Both
+    act on the small label table before the facts are joined.
     """
     tagged = demand.tagged_readings(t.meter_readings)
     tagged = tagged.where(~F.col("feed").eqNullSafe(F.lit("mining")) | demand.is_mining_export())
     if labels is None:
         labels = demand.label_table(tagged, t.substations, t.tag_dictionary)
-    regions = cut_lineage(label_regions(labels, mapping, t.substations))
+    for feed_name, text, values in pattern_overrides or []:
+        hit = (F.col("feed") == feed_name) & F.coalesce(F.col("variables").contains(text), F.lit(False))
+        labels = labels.withColumns({c: F.when(hit, F.lit(v)).otherwise(F.col(c)) for c, v in values.items()})
+        if "nombrecorto" in values:
+            # A rewritten code brings its own consolidated attributes.
+            attrs = assets.consolidate_substations(t.substations).select(*demand.ATTRIBUTE_COLUMNS)
+            labels = labels.drop(*demand.ATTRIBUTE_COLUMNS[1:]).join(attrs, "nombrecorto", "left")
+    regions = label_regions(labels, mapping, t.substations)
+    if overrides is not None:
+        regions = override_by_key(regions, "nombrecorto", overrides)
+    regions = cut_lineage(regions)
     carry = demand.ATTRIBUTE_COLUMNS + ["region_code", "region_name"]
     feed = F.col("feed")
     return (demand.attach_labels(tagged, regions, carry)
