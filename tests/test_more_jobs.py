@@ -226,3 +226,26 @@ def test_regionalise_overrides(spark):
     renamed = fixed.where(F.col("nombrecorto") == code)
     assert renamed.count() == 0 or renamed.where("nombreestacion != 'Renamed Yard' or region_code != 'RX'").count() == 0
     assert out.count() == regions.regionalised_readings(t, mapping).count()
+
+
+def test_feed_label_drift(spark):
+    root = data_dir("odd")
+    r = spark.read.parquet(root + "/meter_readings.parquet").toPandas()
+    r = r[r["date_time"].notna() & r["variables"].notna()].copy()
+    r["feed"] = ["_".join(s.split("_")[:-2]) if len(s.split("_")) > 2 else "" for s in r["source_file"]]
+    r["month"] = r["date_time"].dt.to_period("M")
+    counts = r.groupby(["feed", "month", "variables"]).size()
+    months = {(f, m) for f, m, _ in counts.index}
+    labels = {}
+    for (f, m, v), n in counts.items():
+        labels.setdefault((f, m), {})[v] = n
+    want = []
+    for (f, m), now in labels.items():
+        prev = labels.get((f, m - 1))
+        if (f, m - 1) in months:
+            want += [(f, m.start_time.date(), "new", v, n) for v, n in now.items() if v not in prev]
+        if (f, m + 1) in months:
+            after = labels[(f, m + 1)]
+            want += [(f, (m + 1).start_time.date(), "gone", v, n) for v, n in now.items() if v not in after]
+    cols, got = spark_rows(demand.feed_label_drift(spark, root))
+    assert_same(got, normalised(want), "feed_label_drift")

@@ -139,6 +139,32 @@ def feed_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(late, 1)).alias("late"))
 
 
+def feed_label_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and month, the labels reported that month but not the month before ('new')
+    and those reported the month before but not that month ('gone'), with the label's
+    readings in the month where it was seen, so the tag dictionary can follow renamed meters.
+
+    Works on distinct (feed, month, label) keys: two anti joins against the same keys shifted
+    by one month. The first month of a feed has no 'new' rows and a feed's last month gives
+    no 'gone' rows for the month after it.
+    """
+    r = tagged_readings(Tables(spark, root).meter_readings)
+    keys = (r.where(F.col("date_time").isNotNull() & F.col("variables").isNotNull())
+            .groupBy("feed", month_start("date_time").alias("month"), "variables")
+            .agg(F.count("*").alias("readings")))
+    months = keys.select("feed", "month").distinct()
+    shifted = keys.select("feed", F.add_months("month", 1).alias("month"), "variables", "readings")
+    prev_months = months.select("feed", F.add_months("month", -1).alias("prev"), "month")
+    new = (keys.join(shifted.select("feed", "month", "variables"), ["feed", "month", "variables"], "left_anti")
+           .join(prev_months.join(months.select("feed", F.col("month").alias("prev")), ["feed", "prev"])
+                 .select("feed", "month"), ["feed", "month"], "left_semi")
+           .withColumn("change", F.lit("new")))
+    gone = (shifted.join(keys.select("feed", "month", "variables"), ["feed", "month", "variables"], "left_anti")
+            .join(months, ["feed", "month"], "left_semi")
+            .withColumn("change", F.lit("gone")))
+    return new.unionByName(gone).select("feed", "month", "change", "variables", "readings")
+
+
 def filter_mining_rows(spark: SparkSession, root: str) -> DataFrame:
     """Export readings of the mining feed that are not billed through another party."""
     r = tagged_readings(Tables(spark, root).meter_readings)
