@@ -341,8 +341,14 @@ def clip_horizon(rows: DataFrame, exclude: str = MINE_STREAM) -> DataFrame:
 def compiled_demand(t: Tables) -> DataFrame:
     """Merged, prioritised demand cut to the horizon. The cut is applied to the input rows
     before merging (the reading time is part of the merge key), so nothing past the horizon is
-    shuffled; ``clip_horizon`` states the same rule on merged rows."""
-    return first_source(merge_sources(all_regionalised(t, horizon(t)))).select(*COMPILED_COLUMNS)
+    shuffled; ``clip_horizon`` states the same rule on merged rows.
+
+    The rows are range-partitioned on the reading time: that single exchange already
+    clusters the merge key, and each task then holds a contiguous time range, so writing the
+    table by month needs no second shuffle and yields few files per month.
+    """
+    rows = all_regionalised(t, horizon(t)).repartitionByRange("date_time")
+    return first_source(merge_sources(rows)).select(*COMPILED_COLUMNS)
 
 
 def merge_overlapping_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -400,7 +406,7 @@ def compile_demand(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     path = output_dir(spark, "compiled-demand")
     write_table(compiled_demand(t).withColumn("month", month_start("date_time")), path + "/demand",
-                partition_by=["month"])
+                partition_by=["month"], rebalance=False)
     compiled = spark.read.parquet(path + "/demand").select(*COMPILED_COLUMNS)
     write_table(station_extract(compiled), path + "/station_extract")
     write_table(storable_names(time_matrix(compiled)).hint("rebalance"), path + "/time_matrix")

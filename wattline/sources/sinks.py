@@ -8,15 +8,16 @@ from ..functions.timeparts import batch_label
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet", mode: str = "overwrite") -> None:
+                fmt: str = "parquet", mode: str = "overwrite", rebalance: bool = True) -> None:
     """Write ``df`` as Parquet (or CSV with a header). With ``partition_by`` and dynamic
     partition overwrite, only the partitions present in ``df`` are replaced.
 
     Partitioned writes are rebalanced on the partition columns first: adaptive execution then
     splits a hot partition value over several tasks and merges small ones, so a feed or month
     holding a third of the rows is neither one straggler task nor thousands of tiny files.
+    Pass ``rebalance=False`` when ``df`` is already range-partitioned on the partition values.
     """
-    if partition_by:
+    if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
