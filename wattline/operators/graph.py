@@ -150,30 +150,38 @@ def patch_mapping(mapping: DataFrame, patches: DataFrame) -> DataFrame:
             .select(*[trim_unicode(c).alias(c) for c in cols]).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node with the smallest node of its undirected connected component.
-
-    Min-label propagation with pointer jumping: each round a node takes the smallest label
-    among itself and its neighbours, then the label of that label. Rounds grow with the log of
-    the component diameter; each round's labels are checkpointed to cut lineage.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """The smallest reachable node of every node of an undirected graph, as (node, component).
+
+    ``edges`` has the two node columns ``u`` and ``v``. Alternating large-star and small-star
+    steps (Kiveris et al., 2014) rewire each node to the smallest node it can see until every
+    component is a star; the loop ends only when a whole turn changes nothing. The number of
+    turns grows with the logarithm of the component size, long lines included. Each step is
+    aggregations and joins, so neither a component nor a hub is ever gathered in one task, and
+    every turn's edges are checkpointed. Edges with a null end are ignored.
     """
-    e = edges.select(F.col("source").alias("u"), F.col("destination").alias("v"))
-    und = cut_lineage(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-                      .where("u != v").distinct())
-    labels = cut_lineage(e.select(F.col("u").alias("n")).unionByName(e.select(F.col("v").alias("n")))
-                         .distinct().withColumn("c", F.col("n")))
-    for _ in range(max_rounds):
-        neigh = (und.join(labels.withColumnRenamed("n", "v"), "v")
-                 .groupBy("u").agg(F.min("c").alias("nc")))
-        step = (labels.join(neigh.withColumnRenamed("u", "n"), "n", "left")
-                .select("n", F.least("c", F.coalesce("nc", "c")).alias("c")))
-        jumped = (step.join(step.select(F.col("n").alias("c"), F.col("c").alias("cc")), "c", "left")
-                  .select("n", F.least("c", F.coalesce("cc", "c")).alias("c")))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("c", "old"), "n").where(F.col("c") != F.col("old")).isEmpty()
-        labels = jumped
-        if changed:
+    given = cut_lineage(edges.select("u", "v").where("u is not null and v is not null"))
+    stars = given.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    seen = None
+    while True:
+        stars = cut_lineage(stars)
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    sizes = labels.groupBy("c").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "c").select(F.col("n").alias("node"), F.col("c").alias("component"),
-                                          F.col("size").cast("bigint"))
+        seen = state
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        stars = (large.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(low.select("u", F.col("m").alias("v"))).distinct())
+    nodes = given.select(F.col("u").alias("node")).unionByName(given.select(F.col("v").alias("node"))).distinct()
+    roots = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its island and the island's size."""
+    labels = cut_lineage(component_roots(edges.select(F.col("source").alias("u"), F.col("destination").alias("v"))))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select("node", "component", F.col("size").cast("bigint"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.wattline.output.dir"
 
+#: The application that already has the package on its executors.
+_shipped: dict[str, str] = {}
+
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "wattline", driver_memory: str | None = None) -> SparkSession:
@@ -44,17 +48,23 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder that the driver and all executors share, named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when it is unset
-    (local runs and tests) is a fresh local folder created and registered in its place.
+    Where the setting is absent, a folder given to ``setCheckpointDir`` is used; a local session
+    without either gets a fresh temporary folder. On a cluster a missing folder is an error,
+    because executors could not read each other's files.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="wattline-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    path = sc.getConf().get(CHECKPOINT_CONF)
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+        return path
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wattline-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
@@ -91,24 +101,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (needed by the Arrow-batched scorers).
+    """Make this package importable by Python workers (needed by the Arrow-batched functions).
 
-    The package is zipped once per session into the shared folder and registered with
-    ``addPyFile``, which distributes it to every executor.
+    The package is zipped once per session on the driver and registered with ``addPyFile``,
+    from where Spark hands it to every executor, whatever storage the cluster shares.
     """
-    if spark.conf.get("spark.wattline.shipped", "false") == "true":
+    sc = spark.sparkContext
+    if _shipped.get("application") == sc.applicationId:
         return
-    import zipfile
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), f"wattline-{uuid.uuid4().hex[:12]}.zip")
-    if "://" in target and not target.startswith("file:"):
-        return
-    target = target.replace("file:", "", 1)
+    target = os.path.join(tempfile.mkdtemp(prefix="wattline-ship-"), "wattline.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith(".py"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(target)
-    spark.conf.set("spark.wattline.shipped", "true")
+    sc.addPyFile(target)
+    _shipped["application"] = sc.applicationId
