@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import output_dir
+from . import packing, sharding
 from . import quality_rules as quality
+from .tokens import tokenizer_file
+from .url_filters import judge_urls
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -25,3 +29,36 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     trusted = quality.trusted_sample(table(spark, sf_dir, "labels"))
     return quality.quality_rules(docs, trusted).select(
         "doc_id", *quality.MEASURES, "base_failed", "kept", "log_ratio")
+
+
+#: Hosts and path starts that the crawl keeps or leaves out.
+URL_RULES = """
+    SELECT * FROM VALUES
+        ('com', '/', 'allow'),
+        ('example.com', '/en/', 'block'),
+        ('www.example.com', '/en/', 'allow'),
+        ('net', '/es/', 'block'),
+        ('net', '/fr/', 'block')
+    AS rules(host, path, verdict)
+"""
+
+
+def url_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The verdict of the crawl's allow and block rules on every page."""
+    return judge_urls(table(spark, sf_dir, "pages"), spark.sql(URL_RULES))
+
+
+def shard_documents(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataFrame:
+    """The shard and slot of every document after a global shuffle; row counts differ by one at most."""
+    shuffled = sharding.shuffle_records(table(spark, sf_dir, "documents"), output_dir(spark, "shuffled"), seed=20)
+    text = F.coalesce("text", F.lit(""))
+    return sharding.cut_shards(shuffled, shards).select(
+        "doc_id", (F.octet_length(text) + sharding.ROW_BYTES).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in training sequences of 1,024 tokens."""
+    pieces = packing.token_pieces(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_pieces(pieces)
