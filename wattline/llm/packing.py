@@ -31,7 +31,7 @@ def piece_starts(total: int, length: int = LENGTH) -> list[int]:
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END) -> DataFrame:
     """The pieces (doc_id, piece, start, length, ids_crc32) of every document of ``docs``.
 
-    A document is the ids of its whole text by the ``tokenizer`` file, then ``end``. ``start``
+    A document is the ids of its whole text by the rank file ``tokenizer``, then ``end``. ``start``
     counts the document's ids before the piece; the checksum is over its ids as little-endian
     unsigned 32-bit numbers. A null or empty text is one piece that holds only ``end``. Repeated
     rows give repeated pieces.

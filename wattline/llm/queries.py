@@ -60,5 +60,5 @@ def shard_documents(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataF
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token pieces and their places in training sequences of 1,024 tokens."""
-    pieces = packing.token_pieces(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.token_pieces(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return packing.pack_pieces(pieces)
