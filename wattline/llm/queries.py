@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import output_dir
-from . import packing, sharding
+from . import bpe_codec, packing, sharding, toxicity
 from . import quality_rules as quality
 from .tokens import tokenizer_file
 from .url_filters import judge_urls
@@ -62,3 +62,16 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token pieces and their places in training sequences of 1,024 tokens."""
     pieces = packing.token_pieces(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return packing.pack_pieces(pieces)
+
+
+def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token count and fingerprints of every document's ids and of the text that they decode to."""
+    return bpe_codec.encoding_digests(table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the labels of a held-out third."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(docs, table(spark, sf_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
