@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import output_dir
 from . import bpe_codec, packing, sharding, toxicity
 from . import quality_rules as quality
+from .simhash_dedup import near_duplicates
 from .tokens import tokenizer_file
 from .url_filters import judge_urls
 
@@ -75,3 +76,8 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = toxicity.train(docs, table(spark, sf_dir, "labels").where(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fingerprint and near-duplicate group of every document."""
+    return near_duplicates(table(spark, sf_dir, "documents"), shingle=3, max_bits=3)
