@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from ..session import output_dir
 from . import bpe_codec, packing, sharding, toxicity
 from . import quality_rules as quality
+from .line_dedup import repeated_lines as find_repeated_lines
 from .simhash_dedup import near_duplicates
 from .tokens import tokenizer_file
 from .url_filters import judge_urls
+from .vector_search import integer_vector, top_k
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -81,3 +83,14 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     return near_duplicates(table(spark, sf_dir, "documents"), shingle=3, max_bits=3)
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line of ``documents`` that repeats an earlier one, exactly or but for one word."""
+    return find_repeated_lines(table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best inner products for every fiftieth embedding, against all others."""
+    vectors = table(spark, sf_dir, "embeddings").select("vec_id", integer_vector(F.col("embedding")).alias("vector"))
+    return top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
