@@ -15,6 +15,7 @@ from ..session import output_dir
 from . import bpe_codec, packing, sharding, toxicity
 from . import quality_rules as quality
 from .line_dedup import repeated_lines as find_repeated_lines
+from .private_data import span_report
 from .simhash_dedup import near_duplicates
 from .tokens import tokenizer_file
 from .url_filters import judge_urls
@@ -94,3 +95,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best inner products for every fiftieth embedding, against all others."""
     vectors = table(spark, sf_dir, "embeddings").select("vec_id", integer_vector(F.col("embedding")).alias("vector"))
     return top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, with the words that give it away."""
+    return span_report(table(spark, sf_dir, "documents"))
