@@ -87,6 +87,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of its own in the output folder and return a plan that reads it.
+
+    Does what ``cut_lineage`` does in a compressed, columnar form: better for large intermediate
+    results, of which later steps read only some columns.
+    """
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 BROADCAST_MAX_ROWS = 500_000
 
 
