@@ -14,7 +14,6 @@ through are emitted. A crowded map lets more through and changes no result.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, ship_package
+from ..session import ship_package, written
 from .words import BLANK
 
 #: Lines with fewer words are compared for equality only.
@@ -77,7 +76,7 @@ def _deletions(text: str, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray] |
 
 
 def _forms(docs: DataFrame, shared: np.ndarray) -> DataFrame:
-    """(form, role, doc_id, line, h, c) for every line that ``shared`` lets through."""
+    """(form, role, doc_id, line, h) for every line that ``shared`` lets through."""
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(shared)
 
@@ -92,17 +91,15 @@ def _forms(docs: DataFrame, shared: np.ndarray) -> DataFrame:
                 own = [np.repeat(np.array(column, np.int64), lengths) for column in zip(*[f[2:] for f in found], strict=True)]
                 return pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found])),
-                     pa.array(own[0], mask=np.repeat([f[2] is None for f in found], lengths)) if None in [f[2] for f in found]
-                     else pa.array(own[0]), pa.array(own[1].astype(np.int32)), *map(pa.array, own[2:])],
-                    ["form", "role", "doc_id", "line", "h", "c"])
+                     pa.array(own[0]), pa.array(own[1].astype(np.int32)), pa.array(own[2])],
+                    ["form", "role", "doc_id", "line", "h"])
 
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 for number, line in enumerate((text.as_py() or "").split("\n")):
                     if line not in seen and (got := _deletions(line, sent.value)):
                         seen.add(line)
-                        data = line.encode()
-                        h = xxhash.xxh64_intdigest(data, _SEED)
-                        found.append((*got, doc_id, number, h - (h >> 63 << 64), zlib.crc32(data)))
+                        h = xxhash.xxh64_intdigest(line.encode(), _SEED)
+                        found.append((*got, doc_id, number, h - (h >> 63 << 64)))
                         size += got[0].size
                         if size > 100_000:
                             yield rows()
@@ -111,7 +108,7 @@ def _forms(docs: DataFrame, shared: np.ndarray) -> DataFrame:
                 yield rows()
 
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        forms, "form long, role byte, doc_id long, line int, h long, c long")
+        forms, "form long, role byte, doc_id long, line int, h long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -128,8 +125,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     named = docs.where("doc_id is not null")
     at = F.struct("doc_id", "line")
     lines = _lines(named)
-    known = cut_lineage(lines.withColumn("n", F.size(F.split("text", " "))).withColumn("halves", _halves())
-                        .groupBy("h", "c").agg(F.min(at).alias("first"), F.count("*").alias("uses"), F.first("halves").alias("halves")))
+    known = written(lines.withColumn("halves", _halves()).groupBy("h", "c").agg(
+        F.min(at).alias("first"), F.count("*").alias("uses"), F.first("halves").alias("halves")), "distinct-lines")
 
     halves = known.select("h", F.explode("halves").alias("half")).groupBy("half").agg(F.min("h").alias("a"), F.max("h").alias("b"))
     marks = (halves.where("a != b").groupBy(F.expr(f"pmod(shiftrightunsigned(half, 6), {MAP_WORDS})").alias("word"))
@@ -137,16 +134,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = np.zeros(MAP_WORDS, np.uint64)
     shared[marks["word"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64).view(np.uint64)
 
-    forms = _forms(named, shared).withColumn("own", F.struct("doc_id", "line", "h", "c"))
-    forms = cut_lineage(forms.groupBy("form", "role", "h", "c").agg(F.min("own").alias("own")))
+    forms = written(_forms(named, shared), "line-forms").select("form", "role", F.struct("doc_id", "line", "h").alias("own"))
     firsts = (forms.groupBy("form").agg(F.min(F.when(F.col("role") != 1, F.col("own"))).alias("whole"),
                                         F.min(F.when(F.col("role") != 2, F.col("own"))).alias("cut"),
-                                        F.count("*").alias("n")).where("n > 1"))
+                                        F.min("own.h").alias("a"), F.max("own.h").alias("b"))
+              .where("a != b").drop("a", "b"))
     other = F.when(F.col("role") == 2, F.col("cut")).otherwise(F.col("whole"))
-    near = (forms.join(firsts, "form").select("h", "c", "own", other.alias("other")).where("other < own")
-            .groupBy("h", "c").agg(F.min(F.struct("other.doc_id", "other.line")).alias("near")))
+    near = (forms.join(firsts, "form").select("own", other.alias("other")).where("other < own and other.h != own.h")
+            .groupBy("own.h").agg(F.min(F.struct("other.doc_id", "other.line")).alias("near")))
 
-    verdicts = (known.select("h", "c", "first", "uses").join(near, ["h", "c"], "left").where("uses > 1 or near is not null"))
+    # A line is near an earlier one only if that stands before the line's own first use.
+    verdicts = (known.select("h", "c", "first", "uses").join(near, "h", "left")
+                .withColumn("near", F.when(F.col("near") < F.col("first"), F.col("near")))
+                .where("uses > 1 or near is not null"))
     is_copy = at > F.col("first")
     source = F.when(is_copy, F.col("first")).otherwise(F.col("near"))
     return (lines.select("doc_id", "line", "h", "c").join(verdicts, ["h", "c"])

@@ -106,9 +106,12 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_words: int = MIN_WORD
     ratios = F.from_json(F.lit(json.dumps(bucket_ratios(docs, trusted, buckets).first()["ratios"])), "array<double>")
     score = F.aggregate("_words", F.lit(0.0), lambda s, w: s + F.get(ratios, _bucket(w, buckets)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    # Always true. Spark doesn't move a filter on ``kept`` below a column that depends on the row's
+    # place; moved down, it would repeat the whole chain of measures for each mention of one.
+    here = F.monotonically_increasing_id() >= 0
     return (text_measures(docs, log_ratio=score / F.greatest(F.size("_words"), F.lit(1)))
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio) & here))
 
 
 def trusted_sample(labels: DataFrame, most: int = TRUSTED_MAX) -> DataFrame:
