@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package, written
-from .words import BLANK
+from .words import BLANK, bit_map
 
 #: Lines with fewer words are compared for equality only.
 MIN_WORDS = 8
@@ -41,11 +41,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _halves() -> Column:
-    """Hashes of the first and last words of ``text`` that a line one word apart may share."""
-    n = F.size(F.split("text", " "))
+    """Hashes of the first and last words of ``text`` that a line one word apart may share, for lines of ``n`` words."""
     parts = [F.expr(f"xxhash64({part})") for half in ("n div 2", "(n - 1) div 2") for part in (
         f"substring_index(text, ' ', int({half}))", f"concat(substring_index(text, ' ', -int({half})), '\n')")]
-    return F.when(n >= MIN_WORDS, F.array_distinct(F.array(*parts)))
+    return F.when(F.col("n") >= MIN_WORDS, F.array_distinct(F.array(*parts)))
 
 
 def _deletions(text: str, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
@@ -125,14 +124,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     named = docs.where("doc_id is not null")
     at = F.struct("doc_id", "line")
     lines = _lines(named)
-    known = written(lines.withColumn("halves", _halves()).groupBy("h", "c").agg(
+    known = written(lines.withColumn("n", F.size(F.split("text", " "))).withColumn("halves", _halves()).groupBy("h", "c").agg(
         F.min(at).alias("first"), F.count("*").alias("uses"), F.first("halves").alias("halves")), "distinct-lines")
 
     halves = known.select("h", F.explode("halves").alias("half")).groupBy("half").agg(F.min("h").alias("a"), F.max("h").alias("b"))
-    marks = (halves.where("a != b").groupBy(F.expr(f"pmod(shiftrightunsigned(half, 6), {MAP_WORDS})").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, int(half & 63)))").alias("bits")).toPandas())
-    shared = np.zeros(MAP_WORDS, np.uint64)
-    shared[marks["word"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64).view(np.uint64)
+    shared = bit_map(halves.where("a != b"), "half", MAP_WORDS)
 
     forms = written(_forms(named, shared), "line-forms").select("form", "role", F.struct("doc_id", "line", "h").alias("own"))
     firsts = (forms.groupBy("form").agg(F.min(F.when(F.col("role") != 1, F.col("own"))).alias("whole"),

@@ -14,16 +14,19 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, ship_package
+from ..session import cut_lineage, ship_package, written
+from .words import bit_map, may_hold
 
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Characters on each side of a value in which words count as its company, and shortest such word.
 REACH, SHORTEST = 80, 4
 #: A word must be seen with a value in so many different surroundings, and disclose this share of it.
 SUPPORT, DISCLOSURE = 3, 0.9
+#: Size of the bit map that picks out the corpus words to count.
+MAP_WORDS = 1 << 14
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -75,29 +78,31 @@ def values(text: str) -> list[tuple[str, int, int]]:
 
 
 def _company(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """The words around each value: value, surroundings and word as hashes or text, and the word's place."""
-    taken = sorted((a, b) for _, a, b in spans)
+    """For each value its hash, that of its surroundings, and the words there with their places."""
     rows = []
     for _, a, b in spans:
         low, high = max(0, a - REACH), min(len(text), b + REACH)
-        value = xxhash.xxh64_intdigest(text[a:b].lower().encode()) - (1 << 63)
-        near = xxhash.xxh64_intdigest((text[low:a] + "\0" + text[b:high]).encode()) - (1 << 63)
-        for m in _WORD.finditer(text, low, high):
-            inside = (m.start() > low or low == 0 or not text[low - 1].isalpha()) and (m.end() < high or high == len(text) or not text[high].isalpha())
-            if inside and not any(s < m.end() and m.start() < e for s, e in taken):
-                rows.append({"value": value, "near": near, "term": m[0].lower(), "start": m.start(), "end": m.end()})
+        while 0 < low < a and text[low - 1].isalpha():
+            low += 1
+        while b < high < len(text) and text[high].isalpha():
+            high -= 1
+        words = [{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in _WORD.finditer(text, low, high)
+                 if not any(s < m.end() and m.start() < e for _, s, e in spans)]
+        rows.append({"value": xxhash.xxh64_intdigest(text[a:b].lower().encode()) - (1 << 63),
+                     "near": xxhash.xxh64_intdigest((text[low:a] + "\0" + text[b:high]).encode()) - (1 << 63), "words": words})
     return rows
 
 
-_FOUND = ("row long, doc_id long, spans array<struct<kind:string,start:int,end:int>>, "
-          "company array<struct<value:long,near:long,term:string,start:int,end:int>>")
+_FOUND = ("row long, doc_id long, spans array<struct<kind:string,start:int,end:int>>, company array<struct<"
+          "value:long,near:long,words:array<struct<term:string,start:int,end:int>>>>")
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
     """Values and their company for every row of ``docs``, numbered by ``row``."""
     ship_package(docs.sparkSession)
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    word = pa.struct([("value", pa.int64()), ("near", pa.int64()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    word = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    company = pa.struct([("value", pa.int64()), ("near", pa.int64()), ("words", pa.list_(word))])
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,11 +111,17 @@ def _scanned(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"],
                  pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in found] for found in spans], pa.list_(span)),
-                 pa.array([_company(t, s) if s else [] for t, s in zip(texts, spans, strict=True)], pa.list_(word))],
+                 pa.array([_company(t, s) if s else [] for t, s in zip(texts, spans, strict=True)], pa.list_(company))],
                 ["row", "doc_id", "spans", "company"])
 
-    return cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-                       .mapInArrow(scanned, _FOUND))
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+                   .mapInArrow(scanned, _FOUND), "private-values")
+
+
+def disclosed(uses: Column, documents: int) -> Column:
+    """The share of a value's information that a term with ``uses`` gives away; ``together`` and ``held`` are columns."""
+    known = F.log(F.lit(float(max(documents, 2))) / F.col("held"))
+    return F.when(known > 0, 1 + F.log(F.col("together") / uses) / known).otherwise(0.0)
 
 
 def disclosing_terms(docs: DataFrame, company: DataFrame) -> DataFrame:
@@ -122,17 +133,19 @@ def disclosing_terms(docs: DataFrame, company: DataFrame) -> DataFrame:
     having been copied. Counts cover the whole corpus.
     """
     documents = docs.count()
-    pairs = cut_lineage(company.groupBy("value", "term", "near").agg(F.count("*").alias("n"))
-                        .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("surroundings"))
-                        .where(F.col("surroundings") >= SUPPORT))
+    pairs = (company.groupBy("value", "term", "near").agg(F.count("*").alias("n"))
+             .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("surroundings")))
     held = company.select("value", "row").distinct().groupBy("value").agg(F.count("*").alias("held"))
+    # Uses beside any value are a part of all uses: common words fall out before the corpus is counted.
+    beside = company.groupBy("term").agg(F.count("*").alias("beside"))
+    pairs = cut_lineage(pairs.where(F.col("surroundings") >= SUPPORT).join(beside, "term").join(held, "value")
+                        .where(disclosed(F.col("beside"), documents) >= DISCLOSURE))
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-    uses = (words.join(pairs.select("term").distinct(), "term", "left_semi")
+    terms = pairs.select("term", F.xxhash64("term").alias("h")).distinct()
+    uses = (words.withColumn("h", F.xxhash64("term")).where(may_hold(bit_map(terms, "h", MAP_WORDS), "h"))
             .groupBy("term").agg(F.count("*").alias("uses")))
-    known = F.log(F.lit(float(max(documents, 2))) / F.col("held"))
-    share = F.col("together") / F.greatest("together", F.coalesce("uses", F.lit(0)))
-    return (pairs.join(uses, "term", "left").join(held, "value")
-            .where((known > 0) & (F.log(share) + known >= DISCLOSURE * known)).select("value", "term"))
+    every = F.greatest("beside", F.coalesce("uses", F.lit(0)))
+    return pairs.join(uses, "term", "left").where(disclosed(every, documents) >= DISCLOSURE).select("value", "term")
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
@@ -142,7 +155,11 @@ def private_spans(docs: DataFrame) -> DataFrame:
     by start. A null or empty text has none. Repeated rows are treated alike.
     """
     found = _scanned(docs)
-    company = found.select("row", F.explode("company").alias("c")).select("row", "c.*")
+    seen = found.select("row", F.explode("company").alias("c")).select("row", "c.*")
+    often = (seen.select("value", "near").distinct().groupBy("value").agg(F.count("*").alias("n"))
+             .where(F.col("n") >= SUPPORT).select("value"))
+    company = cut_lineage(seen.join(often, "value", "left_semi").select("row", "value", "near", F.explode("words").alias("w"))
+                          .select("row", "value", "near", "w.*"))
     terms = (company.join(disclosing_terms(docs, company), ["value", "term"])
              .groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms")))
     spans = F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
