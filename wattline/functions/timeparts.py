@@ -72,7 +72,7 @@ def parse_iso(c) -> Column:
                       F.substring(s, 1, 4).cast("int"), F.substring(s, 6, 2).cast("int"),
                       F.substring(s, 9, 2).cast("int"), F.substring(s, 12, 2).cast("int"),
                       F.substring(s, 15, 2).cast("int"),
-                      F.coalesce(F.substring(s, 18, 2).cast("int"), F.lit(0))))
+                      F.coalesce(F.substring(s, 18, 2).try_cast("int"), F.lit(0))))
 
 
 def parse_day_first(c) -> Column:

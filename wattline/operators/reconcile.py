@@ -26,12 +26,10 @@ def override_by_key(df: DataFrame, key: str, overrides: DataFrame) -> DataFrame:
     """Replace columns for listed keys: every non-key column of ``overrides`` present in
     ``df`` takes the override's value where the key matches and the override is not null.
 
-    ``overrides`` holds one row per key (a small lookup, joined by broadcast when its measured
-    size allows).
+    ``overrides`` holds one row per key.
     """
-    from ..session import bounded_broadcast
     cols = [c for c in overrides.columns if c != key and c in df.columns]
-    o = bounded_broadcast(overrides.select(F.col(key).alias("_ok"), *[F.col(c).alias(f"_o_{c}") for c in cols]))
+    o = overrides.select(F.col(key).alias("_ok"), *[F.col(c).alias(f"_o_{c}") for c in cols])
     joined = df.join(o, df[key].eqNullSafe(o["_ok"]), "left")
     return joined.select(*[F.coalesce(F.col(f"_o_{c}"), df[c]).alias(c) if c in cols else df[c]
                            for c in df.columns])

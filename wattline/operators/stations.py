@@ -16,11 +16,10 @@ def alias_lookup(stations: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("_stations"),
         F.min("name").alias("name"),
         F.min("station_id").alias("station_id"))
-    checked_name = F.when(
-        F.col("_stations") > 1,
-        F.raise_error(F.concat(F.lit("station alias listed by several stations: "), F.col("alias")))
-    ).otherwise(F.col("name"))
-    return grouped.select("alias", checked_name.cast("string").alias("name"), "station_id")
+    # In a filter, which no pruning of columns can drop.
+    unique = F.when(F.col("_stations") > 1, F.raise_error(F.concat(
+        F.lit("station alias listed by several stations: "), F.col("alias"))).cast("boolean")).otherwise(True)
+    return grouped.where(unique).select("alias", "name", "station_id")
 
 
 def resolve_station_names(df: DataFrame, stations: DataFrame, raw: str = "weather_station",

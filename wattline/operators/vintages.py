@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast, cut_lineage
+from ..session import written
 
 LATEST_KEY = ["datetime", "type", "weather_station", "weather_variable"]
 RECENCY_KEY = ["datetime", "date", "hour", "type", "weather_station", "weather_variable"]
@@ -62,12 +62,10 @@ def collapse_vintages(df: DataFrame, key=COLLAPSE_KEY, issued: str = "file_datet
 
 
 def ids_by_name(df: DataFrame, name: str = "weather_station", id_col: str = "station_id") -> DataFrame:
-    """One id per name (the largest of the name's non-null ids), materialised and marked for
-    broadcast when the measured name count allows. Partial aggregation keeps a hot name to
-    one map-side combine."""
-    return bounded_broadcast(cut_lineage(
-        df.where(F.col(name).isNotNull() & F.col(id_col).isNotNull())
-        .groupBy(name).agg(F.max(id_col).alias("_filled_id"))))
+    """One id per name (the largest of the name's non-null ids), stored as a table so that Spark
+    plans the joins by its size. Partial aggregation keeps a hot name to one map-side combine."""
+    return written(df.where(F.col(name).isNotNull() & F.col(id_col).isNotNull())
+                   .groupBy(name).agg(F.max(id_col).alias("_filled_id")), "station-ids")
 
 
 def fill_id_by_name(df: DataFrame, name: str = "weather_station", id_col: str = "station_id",

@@ -7,7 +7,7 @@ attach the consolidated substation attributes to every reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import parse_number
@@ -18,8 +18,8 @@ from ..operators import assets
 from ..operators.fuzzy import score_pairs, trigram_candidates
 from ..operators.matching import fuzzy_alias_match, exact_match, resolve_labels
 from ..operators.spatial import contains_join
-from ..session import bounded_broadcast, cut_lineage, output_dir
-from ..sources.sinks import write_table
+from ..session import output_dir, written
+from ..sources.sinks import publish, write_table
 from ..sources.tables import Tables
 
 READING_COLUMNS = ["date_time", "variables", "nominal", "excel_sheet", "excel_file", "source_file"]
@@ -60,11 +60,8 @@ def validate_meter_readings(spark: SparkSession, root: str) -> DataFrame:
     rejected rows go to a quarantine table with their reason."""
     good, bad = split_valid_readings(Tables(spark, root).meter_readings)
     path = output_dir(spark, "readings")
-    write_table(good, path + "/valid", partition_by=["feed", "month"])
     write_table(bad, path + "/quarantine")
-    return (spark.read.parquet(path + "/valid")
-            .select(*READING_COLUMNS, F.coalesce(F.col("feed").cast("string"), F.lit("")).alias("feed"),
-                    F.col("month").cast("date")))
+    return publish(good, path + "/valid", ["feed", "month"])
 
 
 def late_reading_report(spark: SparkSession, root: str) -> DataFrame:
@@ -140,29 +137,26 @@ def feed_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_label_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Per feed and month, the labels reported that month but not the month before ('new')
-    and those reported the month before but not that month ('gone'), with the label's
-    readings in the month where it was seen, so the tag dictionary can follow renamed meters.
+    """Per feed and month, the labels reported that month but not in the feed's previous reported
+    month ('new') and those reported then but not this month ('gone'), with the label's readings
+    in the month where it was seen, so the tag dictionary can follow renamed meters.
 
-    Works on distinct (feed, month, label) keys: two anti joins against the same keys shifted
-    by one month. The first month of a feed has no 'new' rows and a feed's last month gives
-    no 'gone' rows for the month after it.
+    Works on distinct (feed, month, label) keys and the few months of each feed. A feed's first
+    month has no changes; months without readings are skipped, not compared with.
     """
     r = tagged_readings(Tables(spark, root).meter_readings)
     keys = (r.where(F.col("date_time").isNotNull() & F.col("variables").isNotNull())
             .groupBy("feed", month_start("date_time").alias("month"), "variables")
             .agg(F.count("*").alias("readings")))
-    months = keys.select("feed", "month").distinct()
-    shifted = keys.select("feed", F.add_months("month", 1).alias("month"), "variables", "readings")
-    prev_months = months.select("feed", F.add_months("month", -1).alias("prev"), "month")
-    new = (keys.join(shifted.select("feed", "month", "variables"), ["feed", "month", "variables"], "left_anti")
-           .join(prev_months.join(months.select("feed", F.col("month").alias("prev")), ["feed", "prev"])
-                 .select("feed", "month"), ["feed", "month"], "left_semi")
-           .withColumn("change", F.lit("new")))
-    gone = (shifted.join(keys.select("feed", "month", "variables"), ["feed", "month", "variables"], "left_anti")
-            .join(months, ["feed", "month"], "left_semi")
-            .withColumn("change", F.lit("gone")))
-    return new.unionByName(gone).select("feed", "month", "change", "variables", "readings")
+    steps = keys.select("feed", "month").distinct().withColumn(
+        "previous", F.lag("month").over(Window.partitionBy("feed").orderBy("month"))).where("previous is not null")
+    now = keys.join(steps, ["feed", "month"])
+    before = keys.withColumnRenamed("month", "previous").join(steps, ["feed", "previous"])
+    key = ["feed", "month", "variables"]
+    new = now.join(before.select(*key), key, "left_anti").withColumn("change", F.lit("new"))
+    gone = before.join(now.select(*key), key, "left_anti").withColumn("change", F.lit("gone"))
+    columns = ["feed", "month", "change", "variables", "readings"]
+    return new.select(*columns).unionByName(gone.select(*columns))
 
 
 def filter_mining_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -239,6 +233,7 @@ def split_mine_values(mines: DataFrame, factor: float = -1000.0) -> tuple[DataFr
 def parse_mine_values(spark: SparkSession, root: str) -> DataFrame:
     """Small-mine reading text as signed numbers (times -1000); unparseable rows quarantined."""
     good, bad = split_mine_values(Tables(spark, root).mine_readings)
+    write_table(bad, output_dir(spark, "mine-value-quarantine"))
     return good
 
 
@@ -290,7 +285,6 @@ def fuzzy_match_blocked(spark: SparkSession, root: str) -> DataFrame:
     labels = t.meter_readings.select(F.col("variables").alias("label")).distinct()
     tie = ["first_kind", "first_code"]
     scored = score_pairs(trigram_candidates(labels, order, tie), tie)
-    from pyspark.sql import Window
     w = Window.partitionBy("label").orderBy(F.col("score").desc(), *[F.col(c) for c in tie])
     best = scored.withColumn("_r", F.row_number().over(w)).where("_r = 1")
     codes = aliases.select(F.col("alias").alias("candidate"), "nombrecorto").distinct()
@@ -340,11 +334,11 @@ def attach_labels(tagged: DataFrame, labels: DataFrame, carry: list[str]) -> Dat
     """Join fact rows to a per-label table null-safely on (feed, excel_sheet, variables).
 
     Every fact row survives (left join) and a label with several rows duplicates its facts.
-    The label side is a materialised dimension; it is broadcast when its row count is within
-    the bound, so the facts are not shuffled, and otherwise joined by shuffle with adaptive
-    execution splitting the partitions of hot labels.
+    The label side is a stored dimension whose size Spark knows: it is broadcast when small, so
+    that the facts are not shuffled, and otherwise joined by shuffle, with adaptive execution
+    splitting the partitions of hot labels.
     """
-    lab = bounded_broadcast(labels).select(F.col("feed").alias("_f"), F.col("excel_sheet").alias("_s"),
+    lab = labels.select(F.col("feed").alias("_f"), F.col("excel_sheet").alias("_s"),
                         F.col("variables").alias("_v"), *carry)
     cond = ((tagged["feed"].eqNullSafe(lab["_f"])) & (tagged["excel_sheet"].eqNullSafe(lab["_s"]))
             & (tagged["variables"].eqNullSafe(lab["_v"])))
@@ -357,11 +351,11 @@ ATTRIBUTE_COLUMNS = ["nombrecorto", "ubicacionid", "nombreestacion", "planningst
 def located_readings(readings: DataFrame, substations: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(every reading with its matched code(s) and the code's attributes, the label table).
 
-    Labels are resolved once on their distinct values and checkpointed; the fact table then
+    Labels are resolved once on their distinct values and stored; the fact table then
     takes a single join to that small table.
     """
     tagged = tagged_readings(readings)
-    labels = cut_lineage(label_table(tagged, substations, dictionary))
+    labels = written(label_table(tagged, substations, dictionary), "label-codes")
     return attach_labels(tagged, labels, ATTRIBUTE_COLUMNS).select(*LOCATED_COLUMNS), labels
 
 
@@ -376,5 +370,49 @@ def locate_demand(spark: SparkSession, root: str) -> DataFrame:
     write_table(resolved.where(F.col("score") < 50).select("feed", "excel_sheet", "variables",
                                                           "nombrecorto", "score"),
                 path + "/weak_labels")
-    write_table(located, path + "/readings", partition_by=["feed"])
-    return spark.read.parquet(path + "/readings").select(*LOCATED_COLUMNS)
+    return publish(located, path + "/readings", ["feed"])
+
+
+def label_resolution_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Meter labels whose substation codes differ between the previous run of the label matching
+    (``previous_substations`` and ``previous_tag_dictionary``) and the present one.
+
+    One row per (feed, excel_sheet, variables), null being a value of its own, with each run's
+    codes in ascending order joined by ' | ' (null for none) and the label's readings.
+    """
+    t = Tables(spark, root)
+    tagged = tagged_readings(t.meter_readings)
+    key = ["feed", "excel_sheet", "variables"]
+
+    def codes(substations: DataFrame, dictionary: DataFrame, name: str) -> DataFrame:
+        found = F.array_join(F.array_sort(F.collect_set("nombrecorto")), " | ")
+        return (resolve_labels(tagged, substations, dictionary).groupBy(*key)
+                .agg(F.when(F.count("nombrecorto") > 0, found).alias(name)))
+
+    labels = tagged.groupBy(*key).agg(F.count("*").alias("readings"))
+    for runs in (codes(t.previous_substations, t.previous_tag_dictionary, "old_codes"),
+                 codes(t.substations, t.tag_dictionary, "new_codes")):
+        other = runs.select(*[F.col(c).alias(f"_{c}") for c in key], runs.columns[-1])
+        same = [labels[c].eqNullSafe(other[f"_{c}"]) for c in key]
+        labels = labels.join(other, same, "left").drop(*[f"_{c}" for c in key])
+    return (labels.where(~F.col("old_codes").eqNullSafe(F.col("new_codes")))
+            .select(*key, "old_codes", "new_codes", "readings"))
+
+
+def suspect_readings(readings: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Readings at least ``factor`` times as large as the median size of their (feed, variables).
+
+    The median is exact: Spark's aggregate keeps each distinct size once with its count.
+    """
+    valued = tagged_readings(readings).where(_valid_value("nominal"))
+    size = F.abs("nominal")
+    typical = (valued.groupBy(F.col("feed").alias("_feed"), F.col("variables").alias("_label"))
+               .agg(F.median(size).alias("typical")).where("typical > 0"))
+    same = (F.col("feed") == F.col("_feed")) & F.col("variables").eqNullSafe(F.col("_label"))
+    return (valued.join(typical, same).where(size >= factor * F.col("typical"))
+            .select(*READING_COLUMNS, "feed", "typical"))
+
+
+def suspect_meter_readings(spark: SparkSession, root: str, factor: float = 100.0) -> DataFrame:
+    """Readings far larger than their label's usual size, written to a table for review."""
+    return publish(suspect_readings(Tables(spark, root).meter_readings, factor), output_dir(spark, "suspect-readings"))

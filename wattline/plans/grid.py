@@ -14,7 +14,7 @@ from ..functions.text import drop_last_token, trim_unicode
 from ..operators import graph
 from ..operators.assets import DEFAULT_PROVINCE_PREFIXES, select_region_roots as _roots
 from ..session import cut_lineage, output_dir
-from ..sources.sinks import write_table
+from ..sources.sinks import publish
 from ..sources.tables import Tables
 
 MAPPING_COLUMNS = ["parent", "target", "region", "fullname"]
@@ -85,9 +85,7 @@ def capital_mapping(t: Tables) -> DataFrame:
 
 def map_regions_capital(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the capital region mapping."""
-    path = output_dir(spark, "capital-mapping")
-    write_table(capital_mapping(Tables(spark, root)), path)
-    return spark.read.parquet(path).select(*MAPPING_COLUMNS)
+    return publish(capital_mapping(Tables(spark, root)).select(*MAPPING_COLUMNS), output_dir(spark, "capital-mapping"))
 
 
 def region_lookup(mapping: DataFrame) -> DataFrame:
@@ -120,9 +118,7 @@ def province_mapping(t: Tables, provinces=None) -> DataFrame:
 
 def map_regions_province(spark: SparkSession, root: str, provinces=None) -> DataFrame:
     """Write and return the province reachability mapping."""
-    path = output_dir(spark, "province-mapping")
-    write_table(province_mapping(Tables(spark, root), provinces), path)
-    return spark.read.parquet(path).select("target", "parents", "regions", "target_region")
+    return publish(province_mapping(Tables(spark, root), provinces), output_dir(spark, "province-mapping"))
 
 
 def grid_connected_components(spark: SparkSession, root: str) -> DataFrame:

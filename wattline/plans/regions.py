@@ -17,9 +17,9 @@ from ..operators import assets
 from ..operators.incremental import changed_sources
 from ..operators.reconcile import override_by_key
 from ..operators.spatial import contains_join, nearest
-from ..session import bounded_broadcast, cut_lineage, output_dir
-from ..sources.sinks import write_table
-from ..sources.tables import Tables
+from ..session import cut_lineage, latest_output, output_dir, written
+from ..sources.sinks import publish, write_table
+from ..sources.tables import Tables, table_path
 from . import demand, grid, weather
 
 MAPPED_FEEDS = ("harbor", "valley", "lakes")
@@ -35,6 +35,8 @@ UNCOMPILED_FEEDS = ("canyon",)
 PRIORITY_FEED = "valley"
 MINE_STREAM = "small_mines"
 
+REDUCED_COLUMNS = ["date_time", "variables", "nombrecorto", "ubicacionid", "nombreestacion", "region",
+                   "region_code", "region_name", "demanda_stream", "nominal"]
 REGIONALISED_COLUMNS = ["date_time", "variables", "nominal", "excel_sheet", "excel_file", "feed",
                         "nombrecorto", "ubicacionid", "nombreestacion", "planningstatus", "region",
                         "x", "y", "region_code", "region_name", "demanda_stream"]
@@ -130,15 +132,17 @@ def label_regions(labels: DataFrame, mapping: DataFrame, substations: DataFrame)
 
 
 def resolved_labels(t: Tables) -> DataFrame:
-    """The materialised label table of all feeds (codes and attributes per distinct label)."""
-    return cut_lineage(demand.label_table(demand.tagged_readings(t.meter_readings), t.substations,
-                                          t.tag_dictionary))
+    """The stored label table of all feeds (codes and attributes per distinct label)."""
+    return written(demand.label_table(demand.tagged_readings(t.meter_readings), t.substations,
+                                      t.tag_dictionary), "label-codes")
 
 
 def regionalised_readings(t: Tables, mapping: DataFrame,
                           constants: dict[str, tuple[str, str]] = CONSTANT_REGIONS,
                           labels: DataFrame | None = None,
                           overrides: DataFrame | None = None,
+                          names: list[tuple[str, str, str]] | None = None,
+                          moves: list[tuple[str, str, str, str]] | None = None,
                           pattern_overrides: list[tuple[str, str, dict]] | None = None) -> DataFrame:
     """Located readings with regions; the mining feed keeps only its unbilled exports.
 
@@ -147,8 +151,10 @@ def regionalised_readings(t: Tables, mapping: DataFrame,
 
     ``overrides`` (one row per ``nombrecorto`` with any of the attribute or region columns)
     corrects those columns for listed codes; ``pattern_overrides`` holds (feed, text, values)
-    entries that set ``values`` on the feed's readings whose label contains ``text``. Both
-    act on the small label table before the facts are joined.
+    entries that set ``values`` on the feed's readings whose label contains ``text``. ``names``
+    lists (feed, nombrecorto, nombreestacion) and ``moves`` (feed, nombrecorto, region_code,
+    region_name) to set for one feed's readings of a code, moves last. All act on the small
+    label table before the facts are joined.
     """
     tagged = demand.tagged_readings(t.meter_readings)
     tagged = tagged.where(~F.col("feed").eqNullSafe(F.lit("mining")) | demand.is_mining_export())
@@ -164,7 +170,12 @@ def regionalised_readings(t: Tables, mapping: DataFrame,
     regions = label_regions(labels, mapping, t.substations)
     if overrides is not None:
         regions = override_by_key(regions, "nombrecorto", overrides)
-    regions = cut_lineage(regions)
+    for corrections, columns in ((names, ["nombreestacion"]), (moves, ["region_code", "region_name"])):
+        for feed_name, code, *values in corrections or []:
+            hit = F.col("feed").eqNullSafe(F.lit(feed_name)) & F.col("nombrecorto").eqNullSafe(F.lit(code))
+            regions = regions.withColumns({c: F.when(hit, F.lit(v)).otherwise(F.col(c))
+                                           for c, v in zip(columns, values, strict=True)})
+    regions = written(regions, "label-regions")
     carry = demand.ATTRIBUTE_COLUMNS + ["region_code", "region_name"]
     feed = F.col("feed")
     return (demand.attach_labels(tagged, regions, carry)
@@ -184,16 +195,19 @@ def fanout_report(t: Tables, mapping: DataFrame, labels: DataFrame | None = None
     label_codes = (resolved.groupBy("feed", "variables")
                    .agg(F.count_distinct("nombrecorto").alias("matches")).where("matches > 1"))
     label_reads = (tagged.groupBy("feed", "variables").agg(F.count("*").alias("readings"))
-                   .join(label_codes, ["feed", "variables"])
+                   .join(label_codes.select(F.col("feed").alias("_f"), F.col("variables").alias("_v"), "matches"),
+                         F.col("feed").eqNullSafe(F.col("_f")) & F.col("variables").eqNullSafe(F.col("_v")))
                    .select("feed", F.lit("label").alias("stage"), F.col("variables").alias("key"),
                            "matches", "readings"))
     per_code = (grid.region_lookup(mapping).groupBy(F.col("target").alias("nombrecorto"))
                 .agg(F.count("*").alias("matches")).where("matches > 1"))
+    counts = tagged.groupBy(F.col("feed").alias("_f"), F.col("excel_sheet").alias("_s"),
+                            F.col("variables").alias("_v")).agg(F.count("*").alias("n"))
     code_reads = (resolved.where(F.col("feed").isin(list(MAPPED_FEEDS)))
                   .select("feed", "excel_sheet", "variables", "nombrecorto")
                   .join(per_code, "nombrecorto")
-                  .join(tagged.groupBy("feed", "excel_sheet", "variables").agg(F.count("*").alias("n")),
-                        ["feed", "excel_sheet", "variables"])
+                  .join(counts, F.col("feed").eqNullSafe(F.col("_f")) & F.col("excel_sheet").eqNullSafe(F.col("_s"))
+                        & F.col("variables").eqNullSafe(F.col("_v")))
                   .groupBy("feed", "nombrecorto").agg(F.max("matches").alias("matches"),
                                                       F.sum("n").alias("readings"))
                   .select("feed", F.lit("region").alias("stage"), F.col("nombrecorto").alias("key"),
@@ -208,18 +222,22 @@ def check_join_fanout(spark: SparkSession, root: str) -> DataFrame:
     return fanout_report(t, cut_lineage(grid.capital_mapping(t)))
 
 
-def regionalise_demand(spark: SparkSession, root: str) -> DataFrame:
+def regionalise_demand(spark: SparkSession, root: str, constants: dict[str, tuple[str, str]] = CONSTANT_REGIONS,
+                       names: list[tuple[str, str, str]] | None = None,
+                       moves: list[tuple[str, str, str, str]] | None = None) -> DataFrame:
     """Located readings with region code and name; writes the fan-out report and the
-    regionalised table partitioned by feed."""
+    regionalised table partitioned by feed.
+
+    ``constants`` holds the region code and name of each feed that serves one fixed area;
+    ``names`` and ``moves`` correct station names and regions by feed and code.
+    """
     t = Tables(spark, root)
     mapping = cut_lineage(grid.capital_mapping(t))
     labels = resolved_labels(t)
     path = output_dir(spark, "regionalised")
     write_table(fanout_report(t, mapping, labels), path + "/fanout")
-    write_table(regionalised_readings(t, mapping, labels=labels), path + "/readings", partition_by=["feed"])
-    return (spark.read.parquet(path + "/readings")
-            .withColumn("feed", F.coalesce(F.col("feed").cast("string"), F.lit("")))
-            .select(*REGIONALISED_COLUMNS))
+    return publish(regionalised_readings(t, mapping, constants, labels, names=names, moves=moves),
+                   path + "/readings", ["feed"])
 
 
 # ---------------------------------------------------------------- small mines
@@ -239,10 +257,21 @@ def site_locations(t: Tables, mapping: DataFrame) -> DataFrame:
             .select("hacienda", "x", "y", *CANDIDATE_COLUMNS, "region_code", "region_name"))
 
 
-def regionalised_mines(t: Tables, mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(mine readings as signed-MW demand rows with site, substation and region, quarantine)."""
+def regionalised_mines(t: Tables, mapping: DataFrame, one_place: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(mine readings as signed-MW demand rows with site, substation and region, quarantine).
+
+    A site name that fits several sites or lies equally near to several substations gives a row
+    for each; with ``one_place`` it takes the first of them by substation code, so that values
+    can be summed.
+    """
     good, bad = demand.split_mine_values(t.mine_readings.where(F.col("hacienda").isNotNull()))
-    sites = bounded_broadcast(cut_lineage(site_locations(t, mapping)))
+    sites = site_locations(t, mapping)
+    if one_place:
+        places = F.struct(F.col("nombrecorto").isNull().alias("unknown"), "nombrecorto",
+                          *[c for c in sites.columns if c not in ("hacienda", "nombrecorto")])
+        sites = sites.groupBy("hacienda").agg(F.min(places).alias("p")).select(
+            "hacienda", *[F.col(f"p.{c}").alias(c) for c in sites.columns if c != "hacienda"])
+    sites = written(sites, "mine-sites")
     rows = good.join(sites, "hacienda", "left").select(
         F.col("datetime").alias("date_time"),
         F.concat(F.col("variable_symb"), F.lit(":"), F.col("hacienda")).alias("variables"),
@@ -259,15 +288,15 @@ def regionalise_mine_sites(spark: SparkSession, root: str) -> DataFrame:
     rows, bad = regionalised_mines(t, cut_lineage(grid.capital_mapping(t)))
     path = output_dir(spark, "regionalised-mines")
     write_table(bad, path + "/quarantine")
-    write_table(rows, path + "/readings")
-    return spark.read.parquet(path + "/readings").select(*MINE_COLUMNS)
+    return publish(rows.select(*MINE_COLUMNS), path + "/readings")
 
 
 def mine_site_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Signed monthly consumption per small-mine label (symbol and site), substation and
-    region: summed value (0 when none parses), readings and readings without a value."""
+    region: summed value (0 when none parses), readings and readings without a value. Each
+    reading counts at one place only."""
     t = Tables(spark, root)
-    rows, _ = regionalised_mines(t, cut_lineage(grid.capital_mapping(t)))
+    rows, _ = regionalised_mines(t, cut_lineage(grid.capital_mapping(t)), one_place=True)
     return (rows.groupBy("variables", "nombrecorto", "region_code", "region_name",
                          month_start("date_time").alias("month"))
             .agg(F.coalesce(F.sum(without_nan("nominal")), F.lit(0.0)).alias("nominal"),
@@ -341,14 +370,10 @@ def clip_horizon(rows: DataFrame, exclude: str = MINE_STREAM) -> DataFrame:
 def compiled_demand(t: Tables) -> DataFrame:
     """Merged, prioritised demand cut to the horizon. The cut is applied to the input rows
     before merging (the reading time is part of the merge key), so nothing past the horizon is
-    shuffled; ``clip_horizon`` states the same rule on merged rows.
-
-    The rows are range-partitioned on the reading time: that single exchange already
-    clusters the merge key, and each task then holds a contiguous time range, so writing the
-    table by month needs no second shuffle and yields few files per month.
+    shuffled; ``clip_horizon`` states the same rule on merged rows. The readings are scanned and
+    shuffled once, by the merge itself.
     """
-    rows = all_regionalised(t, horizon(t)).repartitionByRange("date_time")
-    return first_source(merge_sources(rows)).select(*COMPILED_COLUMNS)
+    return first_source(merge_sources(all_regionalised(t, horizon(t)))).select(*COMPILED_COLUMNS)
 
 
 def merge_overlapping_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -389,27 +414,32 @@ def time_matrix(compiled: DataFrame, column: str = "variables") -> DataFrame:
 
 def storable_names(df: DataFrame) -> DataFrame:
     """Rename columns whose names collide ignoring case (Parquet readers fold case) by
-    appending ' #2', ' #3', ... to the later ones; the first spelling keeps its name."""
-    seen: dict[str, int] = {}
+    appending ' #2', ' #3', ... to the later ones, up to the first name that is free. The first
+    spelling keeps its name, and so does a column that itself ends in such a number."""
+    taken = {name.lower() for name in df.columns}
+    seen: set[str] = set()
     names = []
     for name in df.columns:
-        n = seen.get(name.lower(), 0) + 1
-        seen[name.lower()] = n
-        names.append(name if n == 1 else f"{name} #{n}")
+        new, n = name, 1
+        while new.lower() in (taken if n > 1 else seen):
+            n += 1
+            new = f"{name} #{n}"
+        taken.add(new.lower())
+        seen.add(new.lower())
+        names.append(new)
     return df.toDF(*names)
 
 
 def compile_demand(spark: SparkSession, root: str) -> DataFrame:
     """Compile every regionalised feed into one demand table partitioned by month, with the
-    station extract and the time-by-label and time-by-station matrices derived from the
+    station extract, the ten-column extract and the time-by-station matrix derived from the
     written table."""
     t = Tables(spark, root)
     path = output_dir(spark, "compiled-demand")
-    write_table(compiled_demand(t).withColumn("month", month_start("date_time")), path + "/demand",
-                partition_by=["month"], rebalance=False)
-    compiled = spark.read.parquet(path + "/demand").select(*COMPILED_COLUMNS)
+    compiled = publish(compiled_demand(t).withColumn("month", month_start("date_time")), path + "/demand",
+                       ["month"]).select(*COMPILED_COLUMNS)
     write_table(station_extract(compiled), path + "/station_extract")
-    write_table(storable_names(time_matrix(compiled)).hint("rebalance"), path + "/time_matrix")
+    write_table(compiled.select(*REDUCED_COLUMNS), path + "/reduced_extract", fmt="csv")
     write_table(storable_names(time_matrix(compiled, "nombrecorto")).hint("rebalance"), path + "/station_matrix")
     return compiled
 
@@ -420,8 +450,19 @@ def demand_station_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_time_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Compiled demand as a time by label matrix of sums."""
-    return time_matrix(compiled_demand(Tables(spark, root)))
+    """Compiled demand as a time by label matrix of sums, one column for each label.
+
+    Labels that differ only in case get a number, so that the matrix can be stored.
+    """
+    return storable_names(time_matrix(written(compiled_demand(Tables(spark, root)), "demand-for-matrix")))
+
+
+def demand_reduced_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The compiled readings in ten columns, without coordinates, status and file lineage, also
+    written as CSV with a header."""
+    rows = written(compiled_demand(Tables(spark, root)).select(*REDUCED_COLUMNS), "reduced-extract")
+    write_table(rows, output_dir(spark, "reduced-extract-csv"), fmt="csv")
+    return rows
 
 
 # ---------------------------------------------------------------- reports on compiled demand
@@ -467,7 +508,10 @@ def demand_weather_daily(spark: SparkSession, root: str) -> DataFrame:
     c = compiled_demand(t).where(F.col("region_code").isNotNull())
     daily = c.groupBy("region_code", F.to_date("date_time").alias("day")).agg(
         F.coalesce(F.sum(without_nan("nominal")), F.lit(0.0)).alias("demand"))
-    regions = daily.select("region_code").distinct()
+    # Regions come from the mapping, which is small; taking them from the facts would scan those twice.
+    regions = (cut_lineage(grid.capital_mapping(t)).select(F.col("parent").alias("region_code"))
+               .unionByName(spark.createDataFrame([(code,) for code, _ in CONSTANT_REGIONS.values()], "region_code string"))
+               .distinct())
     located = (regions.join(t.substations.groupBy(F.col("nombrecorto").alias("region_code"))
                             .agg(F.avg("x").alias("x"), F.avg("y").alias("y")), "region_code")
                .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
@@ -492,60 +536,72 @@ def feed_input_times(readings: DataFrame) -> DataFrame:
 
 
 def output_times(spark: SparkSession, path: str | None) -> DataFrame:
-    """Per feed partition of a derived table, the newest modification time of its files."""
-    schema = "feed string, output_time timestamp"
+    """Per feed partition of a derived table, the newest modification time of its files. The
+    feed '' is stored in the partition that Spark names for missing values."""
     if not path:
-        return spark.createDataFrame([], schema)
-    try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return (files.select(F.regexp_extract("path", r"/feed=([^/]*)/", 1).alias("feed"), "modificationTime")
-            .where(F.col("feed") != "").groupBy("feed")
+        return spark.createDataFrame([], "feed string, output_time timestamp")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    feed = F.regexp_extract("path", r"/feed=([^/]*)/", 1)
+    return (files.where(feed != "")
+            .groupBy(F.when(feed == "__HIVE_DEFAULT_PARTITION__", "").otherwise(F.url_decode(feed)).alias("feed"))
             .agg(F.max("modificationTime").alias("output_time")))
 
 
 def refresh_stale_feeds(spark: SparkSession, root: str, outputs: str | None = None) -> DataFrame:
-    """Feeds whose derived output (a table partitioned by feed under ``outputs``) is missing
-    or not newer than their newest input file."""
+    """Feeds whose derived output is missing or not newer than their newest input file.
+
+    ``outputs`` is a table partitioned by feed; by default the regionalised readings that the
+    last run published.
+    """
     inputs = feed_input_times(Tables(spark, root).meter_readings)
+    outputs = outputs or latest_output(spark, "regionalised", "readings")
     return changed_sources(inputs, output_times(spark, outputs), "feed")
 
 
-def weekly_demand_refresh(spark: SparkSession, root: str, previous: str | None = None) -> DataFrame:
-    """The weekly chain: if any feed is stale against ``previous`` outputs, locate,
-    regionalise and compile all feeds and write every table. Returns one row per table."""
-    stale = refresh_stale_feeds(spark, root, previous)
-    if previous and stale.isEmpty():
-        return spark.createDataFrame([], "table string, path string, rows bigint")
-    t = Tables(spark, root)
-    mapping = cut_lineage(grid.capital_mapping(t))
-    base = output_dir(spark, "weekly")
-    written = []
+WEEKLY_INPUTS = ("meter_readings", "substations", "tag_dictionary", "grid_lines", "grid_joints",
+                 "mapping_patches", "mine_readings", "site_gazetteer")
 
-    def publish(name, df, parts=None):
-        write_table(df, f"{base}/{name}", partition_by=parts)
-        written.append((name, f"{base}/{name}"))
 
-    labels = resolved_labels(t)
-    publish("capital_mapping", mapping)
-    publish("label_fanout", fanout_report(t, mapping, labels))
-    publish("regionalised", regionalised_readings(t, mapping, labels=labels), ["feed"])
-    mines, bad = regionalised_mines(t, mapping)
-    publish("regionalised_mines", mines)
-    publish("mine_quarantine", bad)
-    compiled = clip_horizon(first_source(merge_sources(
-        spark.read.parquet(f"{base}/regionalised")
-        .where(~F.col("feed").isin(list(UNCOMPILED_FEEDS))).drop("feed")
-        .unionByName(spark.read.parquet(f"{base}/regionalised_mines").select(*MINE_COLUMNS)))))
-    publish("compiled_demand", compiled.withColumn("month", month_start("date_time")), ["month"])
-    demand_table = spark.read.parquet(f"{base}/compiled_demand").select(*COMPILED_COLUMNS)
-    publish("station_extract", station_extract(demand_table))
-    publish("time_matrix", storable_names(time_matrix(demand_table)).hint("rebalance"))
-    publish("station_matrix", storable_names(time_matrix(demand_table, "nombrecorto")).hint("rebalance"))
-    frames = [spark.read.parquet(p).agg(F.count("*").alias("rows"))
-              .select(F.lit(n).alias("table"), F.lit(p).alias("path"), "rows") for n, p in written]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+def newest_write(spark: SparkSession, paths: list[str]):
+    """Newest modification time of the files under ``paths``, as one value."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.agg(F.max("modificationTime")).first()[0]
+
+
+def weekly_demand_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly chain: regionalise all feeds, compile them and publish every table, unless the
+    last run's tables are newer than all inputs. Returns one row (table, path, rows) for each
+    current table, whether written now or before."""
+    last = latest_output(spark, "weekly-demand", "compiled")
+    base = last.rsplit("/", 1)[0] if last else None
+    if not last or newest_write(spark, [table_path(root, n) for n in WEEKLY_INPUTS]) >= newest_write(spark, [last]):
+        base = _weekly_run(spark, root)
+    out = None
+    for name in ("capital_mapping", "label_fanout", "regionalised", "regionalised_mines", "mine_quarantine",
+                 "station_extract", "station_matrix", "compiled"):
+        path = f"{base}/{name}"
+        stored = spark.read.format("parquet").schema("_any string").load(path)
+        row = stored.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), F.lit(path).alias("path"), "rows")
+        out = row if out is None else out.unionByName(row)
     return out
+
+
+def _weekly_run(spark: SparkSession, root: str) -> str:
+    """Write all weekly tables, the compiled one last, so that its presence marks a whole run."""
+    t = Tables(spark, root)
+    base = output_dir(spark, "weekly-demand")
+    mapping, labels = cut_lineage(grid.capital_mapping(t)), resolved_labels(t)
+    publish(mapping, f"{base}/capital_mapping")
+    publish(fanout_report(t, mapping, labels), f"{base}/label_fanout")
+    feeds = publish(regionalised_readings(t, mapping, labels=labels), f"{base}/regionalised", ["feed"])
+    mines, bad = regionalised_mines(t, mapping)
+    mines = publish(mines.select(*MINE_COLUMNS), f"{base}/regionalised_mines")
+    publish(bad, f"{base}/mine_quarantine")
+    rows = feeds.where(~F.col("feed").isin(list(UNCOMPILED_FEEDS))).drop("feed").unionByName(mines)
+    until = horizon(t)
+    rows = rows.where(F.col("date_time").isNotNull() & (F.col("date_time") <= until))
+    compiled = written(first_source(merge_sources(rows)).select(*COMPILED_COLUMNS), "weekly-merge")
+    publish(station_extract(compiled), f"{base}/station_extract")
+    publish(storable_names(time_matrix(compiled, "nombrecorto")), f"{base}/station_matrix")
+    publish(compiled.withColumn("month", month_start("date_time")), f"{base}/compiled", ["month"])
+    return base

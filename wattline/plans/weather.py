@@ -17,9 +17,9 @@ from ..functions.measures import recode_variable
 from ..functions.timeparts import hours_between, ntz, repair_half_hour as _repair, trunc_hour
 from ..operators import incremental, stations as st, vintages
 from ..operators.reconcile import reconcile_observations as _reconcile
-from ..session import bounded_broadcast, cut_lineage, output_dir
+from ..session import output_dir, written
 from ..sources.payloads import decode_forecasts, decode_observations
-from ..sources.sinks import write_batch_delta, write_table
+from ..sources.sinks import publish, write_batch_delta, write_table
 from ..sources.tables import Tables
 
 CUTOFF = dt.datetime(2024, 7, 1)
@@ -141,11 +141,9 @@ def rebuilt_forecasts(drops: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def rebuild_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild and overwrite the forecast table; returns the written table."""
+    """Rebuild the forecast table from all drops; the new version takes the place of the last."""
     t = Tables(spark, root)
-    path = output_dir(spark, "forecasts")
-    write_table(rebuilt_forecasts(t.weather_drops, t.weather_stations), path)
-    return spark.read.parquet(path)
+    return publish(rebuilt_forecasts(t.weather_drops, t.weather_stations), output_dir(spark, "forecasts"))
 
 
 def latest_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -176,10 +174,8 @@ def reconcile_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_actuals(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild and overwrite the actuals table from all drops; returns the written table."""
-    path = output_dir(spark, "actuals")
-    write_table(reconcile_observations(spark, root), path)
-    return spark.read.parquet(path)
+    """Rebuild the actuals table from all drops; the new version takes the place of the last."""
+    return publish(reconcile_observations(spark, root), output_dir(spark, "actuals"))
 
 
 # ---------------------------------------------------------------- forecast skill
@@ -291,9 +287,11 @@ def forecast_bias_correction(spark: SparkSession, root: str, split: dt.datetime
 # ---------------------------------------------------------------- landed payloads
 
 def decode_observation_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Long temperature and humidity rows from landed airport and station responses."""
+    """Long temperature and humidity rows from landed airport and station responses; bodies that
+    are not valid JSON go to a quarantine table."""
     t = Tables(spark, root)
-    rows, _ = decode_observations(t.weather_payloads, t.weather_stations)
+    rows, rejected = decode_observations(t.weather_payloads, t.weather_stations)
+    write_table(rejected, output_dir(spark, "observation-quarantine"))
     return rows
 
 
@@ -304,9 +302,11 @@ def decode_observation_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_forecast_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Long forecast rows per station, variable and target from landed service responses."""
+    """Long forecast rows per station, variable and target from landed service responses; bodies
+    that are not valid JSON or name an unknown service go to a quarantine table."""
     t = Tables(spark, root)
-    rows, _ = decode_forecasts(t.weather_payloads, t.weather_stations)
+    rows, rejected = decode_forecasts(t.weather_payloads, t.weather_stations)
+    write_table(rejected, output_dir(spark, "forecast-quarantine"))
     return rows
 
 
@@ -348,11 +348,11 @@ def append_changed_forecasts(spark: SparkSession, root: str, cutoff: dt.datetime
 def _with_runs(rows: DataFrame) -> DataFrame:
     """Tag rows with their daily run (date of issue) and the run's time (its newest issue).
 
-    The run table has one row per day; it is materialised and broadcast (size-checked), so
+    The run table has one row per day and is stored, so Spark knows that it is small and
     tagging does not shuffle the rows.
     """
     rows = rows.withColumn("_run", F.to_date("file_datetime"))
-    runs = bounded_broadcast(cut_lineage(rows.groupBy("_run").agg(F.max("file_datetime").alias("_run_time"))))
+    runs = written(rows.groupBy("_run").agg(F.max("file_datetime").alias("_run_time")), "weather-runs")
     return rows.join(runs, "_run", "left")
 
 
@@ -431,16 +431,20 @@ def update_weather_actuals(spark: SparkSession, root: str) -> DataFrame:
     """Daily incremental actuals: each run's new rows are written under its batch label."""
     t = Tables(spark, root)
     path = output_dir(spark, "actuals-batches")
-    write_batch_delta(updated_actuals(t.weather_payloads, t.weather_stations), path, "_run_time")
-    return spark.read.parquet(path).select(*FORECAST_COLUMNS)
+    write_table(decode_observations(t.weather_payloads, t.weather_stations)[1], output_dir(spark, "observation-quarantine"))
+    rows = updated_actuals(t.weather_payloads, t.weather_stations)
+    write_batch_delta(rows, path, "_run_time")
+    return spark.read.schema(rows.select(*FORECAST_COLUMNS).schema).parquet(path)
 
 
 def update_weather_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Daily incremental forecasts: append-only vintage store, flags computed on read."""
     t = Tables(spark, root)
     path = output_dir(spark, "forecast-batches")
-    write_batch_delta(updated_forecasts(t.weather_payloads, t.weather_stations), path, "_run_time")
-    stored = spark.read.parquet(path).select(*FORECAST_COLUMNS)
+    write_table(decode_forecasts(t.weather_payloads, t.weather_stations)[1], output_dir(spark, "forecast-quarantine"))
+    rows = updated_forecasts(t.weather_payloads, t.weather_stations)
+    write_batch_delta(rows, path, "_run_time")
+    stored = spark.read.schema(rows.select(*FORECAST_COLUMNS).schema).parquet(path)
     return vintages.annotate_vintages(stored).select(*VINTAGE_COLUMNS)
 
 
@@ -496,9 +500,15 @@ def append_after_high_water(spark: SparkSession, root: str, cutoff: dt.datetime
 
 
 def updated_history(records: DataFrame, stations: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    c, c2 = _cut(cutoff)
+    """Stored history (records before ``cutoff``) and what the next fetch adds to it: the records
+    from the start of each granularity's extraction window on, newer than its stored maximum."""
+    c, _ = _cut(cutoff)
     history = history_long(records.where(F.col("time") < c), stations)
-    batch = history_long(records.where(F.col("time") >= c2), stations)
+    window = incremental.extraction_window(history, cutoff)
+    fetched = (records.join(window.select(F.col("granularity").alias("_g"), F.col(window.columns[1]).alias("_from")),
+                            F.col("granularity").eqNullSafe(F.col("_g")), "left")
+               .where(F.col("_from").isNull() | (F.col("time") >= F.col("_from"))).select(*records.columns))
+    batch = history_long(fetched, stations)
     return incremental.append_after_high_water(history, batch, "datetime", ["granularity"])
 
 
@@ -506,10 +516,7 @@ def update_weather_history(spark: SparkSession, root: str, cutoff: dt.datetime =
     """Append vendor history after the stored high-water mark; writes hourly, daily and all."""
     t = Tables(spark, root)
     out = updated_history(t.station_records, t.weather_stations, cutoff)
-    path = output_dir(spark, "weather-history")
-    write_table(out, path, partition_by=["granularity"])
-    return spark.read.parquet(path).select("datetime", "weather_station", "station_id",
-                                           "weather_variable", "nominal", "granularity")
+    return publish(out, output_dir(spark, "weather-history"), ["granularity"])
 
 
 def daily_summary(records: DataFrame) -> DataFrame:
@@ -559,21 +566,43 @@ def daily_weather_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily chain: decode payloads, update actuals and forecasts and vendor history,
     publish every table. Returns one row per published table with its location and row count."""
     t = Tables(spark, root)
-    published = []
-    for name, df, parts in [
-        ("actuals", updated_actuals(t.weather_payloads, t.weather_stations), None),
-        ("forecasts", updated_forecasts(t.weather_payloads, t.weather_stations), None),
-        ("weather_history", updated_history(t.station_records, t.weather_stations, CUTOFF), ["granularity"]),
-    ]:
+    tables = {
+        "observation-quarantine": decode_observations(t.weather_payloads, t.weather_stations)[1],
+        "forecast-quarantine": decode_forecasts(t.weather_payloads, t.weather_stations)[1],
+        "actuals": updated_actuals(t.weather_payloads, t.weather_stations).select(*FORECAST_COLUMNS),
+        "forecasts": vintages.annotate_vintages(
+            updated_forecasts(t.weather_payloads, t.weather_stations).select(*FORECAST_COLUMNS)).select(*VINTAGE_COLUMNS),
+        "weather-history": updated_history(t.station_records, t.weather_stations, CUTOFF),
+    }
+    out = None
+    for name, df in tables.items():
         path = output_dir(spark, name)
-        if "_run_time" in df.columns:
-            write_batch_delta(df, path, "_run_time")
-        else:
-            write_table(df, path, partition_by=parts)
-        published.append((name, path))
-    frames = [spark.read.parquet(p).agg(F.count("*").alias("rows"))
-              .select(F.lit(n).alias("table"), F.lit(p).alias("path"), "rows") for n, p in published]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+        stored = publish(df, path, ["granularity"] if name == "weather-history" else None)
+        row = stored.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), F.lit(path).alias("path"), "rows")
+        out = row if out is None else out.unionByName(row)
     return out
+
+
+def best_weather_series(spark: SparkSession, root: str) -> DataFrame:
+    """One value per station, variable and time from the best store that has it: observations,
+    then the vendor's history, then the latest forecast. Written as a table.
+
+    The value is the mean of the chosen store's distinct values, so 10, 10 and 40 give 25. All
+    three stores are grouped in one pass; a time that the best store has needs no join.
+    """
+    t = Tables(spark, root)
+    key = ["weather_station", "weather_variable", "datetime"]
+    canonical = F.create_map(*[F.lit(x) for pair in (
+        ("temp", "temperature"), ("rhum", "humidity"), ("wspd", "wind_speed"), ("prcp", "rain")) for x in pair])
+    sources = [("observed", reconcile_observations(spark, root)),
+               ("history", history_long(t.station_records, t.weather_stations)
+                .withColumn("weather_variable", canonical[F.col("weather_variable")])),
+               ("forecast", latest_forecasts(spark, root))]
+    rows = None
+    for rank, (name, df) in enumerate(sources):
+        one = (df.where("datetime is not null and nominal is not null and not isnan(nominal)")
+               .select(*key, "nominal", F.lit(rank).alias("rank"), F.lit(name).alias("source")).distinct())
+        rows = one if rows is None else rows.unionByName(one)
+    means = rows.groupBy(*key, "rank", "source").agg(F.avg("nominal").alias("nominal"))
+    best = means.groupBy(*key).agg(F.min_by(F.struct("nominal", "source"), "rank").alias("b"))
+    return publish(best.select(*key, "b.nominal", "b.source"), output_dir(spark, "weather-series"))

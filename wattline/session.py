@@ -6,9 +6,9 @@ import os
 import tempfile
 import uuid
 import zipfile
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.wattline.output.dir"
@@ -68,13 +68,33 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for the tables a job writes.
+    """A new version folder of the published table ``name``.
 
-    ``spark.wattline.output.dir`` wins when set; otherwise outputs go under the shared
-    checkpoint folder. Each call gets its own sub-folder, so concurrent jobs never collide.
+    Every table has a fixed place, ``<output folder>/<name>``, where each run adds a version and
+    deletes none; ``latest_output`` finds the newest. ``spark.wattline.output.dir`` names the
+    output folder; otherwise it lies under the shared checkpoint folder.
     """
-    root = spark.conf.get(OUTPUT_CONF, None) or os.path.join(shared_dir(spark), "outputs")
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(_output_root(spark), name, f"{version}-{uuid.uuid4().hex[:8]}")
+
+
+def _output_root(spark: SparkSession) -> str:
+    return spark.conf.get(OUTPUT_CONF, None) or os.path.join(shared_dir(spark), "outputs")
+
+
+def latest_output(spark: SparkSession, name: str, part: str = "") -> str | None:
+    """Folder of the newest complete version of the published table ``name``, or None.
+
+    ``part`` is the table's folder within the version, for jobs that publish several together.
+    """
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(os.path.join(_output_root(spark), name))
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return None
+    versions = sorted((status.getPath().toString() for status in files.listStatus(place)), reverse=True)
+    tables = (os.path.join(version, part) if part else version for version in versions)
+    return next((t for t in tables if files.exists(jvm.org.apache.hadoop.fs.Path(t, "_SUCCESS"))), None)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -98,19 +118,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-BROADCAST_MAX_ROWS = 500_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its measured row count is at most ``max_rows``.
-
-    Meant for materialised dimension tables (distinct labels, sites, codes), whose count is a
-    cheap scan of the checkpoint. Above the bound the frame is returned unchanged and Spark
-    plans a shuffle join instead, with adaptive execution splitting skewed keys.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by the Arrow-batched functions).
 

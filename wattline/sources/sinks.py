@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.timeparts import batch_label
 
@@ -28,6 +30,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer.format(fmt).save(path)
 
 
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, **options) -> DataFrame:
+    """Write ``df`` to ``path`` and return the table as stored, with the columns and types of ``df``.
+
+    Reading with the known schema keeps text such as '007' in a partition column and makes an
+    empty table readable. An empty text in a partition column is stored as null and comes back
+    as ''; such columns are expected to hold no nulls.
+    """
+    write_table(df, path, partition_by, **options)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    texts = [c for c in partition_by or [] if df.schema[c].dataType == StringType()]
+    return stored.withColumns({c: F.coalesce(c, F.lit("")) for c in texts}).select(*df.columns)
+
+
 def write_batch_delta(df: DataFrame, path: str, run_time_col: str, label_col: str = "batch") -> None:
     """Keep each run's rows under a ``yyyy_MM_dd_H_m`` label of its run time.
 

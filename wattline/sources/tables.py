@@ -24,6 +24,8 @@ SCHEMAS: dict[str, str] = {
         "nominalvoltage string, estadoplanificacion string, region string, owner string"),
     "grid_joints": "idubicacion string, ubicacionmx string",
     "tag_dictionary": "feed string, outstation_tag string, ss_code string",
+    "previous_tag_dictionary": "feed string, outstation_tag string, ss_code string",
+    "feed_files": "path string, feed string, role string, modified_at timestamp_ntz",
     "mapping_patches": "action string, parent string, target string, region string, fullname string",
     "site_gazetteer": (
         "site_id bigint, site_name string, district string, province string, notes string, "
@@ -48,6 +50,9 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+SCHEMAS["previous_substations"] = SCHEMAS["substations"]
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet")
