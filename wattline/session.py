@@ -111,10 +111,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table of its own in the output folder and return a plan that reads it.
 
     Does what ``cut_lineage`` does in a compressed, columnar form: better for large intermediate
-    results, of which later steps read only some columns.
+    results, of which later steps read only some columns. Zstandard streams through the heap,
+    while the default codec holds memory outside it for every open column until the next
+    garbage collection, which adds up over many small partitions.
     """
     path = output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
