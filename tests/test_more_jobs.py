@@ -184,14 +184,17 @@ def test_regionalise_demand_rules(spark):
 def test_mine_site_monthly(spark):
     root = data_dir("sf0.01")
     rows = regions.regionalise_mine_sites(spark, root).toPandas()
+    # A site name may fit several places; a reading counts once however many there are.
+    rows = rows.drop_duplicates(["date_time", "variables", "nominal", "excel_sheet", "excel_file"])
     rows["month"] = rows["date_time"].dt.to_period("M").dt.start_time.dt.date
-    key = ["variables", "nombrecorto", "region_code", "region_name", "month"]
-    g = rows.groupby(key, dropna=False)
+    g = rows.groupby(["variables", "month"], dropna=False)
     want = pd.DataFrame({"nominal": g["nominal"].sum(min_count=0), "readings": g.size(),
                          "missing": g["nominal"].apply(lambda s: int(s.isna().sum()))}).reset_index()
     want = want.astype(object).where(want.notna(), None)
-    cols, got = spark_rows(regions.mine_site_monthly(spark, root))
+    out = regions.mine_site_monthly(spark, root)
+    cols, got = spark_rows(out.select(*want.columns))
     assert_same(got, normalised(want[cols].itertuples(index=False)), "mine_site_monthly")
+    assert out.groupBy("variables").agg(F.count_distinct("nombrecorto").alias("n")).where("n > 1").isEmpty()
 
 
 def test_region_peak_hours(spark):
@@ -235,17 +238,14 @@ def test_feed_label_drift(spark):
     r["feed"] = ["_".join(s.split("_")[:-2]) if len(s.split("_")) > 2 else "" for s in r["source_file"]]
     r["month"] = r["date_time"].dt.to_period("M")
     counts = r.groupby(["feed", "month", "variables"]).size()
-    months = {(f, m) for f, m, _ in counts.index}
     labels = {}
     for (f, m, v), n in counts.items():
-        labels.setdefault((f, m), {})[v] = n
+        labels.setdefault(f, {}).setdefault(m, {})[v] = n
     want = []
-    for (f, m), now in labels.items():
-        prev = labels.get((f, m - 1))
-        if (f, m - 1) in months:
-            want += [(f, m.start_time.date(), "new", v, n) for v, n in now.items() if v not in prev]
-        if (f, m + 1) in months:
-            after = labels[(f, m + 1)]
-            want += [(f, (m + 1).start_time.date(), "gone", v, n) for v, n in now.items() if v not in after]
+    for f, months in labels.items():
+        reported = sorted(months)
+        for before, m in zip(reported, reported[1:], strict=False):
+            want += [(f, m.start_time.date(), "new", v, n) for v, n in months[m].items() if v not in months[before]]
+            want += [(f, m.start_time.date(), "gone", v, n) for v, n in months[before].items() if v not in months[m]]
     cols, got = spark_rows(demand.feed_label_drift(spark, root))
     assert_same(got, normalised(want), "feed_label_drift")

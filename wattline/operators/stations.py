@@ -33,10 +33,10 @@ def resolve_station_names(df: DataFrame, stations: DataFrame, raw: str = "weathe
         F.col("alias").alias("_alias"), F.col("name").alias("_name"),
         F.col("station_id").alias("_sid"), F.lit(True).alias("_known"))
     joined = df.join(lookup, df[raw] == lookup["_alias"], "left")
-    name = F.when(F.col("_known").isNull() & F.col(raw).isNotNull(),
-                  F.raise_error(F.concat(F.lit("unknown station spelling: "), F.col(raw)))
-                  ).otherwise(F.col("_name")).cast("string")
-    out = joined.withColumn("_resolved_name", name).withColumn("_resolved_id", F.col("_sid"))
+    # A filter, so that the look-up also fails where only the rows are counted.
+    known = F.when(F.col("_known").isNull() & F.col(raw).isNotNull(), F.raise_error(
+        F.concat(F.lit("unknown station spelling: "), F.col(raw))).cast("boolean")).otherwise(True)
+    out = joined.where(known).withColumn("_resolved_name", F.col("_name")).withColumn("_resolved_id", F.col("_sid"))
     keep = [c for c in df.columns if c not in (name_out, id_out) or c == raw]
     out = out.select(*keep, "_resolved_name", "_resolved_id")
     if raw == name_out:

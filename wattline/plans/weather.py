@@ -434,7 +434,7 @@ def update_weather_actuals(spark: SparkSession, root: str) -> DataFrame:
     write_table(decode_observations(t.weather_payloads, t.weather_stations)[1], output_dir(spark, "observation-quarantine"))
     rows = updated_actuals(t.weather_payloads, t.weather_stations)
     write_batch_delta(rows, path, "_run_time")
-    return spark.read.schema(rows.select(*FORECAST_COLUMNS).schema).parquet(path)
+    return spark.read.schema(rows.select(*FORECAST_COLUMNS).schema).parquet(path).select(*FORECAST_COLUMNS)
 
 
 def update_weather_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -444,7 +444,7 @@ def update_weather_forecasts(spark: SparkSession, root: str) -> DataFrame:
     write_table(decode_forecasts(t.weather_payloads, t.weather_stations)[1], output_dir(spark, "forecast-quarantine"))
     rows = updated_forecasts(t.weather_payloads, t.weather_stations)
     write_batch_delta(rows, path, "_run_time")
-    stored = spark.read.schema(rows.select(*FORECAST_COLUMNS).schema).parquet(path)
+    stored = spark.read.schema(rows.select(*FORECAST_COLUMNS).schema).parquet(path).select(*FORECAST_COLUMNS)
     return vintages.annotate_vintages(stored).select(*VINTAGE_COLUMNS)
 
 
