@@ -101,6 +101,14 @@ def test_repeated_lines_match_a_search_over_all_pairs(spark):
         assert left[i].line == i and left[i].score == "kept"
 
 
+def test_near_lines_are_found_whatever_the_order_of_rows(spark):
+    near = PROSE.replace("mill", "barn")
+    rows = [(9, PROSE), (5, near), (3, PROSE), (7, "x\n" + near), (7, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = line_dedup.repeated_lines(docs).drop("line_hash").collect()
+    assert sorted(map(tuple, got)) == [(5, 0, "near", 3, 0), (7, 0, "copy", 5, 0), (7, 1, "copy", 5, 0), (9, 0, "copy", 3, 0)]
+
+
 def test_a_repeated_document_row_does_not_repeat_its_own_lines(spark):
     docs = documents(spark, [PROSE, "other"]).unionByName(documents(spark, [PROSE]))
     assert line_dedup.repeated_lines(docs).count() == 0

@@ -15,6 +15,7 @@ through are emitted. A crowded map lets more through and changes no result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,20 @@ def _deletions(text: str, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray] |
             np.repeat(np.array([0, 1, 2], np.int8), [place.size, place.size, 1]))
 
 
+def _in_order(batch: pa.RecordBatch) -> Iterator[tuple[int, int, str]]:
+    """(doc_id, number, line) of every line in ``batch``, by document id, then by number, whatever the order of its rows."""
+    ids = batch["doc_id"].to_numpy()
+    for doc_id, rows in groupby(np.argsort(ids, kind="stable").tolist(), lambda row: int(ids[row])):
+        lines = [line for row in rows for line in enumerate((batch["text"][row].as_py() or "").split("\n"))]
+        for number, line in sorted(lines, key=lambda x: x[0]):
+            yield doc_id, number, line
+
+
 def _forms(docs: DataFrame, shared: np.ndarray) -> DataFrame:
-    """(form, role, doc_id, line, h) for every line that ``shared`` lets through."""
+    """(form, role, doc_id, line, h) for every line that ``shared`` lets through.
+
+    A line that a batch of rows holds several times is emitted once, at its earliest place there.
+    """
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(shared)
 
@@ -93,16 +106,15 @@ def _forms(docs: DataFrame, shared: np.ndarray) -> DataFrame:
                      pa.array(own[0]), pa.array(own[1].astype(np.int32)), pa.array(own[2])],
                     ["form", "role", "doc_id", "line", "h"])
 
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                for number, line in enumerate((text.as_py() or "").split("\n")):
-                    if line not in seen and (got := _deletions(line, sent.value)):
-                        seen.add(line)
-                        h = xxhash.xxh64_intdigest(line.encode(), _SEED)
-                        found.append((*got, doc_id, number, h - (h >> 63 << 64)))
-                        size += got[0].size
-                        if size > 100_000:
-                            yield rows()
-                            found, size = [], 0
+            for doc_id, number, line in _in_order(batch):
+                if line not in seen and (got := _deletions(line, sent.value)):
+                    seen.add(line)
+                    h = xxhash.xxh64_intdigest(line.encode(), _SEED)
+                    found.append((*got, doc_id, number, h - (h >> 63 << 64)))
+                    size += got[0].size
+                    if size > 100_000:
+                        yield rows()
+                        found, size = [], 0
             if found:
                 yield rows()
 
