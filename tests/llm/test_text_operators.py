@@ -213,6 +213,13 @@ def test_words_that_give_a_value_away_are_generalised_with_it(spark):
     assert clean[20] == docs.where("doc_id = 20").first().text
 
 
+def test_disclosing_words_are_generalised_in_the_whole_document(spark):
+    # Made up: a name in the first words of a text whose last words give the address.
+    far = [f"Wexford {text} {PROSE} Wexford quill@post.example.com" for text in varied(14, 6)]
+    clean = {r.doc_id: r.text for r in private_data.redact(documents(spark, [*far, *varied(15, 60)])).collect()}
+    assert all(clean[i].startswith("<term> ") and clean[i].endswith(" <term> <email>") for i in range(1, 7))
+
+
 def test_pieces_hold_the_ids_of_the_library_and_fill_sequences(spark):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     texts = [*ODD, *varied(7, 80), "a <|endoftext|> b", "two  blanks \n here", " ".join(varied(9, 90))]

@@ -1,32 +1,34 @@
 """Personal data in documents: values found by their form, and words that give such values away.
 
 Addresses, card and phone numbers have a form and are found by it. Removing them isn't enough
-when the words beside them reveal them: someone who reads the word can infer the value. How
-strongly it does is estimated over the whole corpus (Sanchez and Batet, 2016): the pointwise
+when other words of the document reveal them: someone who reads the word can infer the value.
+How strongly it does is estimated over the whole corpus (Sanchez and Batet, 2016): the pointwise
 mutual information of word and value, as a share of all the information in the value. Words that
-disclose more than a threshold are generalised with the value.
+disclose more than a threshold are generalised wherever they stand in a document with the value.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, ship_package, written
-from .words import bit_map, may_hold
+from .words import bit_map
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Characters on each side of a value in which words count as its company, and shortest such word.
-REACH, SHORTEST = 80, 4
-#: A word must be seen with a value in so many different surroundings, and disclose this share of it.
+#: The shortest word that counts as a term.
+SHORTEST = 4
+#: A word must stand with a value in so many documents, and disclose this share of it.
 SUPPORT, DISCLOSURE = 3, 0.9
-#: Size of the bit map that picks out the corpus words to count.
-MAP_WORDS = 1 << 14
+#: Size of the bit map that picks out the corpus words to count, and how many words a task counts at once.
+MAP_WORDS, COUNTED = 1 << 20, 300_000
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -77,93 +79,132 @@ def values(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _company(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """For each value its hash, that of its surroundings, and the words there with their places."""
-    rows = []
-    for _, a, b in spans:
-        low, high = max(0, a - REACH), min(len(text), b + REACH)
-        while 0 < low < a and text[low - 1].isalpha():
-            low += 1
-        while b < high < len(text) and text[high].isalpha():
-            high -= 1
-        words = [{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in _WORD.finditer(text, low, high)
-                 if not any(s < m.end() and m.start() < e for _, s, e in spans)]
-        rows.append({"value": xxhash.xxh64_intdigest(text[a:b].lower().encode()) - (1 << 63),
-                     "near": xxhash.xxh64_intdigest((text[low:a] + "\0" + text[b:high]).encode()) - (1 << 63), "words": words})
-    return rows
+def _terms(text: str) -> set[str]:
+    return {word.lower() for word in set(_WORD.findall(text))}
 
 
-_FOUND = ("row long, doc_id long, spans array<struct<kind:string,start:int,end:int>>, company array<struct<"
-          "value:long,near:long,words:array<struct<term:string,start:int,end:int>>>>")
+_SPANS = "array<struct<kind:string,start:int,end:int>>"
+_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
-    """Values and their company for every row of ``docs``, numbered by ``row``."""
+    """(row, doc_id, spans, held, text): the values in every row of ``docs`` and their hashes; ``text`` only where there are any."""
     ship_package(docs.sparkSession)
-    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    word = pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    company = pa.struct([("value", pa.int64()), ("near", pa.int64()), ("words", pa.list_(word))])
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.as_py() or "" for t in batch["text"]]
             spans = [values(text) for text in texts]
+            held = [list({xxhash.xxh64_intdigest(text[a:b].lower().encode()) - (1 << 63) for _, a, b in found})
+                    for text, found in zip(texts, spans, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"],
-                 pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in found] for found in spans], pa.list_(span)),
-                 pa.array([_company(t, s) if s else [] for t, s in zip(texts, spans, strict=True)], pa.list_(company))],
-                ["row", "doc_id", "spans", "company"])
+                 pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in found] for found in spans], pa.list_(_SPAN)),
+                 pa.array(held, pa.list_(pa.int64())),
+                 pa.array([text if found else None for text, found in zip(texts, spans, strict=True)], pa.string())],
+                ["row", "doc_id", "spans", "held", "text"])
 
     return written(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-                   .mapInArrow(scanned, _FOUND), "private-values")
+                   .mapInArrow(scanned, f"row long, doc_id long, spans {_SPANS}, held array<long>, text string"), "private-values")
 
 
-def disclosed(uses: Column, documents: int) -> Column:
-    """The share of a value's information that a term with ``uses`` gives away; ``together`` and ``held`` are columns."""
+def _uses(docs: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+    """(term, h, uses): in how many rows of ``docs`` each term stands, for terms whose hash ``h`` the bit map ``among`` may hold."""
+    sent = docs.sparkSession.sparkContext.broadcast(among)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses: Counter[str] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            h = np.array([xxhash.xxh64_intdigest(term.encode()) for term in uses], np.uint64)
+            part = pa.RecordBatch.from_arrays(
+                [pa.array(list(uses), pa.string()), pa.array(h.view(np.int64)), pa.array(list(uses.values()), pa.int64())],
+                ["term", "h", "uses"])
+            uses.clear()
+            if sent.value is None:
+                return part
+            word = sent.value[(h >> np.uint64(6)) % np.uint64(MAP_WORDS)]
+            return part.filter(pa.array((word >> (h & np.uint64(63)) & np.uint64(1)).astype(bool)))
+
+        for batch in batches:
+            for text in batch["text"]:
+                uses.update(_terms(text.as_py() or ""))
+                if len(uses) > COUNTED:
+                    yield rows()
+        if uses:
+            yield rows()
+
+    return docs.select("text").mapInArrow(counted, "term string, h long, uses long").groupBy("term", "h").agg(F.sum("uses").alias("uses"))
+
+
+def disclosed(together: Column, documents: int) -> Column:
+    """The share of a value's information that a term gives away; ``uses`` and ``held`` are columns.
+
+    ``together`` of the ``uses`` documents with the term hold the value, and ``held`` of all
+    ``documents`` do. The share is ``log(P(value | term) / P(value)) / log(1 / P(value))``.
+    """
     known = F.log(F.lit(float(max(documents, 2))) / F.col("held"))
-    return F.when(known > 0, 1 + F.log(F.col("together") / uses) / known).otherwise(0.0)
+    return F.when(known > 0, 1 + F.log(together / F.col("uses")) / known).otherwise(0.0)
 
 
-def disclosing_terms(docs: DataFrame, company: DataFrame) -> DataFrame:
-    """(value, term) where the term gives away at least ``DISCLOSURE`` of the information in the value.
+def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """(row, terms): the terms in a row of ``found`` that give away at least ``DISCLOSURE`` of a value there.
 
-    With P(value) the share of documents that hold it and P(value | term) the share of the term's
-    uses that stand beside it, that is ``log(P(value | term) / P(value)) / log(1 / P(value))``.
-    Copies of a passage count as one surrounding towards ``SUPPORT``, so a word isn't suspect for
-    having been copied. Counts cover the whole corpus.
+    All counts are of whole documents and cover the whole corpus. Values that stand in the same
+    documents are disclosed by the same terms and count as one, so a long list of addresses
+    costs no more than a single one.
     """
-    documents = docs.count()
-    pairs = (company.groupBy("value", "term", "near").agg(F.count("*").alias("n"))
-             .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("surroundings")))
-    held = company.select("value", "row").distinct().groupBy("value").agg(F.count("*").alias("held"))
-    # Uses beside any value are a part of all uses: common words fall out before the corpus is counted.
-    beside = company.groupBy("term").agg(F.count("*").alias("beside"))
-    pairs = cut_lineage(pairs.where(F.col("surroundings") >= SUPPORT).join(beside, "term").join(held, "value")
-                        .where(disclosed(F.col("beside"), documents) >= DISCLOSURE))
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-    terms = pairs.select("term", F.xxhash64("term").alias("h")).distinct()
-    uses = (words.withColumn("h", F.xxhash64("term")).where(may_hold(bit_map(terms, "h", MAP_WORDS), "h"))
-            .groupBy("term").agg(F.count("*").alias("uses")))
-    every = F.greatest("beside", F.coalesce("uses", F.lit(0)))
-    return pairs.join(uses, "term", "left").where(disclosed(every, documents) >= DISCLOSURE).select("value", "term")
+    documents, holders = found.count(), found.where("text is not null")
+    each = holders.select("row", F.explode("held").alias("value"))
+    places = each.groupBy("value").agg(F.count("*").alias("held"), F.expr("bit_xor(xxhash64(row))").alias("a"),
+                                       F.expr("bit_xor(xxhash64(row, 1))").alias("b"))
+    kinds = cut_lineage(each.join(places, "value").select("row", "held", "a", "b").distinct())
+    # A term in more documents than this can't disclose any value.
+    most = kinds.agg(F.max(F.col("held") * F.pow(F.lit(float(documents)) / F.col("held"), F.lit(1 - DISCLOSURE)))).first()[0] or 0.0
+    near = bit_map(_uses(holders).where(F.col("uses") <= most + 1), "h", MAP_WORDS)
+    uses = _uses(docs, near).where(F.col("uses") <= most + 1).select("term", "uses")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch["row"].to_pylist(), batch["text"], strict=True):
+                terms = list(_terms(text.as_py()))
+                yield pa.RecordBatch.from_arrays([pa.array([row] * len(terms), pa.int64()), pa.array(terms, pa.string())], ["row", "term"])
+
+    pairs = written(holders.select("row", "text").mapInArrow(split, "row long, term string").join(uses, "term").join(kinds, "row")
+                    .where(disclosed(F.least("uses", "held"), documents) >= DISCLOSURE), "private-terms")
+    sure = (pairs.groupBy("a", "b", "term", "uses", "held").agg(F.count("*").alias("together"))
+            .where((F.col("together") >= SUPPORT) & (disclosed(F.col("together"), documents) >= DISCLOSURE)).select("a", "b", "term"))
+    return pairs.join(sure, ["a", "b", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
+
+
+def _term_spans(text: str, spans: list[dict], terms: set[str]) -> list[dict]:
+    """Every place in ``text`` where one of ``terms`` stands outside ``spans``, in order."""
+    taken = bytearray(len(text))
+    for s in spans:
+        taken[s["start"]:s["end"]] = b"\1" * (s["end"] - s["start"])
+    return [{"kind": "term", "start": m.start(), "end": m.end()} for m in _WORD.finditer(text)
+            if m[0].lower() in terms and not any(taken[m.start():m.end()])]
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans) for every row of ``docs``: its values, then the words that disclose them.
+    """(doc_id, spans) for every row of ``docs``: its values, then all uses of the words that disclose them.
 
     ``spans`` holds (kind, start, end) in code points, end exclusive, by kind as in ``KINDS``, then
     by start. A null or empty text has none. Repeated rows are treated alike.
     """
     found = _scanned(docs)
-    seen = found.select("row", F.explode("company").alias("c")).select("row", "c.*")
-    often = (seen.select("value", "near").distinct().groupBy("value").agg(F.count("*").alias("n"))
-             .where(F.col("n") >= SUPPORT).select("value"))
-    company = cut_lineage(seen.join(often, "value", "left_semi").select("row", "value", "near", F.explode("words").alias("w"))
-                          .select("row", "value", "near", "w.*"))
-    terms = (company.join(disclosing_terms(docs, company), ["value", "term"])
-             .groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms")))
-    spans = F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
-    return found.select("row", "doc_id", "spans").join(terms, "row", "left").select("doc_id", spans.alias("spans"))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch["text"], batch["spans"], batch["terms"], strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], pa.array([_term_spans(t.as_py(), s.as_py(), set(w.as_py())) for t, s, w in rows], pa.list_(_SPAN))],
+                ["row", "more"])
+
+    more = (found.select("row", "text", "spans").where("text is not null").join(disclosing_terms(docs, found), "row")
+            .select("row", "text", "spans", "terms").mapInArrow(placed, f"row long, more {_SPANS}"))
+    spans = F.concat("spans", F.coalesce("more", F.array().cast(_SPANS)))
+    return found.select("row", "doc_id", "spans").join(more, "row", "left").select("doc_id", spans.alias("spans"))
 
 
 def span_report(docs: DataFrame) -> DataFrame:
