@@ -220,6 +220,15 @@ def test_disclosing_words_are_generalised_in_the_whole_document(spark):
     assert all(clean[i].startswith("<term> ") and clean[i].endswith(" <term> <email>") for i in range(1, 7))
 
 
+def test_words_disclose_values_that_are_seen_once_or_twice(spark):
+    # Made up: one name and address in two texts, another in one, and a name that stands without its address as well.
+    rare = [f"Wexford {PROSE} quill@post.example.com", f"quill@post.example.com {PROSE} Wexford",
+            f"Ormskirk {PROSE} +1 (415) 555-0100", f"Penrith {PROSE} reed@post.example.com", *["Penrith " + PROSE] * 9]
+    clean = {r.doc_id: r.text for r in private_data.redact(documents(spark, [*rare, *varied(16, 2000)])).collect()}
+    assert [clean[i] for i in range(1, 5)] == [f"<term> {PROSE} <email>", f"<email> {PROSE} <term>", f"<term> {PROSE} <phone>",
+                                               f"Penrith {PROSE} <email>"]
+
+
 def test_pieces_hold_the_ids_of_the_library_and_fill_sequences(spark):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     texts = [*ODD, *varied(7, 80), "a <|endoftext|> b", "two  blanks \n here", " ".join(varied(9, 90))]

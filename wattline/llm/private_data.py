@@ -25,8 +25,8 @@ from .words import bit_map
 KINDS = ("email", "ip", "card", "phone", "term")
 #: The shortest word that counts as a term.
 SHORTEST = 4
-#: A word must stand with a value in so many documents, and disclose this share of it.
-SUPPORT, DISCLOSURE = 3, 0.9
+#: A word must disclose this share of a value, at a lower bound so many standard errors below the estimate.
+DISCLOSURE, ERRORS = 0.9, 1.0
 #: Size of the bit map that picks out the corpus words to count, and how many words a task counts at once.
 MAP_WORDS, COUNTED = 1 << 20, 300_000
 
@@ -138,13 +138,17 @@ def _uses(docs: DataFrame, among: np.ndarray | None = None) -> DataFrame:
 
 
 def disclosed(together: Column, documents: int) -> Column:
-    """The share of a value's information that a term gives away; ``uses`` and ``held`` are columns.
+    """The share of a value's information that a term surely gives away; ``uses`` and ``held`` are columns.
 
     ``together`` of the ``uses`` documents with the term hold the value, and ``held`` of all
-    ``documents`` do. The share is ``log(P(value | term) / P(value)) / log(1 / P(value))``.
+    ``documents`` do. With P(value | term) at the lower end of its confidence interval (Wilson's),
+    the share is ``log(P(value | term) / P(value)) / log(1 / P(value))``.
     """
+    uses, square = F.col("uses"), ERRORS ** 2
+    part = together / uses
+    sure = (part + square / (2 * uses) - ERRORS * F.sqrt(part * (1 - part) / uses + square / (4 * uses * uses))) / (1 + square / uses)
     known = F.log(F.lit(float(max(documents, 2))) / F.col("held"))
-    return F.when(known > 0, 1 + F.log(together / F.col("uses")) / known).otherwise(0.0)
+    return F.when(known > 0, 1 + F.log(sure) / known).otherwise(0.0)
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -173,7 +177,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     pairs = written(holders.select("row", "text").mapInArrow(split, "row long, term string").join(uses, "term").join(kinds, "row")
                     .where(disclosed(F.least("uses", "held"), documents) >= DISCLOSURE), "private-terms")
     sure = (pairs.groupBy("a", "b", "term", "uses", "held").agg(F.count("*").alias("together"))
-            .where((F.col("together") >= SUPPORT) & (disclosed(F.col("together"), documents) >= DISCLOSURE)).select("a", "b", "term"))
+            .where(disclosed(F.col("together"), documents) >= DISCLOSURE).select("a", "b", "term"))
     return pairs.join(sure, ["a", "b", "term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
 
 
