@@ -109,6 +109,14 @@ def test_near_lines_are_found_whatever_the_order_of_rows(spark):
     assert sorted(map(tuple, got)) == [(5, 0, "near", 3, 0), (7, 0, "copy", 5, 0), (7, 1, "copy", 5, 0), (9, 0, "copy", 3, 0)]
 
 
+def test_short_lines_can_be_near_and_are_dropped_from_five_words_on(spark):
+    texts = ["all rights reserved by us\nsee page two\nhome\n    pass", "all rights reserved by them\nsee page three\nabout\n    break"]
+    docs = documents(spark, texts)
+    got = line_dedup.repeated_lines(docs).drop("line_hash").collect()
+    assert sorted(map(tuple, got)) == [(2, 0, "near", 1, 0), (2, 1, "near", 1, 1)]
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: texts[0], 2: texts[1].split("\n", 1)[1]}
+
+
 def test_a_repeated_document_row_does_not_repeat_its_own_lines(spark):
     docs = documents(spark, [PROSE, "other"]).unionByName(documents(spark, [PROSE]))
     assert line_dedup.repeated_lines(docs).count() == 0

@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from ..session import ship_package, written
 from .words import BLANK, bit_map
 
-#: Lines with fewer words are compared for equality only.
-MIN_WORDS = 8
+#: A line of one word has nothing left to share once that word differs: it is compared for equality only.
+MIN_WORDS = 2
+#: Near lines are deleted from so many words on, where the word that differs is at most a fifth of the line.
+DROP_WORDS = 5
 MAP_WORDS = 1 << 20
 _SEED = 42
 _FACTOR = 0x9E3779B97F4A7C15
@@ -45,7 +47,12 @@ def _halves() -> Column:
     """Hashes of the first and last words of ``text`` that a line one word apart may share, for lines of ``n`` words."""
     parts = [F.expr(f"xxhash64({part})") for half in ("n div 2", "(n - 1) div 2") for part in (
         f"substring_index(text, ' ', int({half}))", f"concat(substring_index(text, ' ', -int({half})), '\n')")]
-    return F.when(F.col("n") >= MIN_WORDS, F.array_distinct(F.array(*parts)))
+    return F.when(F.size(F.array_remove(F.split("text", " "), "")) >= MIN_WORDS, F.array_distinct(F.array(*parts)))
+
+
+def _filled(words: list[str]) -> int:
+    """How many of ``words`` aren't empty, as those between the spaces of an indent are."""
+    return len(words) - words.count("")
 
 
 def _deletions(text: str, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
@@ -55,7 +62,7 @@ def _deletions(text: str, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray] |
     """
     words = text.split(" ")
     n = len(words)
-    if n < MIN_WORDS:
+    if _filled(words) < MIN_WORDS:
         return None
     open_from, open_to = n, 0
     for half in {n // 2, (n - 1) // 2}:
@@ -128,7 +135,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines are ordered by document id, then by their number from 0. ``kind`` is 'copy' for a line
     whose exact text stands earlier, and 'near' for one of at least ``MIN_WORDS`` words where an
     earlier line is reached by replacing, adding or removing one word (words are what stands
-    between single spaces). Whatever the order of events, the earliest line of a group never
+    between single spaces; empty ones don't count towards the least number). Whatever the order of events, the earliest line of a group never
     appears here. Lines without a word are never reported, nor are documents without text. A
     document id that occurs in several rows counts as one document, so a repeated row does not
     make its lines repeated; rows without an id are left alone.
@@ -164,19 +171,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines that ``repeated_lines`` reports; every document stays, perhaps empty."""
+    """``docs`` without the lines that ``repeated_lines`` reports; every document stays, perhaps empty.
+
+    Near lines of fewer than ``DROP_WORDS`` words stay: the word that differs may be all they say.
+    """
     ship_package(docs.sparkSession)
-    drop = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set(F.struct("line", "line_hash")).alias("_drop"))
+    drop = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set(F.struct("line", "line_hash", "kind")).alias("_drop"))
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, drops: pa.Array) -> pa.Array:
         kept = []
         for text, lines in zip(texts, drops, strict=True):
-            gone = {d["line"]: d["line_hash"] % (1 << 64) for d in lines.as_py() or ()}
+            gone = {d["line"]: (d["line_hash"] % (1 << 64), d["kind"]) for d in lines.as_py() or ()}
             whole = text.as_py()
             kept.append(whole and "\n".join(
                 line for i, line in enumerate(whole.split("\n"))
-                if i not in gone or xxhash.xxh64_intdigest(line.encode(), _SEED) != gone[i]))
+                if i not in gone or xxhash.xxh64_intdigest(line.encode(), _SEED) != gone[i][0]
+                or gone[i][1] == "near" and _filled(line.split(" ")) < DROP_WORDS))
         return pa.array(kept, pa.string())
 
     changed = F.when(F.col("_drop").isNotNull(), F.col("text"))
