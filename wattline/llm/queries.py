@@ -15,7 +15,9 @@ from ..session import output_dir
 from . import bpe_codec, packing, sharding, toxicity
 from . import quality_rules as quality
 from .line_dedup import repeated_lines as find_repeated_lines
+from .minhash_dedup import similar_documents
 from .private_data import span_report
+from .resampling import resample
 from .simhash_dedup import near_duplicates
 from .tokens import tokenizer_file
 from .url_filters import judge_urls
@@ -100,3 +102,13 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of personal data in every document, with the words that give it away."""
     return span_report(table(spark, sf_dir, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tenth of ``documents`` drawn to resemble the texts of ``benchmark``, with every document's weight."""
+    return resample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), percent=10, seed=2024)
+
+
+def minhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by the word shingles that two documents share."""
+    return similar_documents(table(spark, sf_dir, "documents"), shingle=3, percent=85)
