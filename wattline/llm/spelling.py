@@ -30,7 +30,7 @@ from ..session import cut_lineage, ship_package, written
 #: The shortest word and the fewest uses that count, and how much more frequent a word's proper form must be.
 MIN_LETTERS, MIN_USES, RATIO = 6, 5, 5
 #: Words of a block, sampled words for each block to place its bounds, and words that a task counts at once.
-BLOCK, SAMPLE, COUNTED = 10_000, 16, 300_000
+BLOCK, SAMPLE, COUNTED = 10_000, 16, 100_000
 
 #: For text in Latin-1, where a character is a byte: A-Z in lower case, a-z and U+00C0 to U+00FF as they are, else a space.
 _LETTERS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0xC0 else 0x20 for b in range(256))
