@@ -117,6 +117,19 @@ def test_short_lines_can_be_near_and_are_dropped_from_five_words_on(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: texts[0], 2: texts[1].split("\n", 1)[1]}
 
 
+def test_lines_with_another_number_or_name_stay(spark):
+    texts = ["unit price in 2019 was 5\nask Mary about the boiler room\nthe pump was checked this week",
+             "unit price in 2020 was 5\nask Peter about the boiler room\nthe pump was tested this week"]
+    left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert left == {1: texts[0], 2: texts[1].rsplit("\n", 1)[0]}
+
+
+def test_changed_words_are_those_of_one_edit():
+    cases = [("a b c", "a x c", "b x"), ("a b c", "a c", "b"), ("a c", "a b c", "b"), ("a b", "b a", None), ("a", "a", None),
+             ("a b c d", "a x y d", None), ("a a", "a a a", "a"), ("a b", "a b c d", None)]
+    assert [line_dedup.changed_words(a, b) for a, b, _ in cases] == [want for *_, want in cases]
+
+
 def test_a_repeated_document_row_does_not_repeat_its_own_lines(spark):
     docs = documents(spark, [PROSE, "other"]).unionByName(documents(spark, [PROSE]))
     assert line_dedup.repeated_lines(docs).count() == 0
@@ -147,6 +160,14 @@ def test_simhash_groups_match_all_pairs(spark):
     assert simhash_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_several_texts_keeps_one_row_in_each_group(spark):
+    a, b, c = varied(20, 3)
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, b), (None, c), (None, c), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash_dedup.one_of_each(docs).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, a), (1, b), (None, c), (3, None)], key=repr)
+
+
 def test_shards_of_a_tree_hold_every_link():
     import numpy as np
 
@@ -211,7 +232,7 @@ def test_private_values_match_the_plain_patterns(spark):
 def test_words_that_give_a_value_away_are_generalised_with_it(spark):
     # Made up: one address that always stands beside the same rare name, in different surroundings.
     near = [f"{a} Wexford at quill@post.example.com {b}" for a, b in zip(varied(4, 6), varied(5, 6), strict=True)]
-    docs = documents(spark, [*near, *varied(6, 60)])
+    docs = documents(spark, [*near, *[f"{text} at" for text in varied(6, 60)]])
     spans = {r.doc_id: r.spans for r in private_data.private_spans(docs).collect()}
     text = near[0]
     assert [text[s["start"]:s["end"]] for s in spans[1]] == ["quill@post.example.com", "Wexford"]
@@ -228,6 +249,17 @@ def test_disclosing_words_are_generalised_in_the_whole_document(spark):
     assert all(clean[i].startswith("<term> ") and clean[i].endswith(" <term> <email>") for i in range(1, 7))
 
 
+def test_places_belong_to_a_text_and_short_names_count(spark):
+    # Made up: two texts under one id, one of them with a short name beside its address; rows without an id as well.
+    private = [f"Kim {text} kim.k@post.example.com" for text in varied(18, 6)]
+    rows = [(1, private[0]), (1, PROSE), *[(i, t) for i, t in enumerate(private[1:-1], 2)], (None, private[-1]),
+            *enumerate(varied(19, 60), 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = private_data.redact(docs).collect()
+    assert len(clean) == len(rows) and {r.text for r in clean if r.doc_id == 1} == {PROSE, f"<term>{private[0][3:].rsplit(' ', 1)[0]} <email>"}
+    assert [r.text[:7] for r in clean if r.doc_id is None] == ["<term> "]
+
+
 def test_words_disclose_values_that_are_seen_once_or_twice(spark):
     # Made up: one name and address in two texts, another in one, and a name that stands without its address as well.
     rare = [f"Wexford {PROSE} quill@post.example.com", f"quill@post.example.com {PROSE} Wexford",

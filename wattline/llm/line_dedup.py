@@ -4,7 +4,7 @@ Near copies are found by a deletion-neighbourhood join. Two lines are one word a
 they agree after one word is taken out of one or both, so each line is emitted under the hash of
 every form that lacks one word, and lines with an equal form meet in a join. The key also says
 where the word was taken out: forms that agree although the words came from different places are
-two edits apart and do not count.
+two edits apart and do not count. The words of every pair that meets are then compared.
 
 A line has as many forms as words, so a first pass leaves out lines that can't have a partner:
 lines one word apart share their first or their second half. The halves that different lines share
@@ -129,6 +129,32 @@ def _forms(docs: DataFrame, shared: np.ndarray) -> DataFrame:
         forms, "form long, role byte, doc_id long, line int, h long")
 
 
+def changed_words(a: str, b: str) -> str | None:
+    """The words, joined by a space, in which two lines one word apart differ; None if they are further apart or equal."""
+    a, b = a.split(" "), b.split(" ")
+    same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    for gone, come in ((1, 1), (1, 0), (0, 1)):
+        if (len(a) - gone == len(b) - come and a[same + gone:] == b[same + come:]
+                and (words := a[same:same + gone] + b[same:same + come])):
+            return " ".join(words)
+    return None
+
+
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(h, near): the earliest line near each line of ``pairs`` (h, other), as (doc_id, line, changed), by comparing their words."""
+    asked = pairs.select(F.explode(F.array("h", "other.h")).alias("h")).distinct()
+    texts = written(lines.select("h", "text").join(asked, "h").dropDuplicates(["h"]), "near-lines")
+
+    @F.arrow_udf("string")
+    def changed(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([changed_words(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.string())
+
+    return (pairs.join(texts.withColumnRenamed("text", "_own"), "h")
+            .join(texts.select(F.col("h").alias("_h"), F.col("text").alias("_other")), F.col("other.h") == F.col("_h"))
+            .withColumn("changed", changed("_own", "_other")).where("changed is not null")
+            .groupBy("h").agg(F.min(F.struct("other.doc_id", "other.line", "changed")).alias("near")))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """One row for every line that an earlier one repeats: (doc_id, line, line_hash, kind, first_doc_id, first_line).
 
@@ -140,6 +166,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     document id that occurs in several rows counts as one document, so a repeated row does not
     make its lines repeated; rows without an id are left alone.
     """
+    return _repeats(docs).drop("changed")
+
+
+def _repeats(docs: DataFrame) -> DataFrame:
+    """``repeated_lines`` and ``changed``: the words in which a near line differs from the earlier one."""
     named = docs.where("doc_id is not null")
     at = F.struct("doc_id", "line")
     lines = _lines(named)
@@ -155,28 +186,32 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                                         F.min("own.h").alias("a"), F.max("own.h").alias("b"))
               .where("a != b").drop("a", "b"))
     other = F.when(F.col("role") == 2, F.col("cut")).otherwise(F.col("whole"))
-    near = (forms.join(firsts, "form").select("own", other.alias("other")).where("other < own and other.h != own.h")
-            .groupBy("own.h").agg(F.min(F.struct("other.doc_id", "other.line")).alias("near")))
+    pairs = (forms.join(firsts, "form").select("own", other.alias("other")).where("other < own and other.h != own.h")
+             .groupBy("own.h", F.col("other.h").alias("_other")).agg(F.min("other").alias("other")).drop("_other"))
+    near = _verified(written(pairs, "near-pairs"), lines)
 
     # A line is near an earlier one only if that stands before the line's own first use.
     verdicts = (known.select("h", "c", "first", "uses").join(near, "h", "left")
-                .withColumn("near", F.when(F.col("near") < F.col("first"), F.col("near")))
+                .withColumn("near", F.when(F.struct("near.doc_id", "near.line") < F.col("first"), F.col("near")))
                 .where("uses > 1 or near is not null"))
     is_copy = at > F.col("first")
-    source = F.when(is_copy, F.col("first")).otherwise(F.col("near"))
+    source = F.when(is_copy, F.col("first")).otherwise(F.struct("near.doc_id", "near.line"))
     return (lines.select("doc_id", "line", "h", "c").join(verdicts, ["h", "c"])
             .where(is_copy | F.col("near").isNotNull())
             .select("doc_id", "line", F.col("h").alias("line_hash"), F.when(is_copy, "copy").otherwise("near").alias("kind"),
-                    source["doc_id"].alias("first_doc_id"), source["line"].alias("first_line")))
+                    source["doc_id"].alias("first_doc_id"), source["line"].alias("first_line"), "near.changed"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` reports; every document stays, perhaps empty.
 
     Near lines of fewer than ``DROP_WORDS`` words stay: the word that differs may be all they say.
+    So do those that differ in a word with a digit or a capital letter: another number or name is
+    another fact.
     """
     ship_package(docs.sparkSession)
-    drop = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set(F.struct("line", "line_hash", "kind")).alias("_drop"))
+    same_facts = (F.col("kind") == "copy") | ~F.col("changed").rlike(r"[\p{N}\p{Lu}]")
+    drop = _repeats(docs).where(same_facts).groupBy("doc_id").agg(F.collect_set(F.struct("line", "line_hash", "kind")).alias("_drop"))
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, drops: pa.Array) -> pa.Array:

@@ -23,8 +23,6 @@ from ..session import cut_lineage, ship_package, written
 from .words import bit_map
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: The shortest word that counts as a term.
-SHORTEST = 4
 #: A word must disclose this share of a value, at a lower bound so many standard errors below the estimate.
 DISCLOSURE, ERRORS = 0.9, 1.0
 #: Size of the bit map that picks out the corpus words to count, and how many words a task counts at once.
@@ -35,7 +33,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(rf"[^\W\d_]{{{SHORTEST},}}")
+_WORD = re.compile(r"[^\W_]+")
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -88,7 +86,7 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int3
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, spans, held, text): the values in every row of ``docs`` and their hashes; ``text`` only where there are any."""
+    """(row, doc_id, text_hash, spans, held, text): the values in every row of ``docs`` and their hashes; ``text`` only where there are any."""
     ship_package(docs.sparkSession)
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,14 +96,16 @@ def _scanned(docs: DataFrame) -> DataFrame:
             held = [list({xxhash.xxh64_intdigest(text[a:b].lower().encode()) - (1 << 63) for _, a, b in found})
                     for text, found in zip(texts, spans, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"],
+                [batch["row"], batch["doc_id"], batch["text_hash"],
                  pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in found] for found in spans], pa.list_(_SPAN)),
                  pa.array(held, pa.list_(pa.int64())),
                  pa.array([text if found else None for text, found in zip(texts, spans, strict=True)], pa.string())],
-                ["row", "doc_id", "spans", "held", "text"])
+                ["row", "doc_id", "text_hash", "spans", "held", "text"])
 
-    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-                   .mapInArrow(scanned, f"row long, doc_id long, spans {_SPANS}, held array<long>, text string"), "private-values")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.xxhash64("text").alias("text_hash"), "text")
+    kinds = f"row long, doc_id long, text_hash long, spans {_SPANS}, held array<long>, text string"
+    return written(rows.mapInArrow(scanned, kinds), "private-values")
 
 
 def _uses(docs: DataFrame, among: np.ndarray | None = None) -> DataFrame:
@@ -191,7 +191,7 @@ def _term_spans(text: str, spans: list[dict], terms: set[str]) -> list[dict]:
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans) for every row of ``docs``: its values, then all uses of the words that disclose them.
+    """(doc_id, text_hash, spans) for every row of ``docs``: its values, then all uses of the words that disclose them.
 
     ``spans`` holds (kind, start, end) in code points, end exclusive, by kind as in ``KINDS``, then
     by start. A null or empty text has none. Repeated rows are treated alike.
@@ -208,7 +208,8 @@ def private_spans(docs: DataFrame) -> DataFrame:
     more = (found.select("row", "text", "spans").where("text is not null").join(disclosing_terms(docs, found), "row")
             .select("row", "text", "spans", "terms").mapInArrow(placed, f"row long, more {_SPANS}"))
     spans = F.concat("spans", F.coalesce("more", F.array().cast(_SPANS)))
-    return found.select("row", "doc_id", "spans").join(more, "row", "left").select("doc_id", spans.alias("spans"))
+    return (found.select("row", "doc_id", "text_hash", "spans").join(more, "row", "left")
+            .select("doc_id", "text_hash", spans.alias("spans")))
 
 
 def span_report(docs: DataFrame) -> DataFrame:
@@ -240,20 +241,18 @@ def redacted(text: str, spans: list[tuple[int, int, str]]) -> str:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal values and disclosing words generalised to their kind, as in ``<email>``.
 
-    Rows without an id lose their values only: nothing tells which disclosing words are theirs.
+    Places belong to a row's id and text together, so an id that stands for several texts does no
+    harm, and rows without an id are treated like others. Texts without values stay as they are.
     """
     ship_package(docs.sparkSession)
-    spans = (private_spans(docs).where("doc_id is not null and size(spans) > 0").select(F.col("doc_id").alias("_id"), "spans")
-             .groupBy("_id").agg(F.flatten(F.collect_set("spans")).alias("_spans")))
+    spans = (private_spans(docs).where("size(spans) > 0").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+             .agg(F.first("spans").alias("_spans")))
 
     @F.arrow_udf("string")
-    def without(texts: pa.Array, terms: pa.Array) -> pa.Array:
-        kept = []
-        for text, found in zip(texts.to_pylist(), terms.to_pylist(), strict=True):
-            own = [(a, b, kind) for kind, a, b in values(text or "")]
-            kept.append(text and redacted(text, own + [(s["start"], s["end"], "term") for s in found or () if s["kind"] == "term"]))
-        return pa.array(kept, pa.string())
-
-    found = F.when(F.col("_spans").isNotNull() | F.col("doc_id").isNull(), F.col("text"))
-    return (docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("text", F.coalesce(without(found, "_spans"), "text")).select(*docs.columns))
+    def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([text and redacted(text, [(s["start"], s["end"], s["kind"]) for s in found or ()])
+                         for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True)], pa.string())
+
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    changed = F.when(F.col("_spans").isNotNull(), F.col("text"))
+    return docs.join(spans, same, "left").withColumn("text", F.coalesce(without(changed, "_spans"), "text")).select(*docs.columns)

@@ -51,15 +51,17 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(doc_id, bits): the fingerprint of every row's whole text as a signed 64-bit number. Null is empty text."""
+    """(doc_id, text_hash, bits): the fingerprint of every row's whole text as a signed 64-bit number. Null is empty text."""
     ship_package(docs.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py() or "", shingle) for t in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(bits.view(np.int64))],
+                                             ["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(hashed, "doc_id long, bits long")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+            .mapInArrow(hashed, "doc_id long, text_hash long, bits long"))
 
 
 def _distance(points: np.ndarray, other) -> np.ndarray:
@@ -189,6 +191,13 @@ def fingerprint_links(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .groupBy("shard").applyInArrow(linked, "u long, v long"))
 
 
+def _groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """(bits, group, first) for every fingerprint of ``marked``: its group's smallest fingerprint, and its own smallest id."""
+    each = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
+    roots = component_roots(fingerprint_links(each, max_bits)).select(F.col("node").alias("bits"), F.col("component").alias("group"))
+    return each.join(roots, "bits", "left").withColumn("group", F.coalesce("group", "bits"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -199,22 +208,23 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     without an id get the smallest id of their group, if it has any.
     """
     marked = cut_lineage(fingerprints(docs, shingle))
-    groups = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
-    roots = component_roots(fingerprint_links(groups, max_bits))
-    member = groups.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
-        "component", F.coalesce("component", "bits"))
-    smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = member.join(smallest, "component").select("bits", "component_id")
+    member = _groups(marked, max_bits)
+    smallest = member.groupBy("group").agg(F.min("first").alias("component_id"))
+    classes = member.join(smallest, "group").select("bits", "component_id")
     return marked.join(classes, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: the one with the smallest id.
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
 
-    Of rows that repeat that id, one stays. Groups without any id stay whole.
+    Rows are told apart by id and text. An id that stands for several texts keeps one row in the
+    group of each, and of rows that repeat both, one stays. A row without an id is chosen only
+    where its group has no id at all.
     """
-    classes = near_duplicates(docs, shingle, max_bits)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    unnamed = docs.where("doc_id is null")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).unionByName(unnamed)
+    marked = cut_lineage(fingerprints(docs, shingle))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    chosen = (marked.join(_groups(marked, max_bits).select("bits", "group"), "bits").groupBy("group").agg(F.min(row).alias("row"))
+              .select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")).distinct())
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(chosen, same).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
