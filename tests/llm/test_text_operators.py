@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import struct
@@ -63,6 +64,27 @@ def test_quality_rules_reject_symbol_noise_and_keep_prose(spark):
     assert quality_rules.quality_rules(docs.limit(0), docs.limit(0).select("doc_id")).count() == 0
 
 
+def test_log_ratio_matches_plain_counts(spark):
+    texts = [*ODD, *varied(21, 30)]
+
+    def buckets(text):
+        words = [w.encode() for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
+        ends = [xxhash.xxh64_intdigest(struct.pack("<i", 3), xxhash.xxh64_intdigest(w.decode()[-3:].encode(), 42)) for w in words]
+        one = [xxhash.xxh64_intdigest(w, 42) for w in words]
+        two = [xxhash.xxh64_intdigest(b, xxhash.xxh64_intdigest(a, 42)) for a, b in zip(words, words[1:], strict=False)]
+        return [(h - (h >> 63 << 64)) % 500 for h in [*one, *ends, *two]]
+
+    found = dict(enumerate(map(buckets, texts), 1))
+    every, good = Counter(b for f in found.values() for b in f), Counter(b for i in range(10, 20) for b in found[i])
+
+    def ratio(f):
+        return sum(math.log((good[b] + 1) / (good.total() + 500)) - math.log((every[b] + 1) / (every.total() + 500)) for b in f) / max(1, len(f))
+
+    docs = documents(spark, texts)
+    rows = quality_rules.quality_rules(docs, docs.where("doc_id between 10 and 19").select("doc_id"), buckets=500).collect()
+    assert {r.doc_id: round(r.log_ratio, 9) for r in rows} == {i: round(ratio(f), 9) for i, f in found.items()}
+
+
 def test_repeated_lines_match_a_search_over_all_pairs(spark):
     base = PROSE.split()
     changed = [" ".join(base[:k] + ["other"] + base[k + 1:]) for k in (0, 7, 18)]

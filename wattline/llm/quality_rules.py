@@ -2,11 +2,11 @@
 
 A document is rejected when it is too short, when most of its words stand in repeated phrases,
 or when its text looks far less like a trusted sample than like the corpus as a whole. The last
-test follows importance selection by hashed n-grams (Xie et al., 2023). The n-grams are the last
-three characters of every word: short function words, word endings, punctuation and runs of
-symbols, which tell prose from tables, markup and noise in any language. They are hashed into
-buckets; one multinomial is counted over the trusted documents and one over the whole corpus,
-and a document scores the mean log ratio of its buckets.
+test follows importance selection by hashed n-grams (Xie et al., 2023). The n-grams are all words,
+all pairs of neighbouring words and the last three characters of every word, which tell prose from
+tables, markup and noise even where the words are new. They are hashed into buckets; one
+multinomial is counted over the trusted documents and one over the whole corpus, and a document
+scores the mean log ratio of its buckets.
 
 Everything is DataFrame expressions. The only rows that leave their task are bucket counts, at
 most one for each bucket and task.
@@ -67,9 +67,15 @@ def text_measures(docs: DataFrame, **more: Column) -> DataFrame:
             .drop("_words", "_lines", "_windows", "_sorted"))
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    """The bucket of the last three characters of ``word``."""
-    return F.pmod(F.xxhash64(F.right(word, F.lit(3))), F.lit(buckets)).cast("int")
+def _pairs(words: Column) -> Column:
+    """Each of ``words`` with the one after it, as (a, b); ``b`` is null for the last."""
+    return F.arrays_zip(words.alias("a"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("b"))
+
+
+def _buckets(a: Column, b: Column, buckets: int) -> list[Column]:
+    """The buckets of the word ``a``, of its last characters and of the pair ``a``, ``b``; the last one is null without a pair."""
+    hashes = F.xxhash64(a), F.xxhash64(F.right(a, F.lit(3)), F.lit(3)), F.when(b.isNotNull(), F.xxhash64(a, b))
+    return [F.pmod(h, F.lit(buckets)).cast("int") for h in hashes]
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -81,8 +87,9 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -
     """
     flags = trusted.select("doc_id").distinct().withColumn("_trusted", F.lit(1))
     counts = (docs.select("doc_id", "text").join(F.broadcast(flags), "doc_id", "left")
-              .select("_trusted", F.explode(words_of(F.col("text"))).alias("word"))
-              .groupBy(_bucket(F.col("word"), buckets).alias("bucket")).agg(F.count("*").alias("n"), F.count("_trusted").alias("t")))
+              .select("_trusted", words_of(F.col("text")).alias("words")).select("_trusted", F.inline(_pairs(F.col("words"))))
+              .toDF("_trusted", "a", "b").select("_trusted", F.explode(F.array(*_buckets(F.col("a"), F.col("b"), buckets))).alias("bucket"))
+              .where("bucket is not null").groupBy("bucket").agg(F.count("*").alias("n"), F.count("_trusted").alias("t")))
     spark = docs.sparkSession
     every = (spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
              .join(counts, "bucket", "left").fillna(0, ["n", "t"]))
@@ -104,12 +111,16 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_words: int = MIN_WORD
     """
     # A fixed number of values, set into the plan as one constant.
     ratios = F.from_json(F.lit(json.dumps(bucket_ratios(docs, trusted, buckets).first()["ratios"])), "array<double>")
-    score = F.aggregate("_words", F.lit(0.0), lambda s, w: s + F.get(ratios, _bucket(w, buckets)))
+    def gain(total: Column, pair: Column) -> Column:
+        word, ending, two = (F.get(ratios, bucket) for bucket in _buckets(pair["a"], pair["b"], buckets))
+        return total + word + ending + F.coalesce(two, F.lit(0.0))
+
+    score = F.aggregate(_pairs(F.col("_words")), F.lit(0.0), gain)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     # Always true. Spark doesn't move a filter on ``kept`` below a column that depends on the row's
     # place; moved down, it would repeat the whole chain of measures for each mention of one.
     here = F.monotonically_increasing_id() >= 0
-    return (text_measures(docs, log_ratio=score / F.greatest(F.size("_words"), F.lit(1)))
+    return (text_measures(docs, log_ratio=score / F.greatest(3 * F.size("_words") - 1, F.lit(1)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio) & here))
 
