@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from wattline.operators.reconcile import override_by_key, override_by_pattern
-from wattline.sources import files
+from wattline.sources import files, tables
+from wattline.sources.payloads import decode_observations
 
 SCHEMA = ("source_file string, file_datetime timestamp_ntz, weather_station string, "
           "weather_variable string, nominal double, id string")
@@ -63,5 +65,20 @@ def test_csv_timestamp_format(spark, tmp_path):
     _write(path, "file_datetime,nominal\n10/03/2024 02:30,1\nsoon,2\n")
     rows = files.scan_csv(spark, str(path), "file_datetime timestamp_ntz, nominal double",
                           timestamp_format="dd/MM/yyyy HH:mm").collect()
-    import datetime as dt
     assert [r["file_datetime"] for r in rows] == [dt.datetime(2024, 3, 10, 2, 30), None]
+
+
+def test_payload_syntax_is_judged_apart_from_its_shape(spark):
+    # Made-up bodies: text after the JSON, an empty field in place of a part, a cut-off body, odd members and plain numbers.
+    record = '{"DATE_TIME":"2024-01-03 10:00:00","TEMPERATURE":"4","HUMIDITY":7}'
+    good = '{"RESPONSE":{"AIRPORT":{"DATA":[%s]},"HOURLY":%s}}'
+    bodies = [good % (record, '""'), good % (record, '""') + " trailing <html>", good % (record, '""') + ",{}", good % (record, "{"),
+              good % (f'null,"x",{record}', '{"DATA":[{"DATE_TIME":"2024-01-03 11:00:00"}]}'), "[]", '""', "", "  "]
+    rows = [(i, "1", "airport", dt.datetime(2024, 1, 4), body) for i, body in enumerate(bodies)]
+    payloads = spark.createDataFrame(rows, tables.SCHEMAS["weather_payloads"])
+    stations = spark.createDataFrame([], tables.SCHEMAS["weather_stations"])
+    got, bad = decode_observations(payloads, stations)
+    assert sorted(((r.payload_id, r.weather_variable, r.nominal, r.hour) for r in got.collect()), key=repr) == [
+        (0, "humidity", 7.0, "10:00"), (0, "temperature", 4.0, "10:00"), (4, "humidity", 7.0, "10:00"), (4, "humidity", None, "11:00"),
+        (4, "temperature", 4.0, "10:00"), (4, "temperature", None, "11:00")]
+    assert sorted(r.payload_id for r in bad.collect()) == [1, 2, 3, 7, 8]

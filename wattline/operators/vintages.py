@@ -25,19 +25,20 @@ def _all_present(cols):
     return cond
 
 
-def flag_latest(df: DataFrame, key=LATEST_KEY, issued: str = "file_datetime") -> DataFrame:
+def flag_latest(df: DataFrame, key=LATEST_KEY, issued: str = "file_datetime", apart: tuple[str, ...] = ()) -> DataFrame:
     """``last_fc``: the row's issue time equals the newest issue of its vintage key.
 
-    Tied rows are all latest; rows with a null key or a null issue time are not.
+    Tied rows are all latest; rows with a null key or a null issue time are not. ``apart`` names
+    further columns that divide the windows.
     """
-    newest = F.max(issued).over(Window.partitionBy(*key))
+    newest = F.max(issued).over(Window.partitionBy(*key, *apart))
     flag = F.coalesce(_all_present(key) & (F.col(issued) == newest), F.lit(False))
     return df.withColumn("last_fc", flag)
 
 
-def rank_recency(df: DataFrame, key=RECENCY_KEY, issued: str = "file_datetime") -> DataFrame:
+def rank_recency(df: DataFrame, key=RECENCY_KEY, issued: str = "file_datetime", apart: tuple[str, ...] = ()) -> DataFrame:
     """``forecast_recency``: dense rank of the issue time within the key, newest first."""
-    w = Window.partitionBy(*key).orderBy(F.col(issued).desc_nulls_last())
+    w = Window.partitionBy(*key, *apart).orderBy(F.col(issued).desc_nulls_last())
     rank = F.when(_all_present(key) & F.col(issued).isNotNull(), F.dense_rank().over(w))
     return df.withColumn("forecast_recency", rank.cast("int"))
 
@@ -51,8 +52,11 @@ def lead_days(df: DataFrame, target: str = "datetime", issued: str = "file_datet
 
 def annotate_vintages(df: DataFrame) -> DataFrame:
     """All three vintage columns. The recency window's key extends the latest-flag key, so
-    both windows share one shuffle."""
-    return lead_days(rank_recency(flag_latest(df)))
+    both windows share one shuffle. Rows with an incomplete key are neither latest nor ranked;
+    a hash spreads them, so that forecasts without a target time don't end up in one window."""
+    spread = df.withColumn("_apart", F.when(~_all_present(LATEST_KEY), F.xxhash64(*df.columns)))
+    apart = ("_apart",)
+    return lead_days(rank_recency(flag_latest(spread, apart=apart), apart=apart)).drop("_apart")
 
 
 def collapse_vintages(df: DataFrame, key=COLLAPSE_KEY, issued: str = "file_datetime") -> DataFrame:

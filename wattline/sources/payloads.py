@@ -1,8 +1,9 @@
 """Decoding of landed weather-service responses into long observation and forecast rows.
 
 Bodies are JSON envelopes ``{"RESPONSE": {"AIRPORT" | "HOURLY" | "FC": {"DATA": [...]}}}``
-with every value as text. Parsing uses ``from_json`` with a declared schema; a body that is not
-valid JSON lands in the corrupt-record column and is routed to quarantine instead of failing.
+with every value as text. Syntax and shape are judged apart: a body that is not valid JSON as a
+whole (cut off, followed by other text, or with a repeated name) is routed to quarantine, while a
+valid one gives all records found in the places they belong, whatever stands in other places.
 """
 
 from __future__ import annotations
@@ -14,29 +15,32 @@ from ..functions.measures import parse_number
 from ..functions.timeparts import at_hour, hour_text, parse_day_first, parse_iso, trunc_minute
 from ..operators.stations import forecast_services, station_names_by_id
 
-OBSERVATION_BODY = (
-    "struct<RESPONSE: struct<"
-    "AIRPORT: struct<DATA: array<struct<DATE_TIME: string, TEMPERATURE: string, HUMIDITY: string>>>,"
-    "HOURLY: struct<DATA: array<struct<DATE_TIME: string, DRY_TEMPERATURE: string, "
-    "RELATIVE_HUMIDITY: string>>>>, _corrupt: string>")
-
-FORECAST_BODY = (
-    "struct<RESPONSE: struct<FC: struct<DATA: array<struct<DATE: string, HOUR: string, "
-    "RAIN: string, TEMP: string, RH: string, WS: string>>>>, _corrupt: string>")
-
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+AIRPORT_FIELDS = ["DATE_TIME", "TEMPERATURE", "HUMIDITY"]
+HOURLY_FIELDS = ["DATE_TIME", "DRY_TEMPERATURE", "RELATIVE_HUMIDITY"]
+SERVICE_FIELDS = ["DATE", "HOUR", "RAIN", "TEMP", "RH", "WS"]
 
 LONG_COLUMNS = ["payload_id", "datetime", "date", "hour", "type", "weather_station", "station_id",
                 "weather_variable", "nominal", "file_datetime"]
 
 
-def _parsed(payloads: DataFrame, feeds: list[str], schema: str) -> DataFrame:
+def _parsed(payloads: DataFrame, feeds: list[str]) -> DataFrame:
+    """Payloads of ``feeds`` with their body in ``_json``, as the only member of a list.
+
+    The parser stops at the end of the first value; in a list, any text after it breaks the syntax.
+    """
     return (payloads.where(F.col("feed").isin(feeds))
-            .withColumn("_json", F.from_json("body", schema, JSON_OPTIONS)))
+            .withColumn("_json", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))))
+
+
+def _invalid() -> F.Column:
+    return F.coalesce(F.size(F.try_variant_get("_json", "$", "array<variant>")) != 1, F.lit(True))
 
 
-def _invalid(parsed: DataFrame) -> F.Column:
-    return F.col("_json").isNull() | F.col("_json._corrupt").isNotNull()
+def _records(part: str, fields: list[str]) -> F.Column:
+    """The objects listed under ``RESPONSE.<part>.DATA`` with ``fields`` as text; none where something else stands."""
+    kind = ", ".join(f"{field}: string" for field in fields)
+    found = F.try_variant_get("_json", f"$[0].RESPONSE.{part}.DATA", f"array<struct<{kind}>>")
+    return F.filter(F.coalesce(found, F.array().cast(f"array<struct<{kind}>>")), lambda r: r.isNotNull())
 
 
 def decode_observations(payloads: DataFrame, stations: DataFrame,
@@ -46,20 +50,20 @@ def decode_observations(payloads: DataFrame, stations: DataFrame,
     Returns ``(rows, quarantine)``; quarantine holds the payloads whose body is not valid JSON.
     With ``keep_fetched`` the rows also carry the payload's exact ``fetched_at``.
     """
-    parsed = _parsed(payloads, ["airport", "station"], OBSERVATION_BODY)
-    quarantine = parsed.where(_invalid(parsed)).select(
+    parsed = _parsed(payloads, ["airport", "station"])
+    quarantine = parsed.where(_invalid()).select(
         "payload_id", "request_key", "feed", "fetched_at", "body",
         F.lit("invalid_json").alias("reason"))
     airport = F.transform(
-        F.coalesce(F.col("_json.RESPONSE.AIRPORT.DATA"), F.array()),
+        _records("AIRPORT", AIRPORT_FIELDS),
         lambda r: F.struct(F.lit("airport").alias("type"), r["DATE_TIME"].alias("dt"),
                            r["TEMPERATURE"].alias("temperature"), r["HUMIDITY"].alias("humidity")))
     hourly = F.transform(
-        F.coalesce(F.col("_json.RESPONSE.HOURLY.DATA"), F.array()),
+        _records("HOURLY", HOURLY_FIELDS),
         lambda r: F.struct(F.lit("hourly").alias("type"), r["DATE_TIME"].alias("dt"),
                            r["DRY_TEMPERATURE"].alias("temperature"),
                            r["RELATIVE_HUMIDITY"].alias("humidity")))
-    records = (parsed.where(~_invalid(parsed))
+    records = (parsed.where(~_invalid())
                .select("payload_id", "request_key", "fetched_at",
                        F.inline(F.concat(airport, hourly))))
     long = records.select(
@@ -94,10 +98,10 @@ def decode_forecasts(payloads: DataFrame, stations: DataFrame,
     service and which station it forecasts. Returns ``(rows, quarantine)``; quarantine holds
     invalid JSON bodies and payloads naming an unknown service.
     """
-    parsed = _parsed(payloads, ["forecast"], FORECAST_BODY)
+    parsed = _parsed(payloads, ["forecast"])
     services = forecast_services(stations)
     tagged = parsed.join(services, parsed["request_key"] == services["service"], "left")
-    reason = (F.when(_invalid(tagged), F.lit("invalid_json"))
+    reason = (F.when(_invalid(), F.lit("invalid_json"))
               .when(F.col("service").isNull(), F.lit("unknown_service")))
     tagged = tagged.withColumn("_reason", reason)
     quarantine = (tagged.where(F.col("_reason").isNotNull())
@@ -111,7 +115,7 @@ def decode_forecasts(payloads: DataFrame, stations: DataFrame,
             for v, f in FORECAST_FIELDS["hourly"]]))
     records = (tagged.where(F.col("_reason").isNull())
                .select("payload_id", "fetched_at", "type", "station_id", "weather_station",
-                       F.explode(F.col("_json.RESPONSE.FC.DATA")).alias("_r")))
+                       F.explode(_records("FC", SERVICE_FIELDS)).alias("_r")))
     rows = (records.select("*", F.inline(values))
             .withColumn("date", parse_day_first(F.col("_r.DATE")))
             .withColumn("hour", F.col("_r.HOUR"))

@@ -1,0 +1,76 @@
+"""A stored table whose rows micro-batches may replace, for streams that accept late data.
+
+The table is partitioned by month. A micro-batch reads the months that it touches, merges its rows
+into them and writes each of them whole under its own batch number; the other months are neither
+read nor written. A second, tiny table lists which months a batch has written, and is written
+last: until then readers see the state before. A batch that runs again after a failure finds the
+versions of earlier batches only and replaces its own files, so nothing is lost or counted twice.
+Versions that newer ones replace stay on disk; clear them by the age of their folders.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
+
+from ..functions.timeparts import month_start
+
+BATCH, MONTH = "batch", "_month"
+
+
+def month_of(time: str) -> Column:
+    """The month that a row belongs to, as text; rows without a time share a part of their own."""
+    return F.coalesce(month_start(time).cast("string"), F.lit("none"))
+
+
+def overwrite_parts(df: DataFrame, path: str, *parts: str) -> None:
+    """Write ``df``, replacing only the partitions that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place))
+
+
+class MonthStore:
+    """The table at ``path`` with the columns of ``schema``; ``time`` tells a row's month."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
+        self.spark, self.path, self.time = spark, path, time
+        self.columns = schema.fieldNames()
+        self.schema = StructType([*schema.fields]).add(MONTH, StringType()).add(BATCH, LongType())
+
+    def _versions(self, before: int | None = None) -> DataFrame:
+        """(month, batch): the newest version of each month, of batches before ``before``."""
+        kinds = f"{MONTH} string, {BATCH} long"
+        if not path_exists(self.spark, self.path + "_versions"):
+            return self.spark.createDataFrame([], kinds)
+        listed = self.spark.read.schema(kinds).parquet(self.path + "_versions")
+        if before is not None:
+            listed = listed.where(F.col(BATCH) < before)
+        return listed.groupBy(MONTH).agg(F.max(BATCH).alias(BATCH))
+
+    def _rows(self, versions: DataFrame) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema).select(*self.columns)
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        return stored.join(F.broadcast(versions), [MONTH, BATCH]).select(*self.columns)
+
+    def rows(self) -> DataFrame:
+        """The table as it stands."""
+        return self._rows(self._versions())
+
+    def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the months that ``rows`` touches by ``combine`` of their stored rows and the new ones."""
+        rows = rows.select(*self.columns).persist()
+        touched = rows.select(month_of(self.time).alias(MONTH)).distinct().persist()
+        stored = self._rows(self._versions(batch_id).join(F.broadcast(touched), MONTH))
+        merged = combine(stored.unionByName(rows)).select(*self.columns, month_of(self.time).alias(MONTH), F.lit(batch_id).alias(BATCH))
+        overwrite_parts(merged.hint("rebalance", MONTH), self.path, MONTH, BATCH)
+        overwrite_parts(touched.withColumn(BATCH, F.lit(batch_id)).coalesce(1), self.path + "_versions", BATCH)
+        rows.unpersist()
+        touched.unpersist()
