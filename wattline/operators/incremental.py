@@ -108,14 +108,3 @@ def extraction_window(history: DataFrame, now, time_col: str = "datetime",
             .select(partition_col,
                     trunc_minute(F.coalesce("_mark", ntz(default_start))).alias("start"),
                     trunc_minute(ntz(now)).alias("end")))
-
-
-def changed_sources(inputs: DataFrame, outputs: DataFrame, key: str) -> DataFrame:
-    """Sources whose output is missing or not newer than their newest input.
-
-    ``inputs`` holds (key, input_time) and ``outputs`` (key, output_time); both are one row
-    per source. A missing output counts as stale.
-    """
-    return (inputs.join(outputs, key, "left")
-            .where(F.col("output_time").isNull() | (F.col("output_time") <= F.col("input_time")))
-            .select(key, "input_time", "output_time"))

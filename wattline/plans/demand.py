@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.measures import parse_number
 from ..functions.text import (clean_label, dedupe_tokens, dedupe_words, drop_last_token,
@@ -18,8 +19,9 @@ from ..operators import assets
 from ..operators.fuzzy import score_pairs, trigram_candidates
 from ..operators.matching import fuzzy_alias_match, exact_match, resolve_labels
 from ..operators.spatial import contains_join
-from ..session import output_dir, written
+from ..session import cut_lineage, output_dir, written
 from ..sources.sinks import publish, write_table
+from ..sources.store import PartStore
 from ..sources.tables import Tables
 
 READING_COLUMNS = ["date_time", "variables", "nominal", "excel_sheet", "excel_file", "source_file"]
@@ -373,6 +375,27 @@ def locate_demand(spark: SparkSession, root: str) -> DataFrame:
     return publish(located, path + "/readings", ["feed"])
 
 
+def located_store(spark: SparkSession, path: str) -> PartStore:
+    """The store of located readings at ``path``, kept by feed."""
+    kinds = ("date_time timestamp_ntz, variables string, nominal double, excel_sheet string, excel_file string, source_file string, "
+             "feed string, nombrecorto string, ubicacionid string, nombreestacion string, planningstatus string, region string, "
+             "x double, y double")
+    return PartStore(spark, path, StructType.fromDDL(kinds), F.col("feed"))
+
+
+def refresh_located(store: PartStore, t: Tables, outdated: DataFrame) -> DataFrame:
+    """Locate the readings of the ``outdated`` feeds again and put them in the place of their stored rows.
+
+    Labels of other feeds are not matched, and their stored rows are neither read nor written.
+    An outdated feed without readings loses its stored rows. Returns the whole table.
+    """
+    outdated = cut_lineage(outdated.select("feed").distinct())
+    readings = tagged_readings(t.meter_readings).join(F.broadcast(outdated), "feed", "left_semi").select(*READING_COLUMNS)
+    located, _ = located_readings(readings, t.substations, t.tag_dictionary)
+    store.replace(outdated, located, store.next_version())
+    return store.rows()
+
+
 def label_resolution_changes(spark: SparkSession, root: str) -> DataFrame:
     """Meter labels whose substation codes differ between the previous run of the label matching
     (``previous_substations`` and ``previous_tag_dictionary``) and the present one.

@@ -8,18 +8,20 @@ shuffled as few times as possible. The compiled table is grouped once by its rea
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import without_nan
 from ..functions.timeparts import month_start, trunc_hour
 from ..operators import assets
-from ..operators.incremental import changed_sources
 from ..operators.reconcile import override_by_key
 from ..operators.spatial import contains_join, nearest
 from ..session import cut_lineage, latest_output, output_dir, written
+from ..sources.manifest import input_files, read_manifest, same_files
 from ..sources.sinks import publish, write_table
-from ..sources.tables import Tables, table_path
+from ..sources.tables import Tables
 from . import demand, grid, weather
 
 MAPPED_FEEDS = ("harbor", "valley", "lakes")
@@ -529,53 +531,33 @@ def demand_weather_daily(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- weekly refresh
 
-def feed_input_times(readings: DataFrame) -> DataFrame:
-    """Per feed, the newest modification time of the files holding its readings."""
-    return (demand.tagged_readings(readings.select("source_file", "_metadata.file_modification_time"))
-            .groupBy("feed").agg(F.max("file_modification_time").alias("input_time")))
-
+def refresh_stale_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Feeds whose derived output is missing or not newer than their newest input file, by the log of file writes."""
+    return outdated_feeds(Tables(spark, root).feed_files)
 
-def output_times(spark: SparkSession, path: str | None) -> DataFrame:
-    """Per feed partition of a derived table, the newest modification time of its files. The
-    feed '' is stored in the partition that Spark names for missing values."""
-    if not path:
-        return spark.createDataFrame([], "feed string, output_time timestamp")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    feed = F.regexp_extract("path", r"/feed=([^/]*)/", 1)
-    return (files.where(feed != "")
-            .groupBy(F.when(feed == "__HIVE_DEFAULT_PARTITION__", "").otherwise(F.url_decode(feed)).alias("feed"))
-            .agg(F.max("modificationTime").alias("output_time")))
 
-
-def refresh_stale_feeds(spark: SparkSession, root: str, outputs: str | None = None) -> DataFrame:
-    """Feeds whose derived output is missing or not newer than their newest input file.
-
-    ``outputs`` is a table partitioned by feed; by default the regionalised readings that the
-    last run published.
-    """
-    inputs = feed_input_times(Tables(spark, root).meter_readings)
-    outputs = outputs or latest_output(spark, "regionalised", "readings")
-    return changed_sources(inputs, output_times(spark, outputs), "feed")
+def outdated_feeds(feed_files: DataFrame) -> DataFrame:
+    """(feed, newest_input, newest_output) of the feeds to derive again; writes without a time don't count."""
+    newest = feed_files.groupBy("feed").agg(*[F.max(F.when(F.col("role") == role, F.col("modified_at"))).alias(f"newest_{role}")
+                                              for role in ("input", "output")])
+    return newest.where("newest_input is not null and (newest_output is null or newest_output <= newest_input)")
 
 
 WEEKLY_INPUTS = ("meter_readings", "substations", "tag_dictionary", "grid_lines", "grid_joints",
                  "mapping_patches", "mine_readings", "site_gazetteer")
 
 
-def newest_write(spark: SparkSession, paths: list[str]):
-    """Newest modification time of the files under ``paths``, as one value."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    return files.agg(F.max("modificationTime")).first()[0]
-
-
 def weekly_demand_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The weekly chain: regionalise all feeds, compile them and publish every table, unless the
-    last run's tables are newer than all inputs. Returns one row (table, path, rows) for each
-    current table, whether written now or before."""
-    last = latest_output(spark, "weekly-demand", "compiled")
+    last run over ``root`` has read exactly the files that lie there now. Returns one row (table,
+    path, rows) for each current table, whether written now or before."""
+    name = f"weekly-demand/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    now = written(input_files(spark, root, WEEKLY_INPUTS), "weekly-inputs")
+    last = latest_output(spark, name, "compiled")
     base = last.rsplit("/", 1)[0] if last else None
-    if not last or newest_write(spark, [table_path(root, n) for n in WEEKLY_INPUTS]) >= newest_write(spark, [last]):
-        base = _weekly_run(spark, root)
+    taken = read_manifest(spark, f"{base}/inputs") if base else None
+    if taken is None or not same_files(taken, now):
+        base = _weekly_run(spark, root, output_dir(spark, name), now)
     out = None
     for name in ("capital_mapping", "label_fanout", "regionalised", "regionalised_mines", "mine_quarantine",
                  "station_extract", "station_matrix", "compiled"):
@@ -586,10 +568,10 @@ def weekly_demand_refresh(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _weekly_run(spark: SparkSession, root: str) -> str:
-    """Write all weekly tables, the compiled one last, so that its presence marks a whole run."""
+def _weekly_run(spark: SparkSession, root: str, base: str, inputs: DataFrame) -> str:
+    """Write all weekly tables to ``base``, the compiled one last, so that its presence marks a whole run."""
     t = Tables(spark, root)
-    base = output_dir(spark, "weekly-demand")
+    publish(inputs, f"{base}/inputs")
     mapping, labels = cut_lineage(grid.capital_mapping(t)), resolved_labels(t)
     publish(mapping, f"{base}/capital_mapping")
     publish(fanout_report(t, mapping, labels), f"{base}/label_fanout")
