@@ -82,3 +82,21 @@ def test_payload_syntax_is_judged_apart_from_its_shape(spark):
         (0, "humidity", 7.0, "10:00"), (0, "temperature", 4.0, "10:00"), (4, "humidity", 7.0, "10:00"), (4, "humidity", None, "11:00"),
         (4, "temperature", 4.0, "10:00"), (4, "temperature", None, "11:00")]
     assert sorted(r.payload_id for r in bad.collect()) == [1, 2, 3, 7, 8]
+
+
+def test_files_with_any_header_give_one_typed_table(spark, tmp_path):
+    # Made-up drops: swapped columns, a row number, a missing column, odd text, wrong values and a broken row.
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    _write(tmp_path / "a" / "1.csv", ',id,at,text,n\n0,x,2024-01-02T03:04:05.000006,"say ""hi"", \n\\ bye ",1.5\n1,,,"",NaN\n2,x,,t,n/a\n')
+    _write(tmp_path / "a" / "b" / "2.csv", "n,text\n7, é \n8\n9,a,b\n")
+    _write(tmp_path / "a" / "3.csv", "n,text\n")
+    _write(tmp_path / "a" / "4.csv.old", "n,text\n1,old\n")
+    rows, rejected = files.load_csv_files(spark, str(tmp_path), "text string, n double, at timestamp_ntz, missing int")
+    got = sorted((tuple(r) for r in rows.collect()), key=repr)
+    assert repr(got) == repr(sorted([('say "hi", \n\\ bye ', 1.5, dt.datetime(2024, 1, 2, 3, 4, 5, 6), None), ("", float("nan"), None, None),
+                                     (" é ", 7.0, None, None)], key=repr))
+    assert sorted((r.file.rsplit("/", 1)[1], r.fields.n, r.reason) for r in rejected.collect()) == [
+        ("1.csv", "n/a", "n: n/a"), ("2.csv", "8", "number of fields"), ("2.csv", "9", "number of fields")]
+    assert rows.count() == 3 and rejected.count() == 3
+    (tmp_path / "none").mkdir()
+    assert [part.count() for part in files.load_csv_files(spark, str(tmp_path / "none"), "n int")] == [0, 0]

@@ -303,6 +303,31 @@ def resolve_feed_labels(spark: SparkSession, root: str) -> DataFrame:
     return resolve_labels(tagged_readings(t.meter_readings), t.substations, t.tag_dictionary)
 
 
+#: Codes that analysts have set, as (feed, piece of the label, code).
+LABEL_CODES = [("delta", "TPP", "TRPP"), ("delta", "(aux)", "TRPP")]
+
+
+def override_codes(resolved: DataFrame, overrides: list[tuple[str, str, str]]) -> DataFrame:
+    """``resolved`` labels, where those of a feed that contain a piece of text get the code set for it.
+
+    All matches of such a label give way to one row; of several overrides the last one holds.
+    """
+    code = F.lit(None).cast("string")
+    for feed, piece, value in overrides:
+        hit = (F.col("feed") == feed) & F.coalesce(F.col("variables").contains(F.lit(piece)), F.lit(False))
+        code = F.when(hit, F.lit(value)).otherwise(code)
+    marked = resolved.withColumn("_code", code)
+    label = ["feed", "excel_sheet", "variables"]
+    changed = marked.where("_code is not null").select(*label, F.col("_code").alias("nombrecorto"), F.lit("override").alias("method"),
+                                                       F.lit(None).cast("int").alias("score")).distinct()
+    return marked.where("_code is null").select(*changed.columns).unionByName(changed)
+
+
+def override_label_codes(spark: SparkSession, root: str, overrides: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """Each feed's labels with their codes, where the codes set by analysts go before those that were found."""
+    return override_codes(written(resolve_feed_labels(spark, root), "resolved-labels"), LABEL_CODES if overrides is None else overrides)
+
+
 def unmatched_label_report(spark: SparkSession, root: str, min_score: int = 60) -> DataFrame:
     """Labels whose best fuzzy alias scores below ``min_score``, with code and reading counts."""
     t = Tables(spark, root)

@@ -529,6 +529,51 @@ def demand_weather_daily(spark: SparkSession, root: str) -> DataFrame:
             .select("region_code", "day", "demand", "station", "temp_mean"))
 
 
+def normalised_demand(daily: DataFrame) -> DataFrame:
+    """(region_code, month, demand, normal_demand, per_degree) from daily demand beside its temperature.
+
+    ``per_degree`` is how much a region's demand rises with one degree (least squares over all its
+    measured days). A day's normal temperature is the region's mean for that calendar month over
+    all years; what demand owes to the difference is taken off.
+    """
+    measured = F.when(~F.isnan("temp_mean"), F.col("temp_mean"))
+    days = daily.select("region_code", "day", "demand", measured.alias("temp"), F.month("day").alias("_of_year"))
+    known = days.where("temp is not null")
+    slope = known.groupBy("region_code").agg(F.regr_slope("demand", "temp").alias("_slope"), F.min("temp").alias("_low"), F.max("temp").alias("_high"))
+    slope = slope.select("region_code", F.when(F.col("_low") < F.col("_high"), F.col("_slope")).alias("_slope"))
+    usual = known.groupBy("region_code", "_of_year").agg(F.avg("temp").alias("_usual"))
+    whole = (days.join(slope, "region_code", "left").join(usual, ["region_code", "_of_year"], "left")
+             .withColumn("per_degree", F.coalesce("_slope", F.lit(0.0))))
+    excess = F.coalesce(F.col("per_degree") * (F.col("temp") - F.col("_usual")), F.lit(0.0))
+    return (whole.groupBy("region_code", month_start("day").alias("month"))
+            .agg(F.sum("demand").alias("demand"), F.sum(F.col("demand") - excess).alias("normal_demand"), F.first("per_degree").alias("per_degree")))
+
+
+def weather_normal_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's monthly demand as it was, and as it would have been at normal temperatures."""
+    return normalised_demand(written(demand_weather_daily(spark, root), "daily-demand"))
+
+
+class PreviousRun(Tables):
+    """The input tables as the last run found them: with the assets and tags of that time."""
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return super().__getattr__({"substations": "previous_substations", "tag_dictionary": "previous_tag_dictionary"}.get(name, name))
+
+
+def revised_regional_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's monthly demand by the assets and tags of the last run and by the present ones.
+
+    A demand is null where that run has no row for the region and month.
+    """
+    def monthly(t: Tables, name: str) -> DataFrame:
+        rows = compiled_demand(t).where("region_code is not null")
+        total = F.coalesce(F.sum(without_nan("nominal")), F.lit(0.0))
+        return rows.groupBy("region_code", month_start("date_time").alias("month")).agg(total.alias(name))
+
+    return monthly(PreviousRun(spark, root), "old_demand").join(monthly(Tables(spark, root), "new_demand"), ["region_code", "month"], "full")
+
+
 # ---------------------------------------------------------------- weekly refresh
 
 def refresh_stale_feeds(spark: SparkSession, root: str) -> DataFrame:

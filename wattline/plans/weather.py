@@ -18,6 +18,7 @@ from ..functions.timeparts import hours_between, ntz, repair_half_hour as _repai
 from ..operators import incremental, stations as st, vintages
 from ..operators.reconcile import reconcile_observations as _reconcile
 from ..session import output_dir, written
+from ..sources.files import load_csv_files
 from ..sources.payloads import decode_forecasts, decode_observations
 from ..sources.sinks import publish, write_batch_delta, write_table
 from ..sources.tables import Tables
@@ -118,16 +119,20 @@ def collapse_vintages(spark: SparkSession, root: str) -> DataFrame:
         "station_id", "last_fc", "file_datetime")
 
 
-def rebuilt_forecasts(drops: DataFrame, stations: DataFrame) -> DataFrame:
-    """The whole forecast table from drops: current files plus backfilled archive issues,
-    recoded, resolved, repaired, de-duplicated, flagged, id-filled, collapsed and ranked."""
+def forecast_rows(drops: DataFrame, stations: DataFrame) -> DataFrame:
+    """Forecast rows of the current files and of backfilled archive issues, recoded, resolved and repaired."""
     current = (_forecast_drops(drops).where(F.col("origin").isin("legacy", "drop"))
                .select("source_file", "file_datetime", "datetime", "date", "hour", "type",
                        "weather_station", "station_id", "weather_variable", "nominal"))
     rows = current.unionByName(backfill_rows(drops))
     rows = (rows.withColumn("weather_variable", recode_variable("weather_variable"))
             .where(F.col("weather_variable").isNotNull()))
-    rows = _repair(st.resolve_station_names(rows, stations)).select(*FORECAST_COLUMNS)
+    return _repair(st.resolve_station_names(rows, stations)).select(*FORECAST_COLUMNS)
+
+
+def rebuilt_forecasts(drops: DataFrame, stations: DataFrame) -> DataFrame:
+    """The whole forecast table from ``forecast_rows``: de-duplicated, flagged, id-filled, collapsed and ranked."""
+    rows = forecast_rows(drops, stations)
     # The id fill does not read the latest flag and the flag does not read the id, so the
     # fill runs first, from ids taken off the rows before de-duplication (same pairs). One
     # hash partitioning on the vintage key then serves the de-duplication, both windows and
@@ -155,6 +160,35 @@ def latest_forecasts(spark: SparkSession, root: str) -> DataFrame:
         "file_datetime", "forecast_days_ap")
 
 
+def day_ahead_weather(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
+    """What was forecast for every target time at the end of the day ``days`` before it.
+
+    Only forecasts issued so many days ahead count, so a demand forecast tested with them knows
+    no more than it would have known. Where the newest of them disagree, their mean is taken.
+    """
+    t = Tables(spark, root)
+    rows = forecast_rows(t.weather_drops, t.weather_stations).where(F.col("nominal").isNotNull() & ~F.isnan("nominal"))
+    ahead = rows.where(F.datediff(F.to_date("datetime"), F.to_date("file_datetime")) >= days)
+    key = ["weather_station", "weather_variable", "type", "datetime"]
+    issues = ahead.groupBy(*key, "file_datetime").agg(F.expr("avg(DISTINCT nominal)").alias("nominal"))
+    return issues.groupBy(*key).agg(F.max_by("nominal", "file_datetime").alias("nominal"), F.max("file_datetime").alias("file_datetime"))
+
+
+# ---------------------------------------------------------------- raw weather files
+
+RAW_COLUMNS = ("source_file string, origin string, kind string, file_datetime timestamp_ntz, datetime timestamp_ntz, date date, "
+               "hour string, type string, weather_station string, station_id bigint, weather_variable string, nominal double")
+
+
+def load_weather_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed table from all CSV files below ``folder``, whatever their headers; rows that don't
+    fit go to a table of rejected rows with their file and reason."""
+    rows, rejected = load_csv_files(spark, folder, RAW_COLUMNS)
+    path = output_dir(spark, "weather-rows")
+    write_table(rejected, path + "/rejected")
+    return publish(rows, path + "/rows")
+
+
 # ---------------------------------------------------------------- actuals from drops
 
 def actual_rows(drops: DataFrame, stations: DataFrame) -> DataFrame:
@@ -477,6 +511,26 @@ def weather_history_long(spark: SparkSession, root: str) -> DataFrame:
     return history_long(t.station_records, t.weather_stations)
 
 
+#: Names under which the measured history publishes the vendor's variables.
+MEASURED_NAMES = {"temp": "temperature", "rhum": "humidity", "wspd": "wind_speed", "prcp": "rain"}
+
+
+def measured_weather_history(spark: SparkSession, root: str, country: str = "KX", start: dt.datetime = incremental.DEFAULT_START,
+                             end: dt.datetime | None = None) -> DataFrame:
+    """What the stations of one country have measured from ``start`` to ``end``, both included.
+
+    Values that the vendor modelled are left out; a record that doesn't say so counts as measured.
+    """
+    t = Tables(spark, root)
+    picked = st.select_stations(t.weather_stations, country=country).select(F.col("id").alias("station"))
+    records = t.station_records.where((F.col("time") >= ntz(start)) & ~F.coalesce("modelled", F.lit(False)))
+    if end is not None:
+        records = records.where(F.col("time") <= ntz(end))
+    names = F.create_map(*[F.lit(text) for pair in MEASURED_NAMES.items() for text in pair])
+    return (history_long(records.join(F.broadcast(picked), "station", "left_semi"), t.weather_stations)
+            .withColumn("weather_variable", names[F.col("weather_variable")]))
+
+
 def _cut(cutoff: dt.datetime):
     c = ntz(cutoff)
     return c, ntz(cutoff - dt.timedelta(days=2))

@@ -7,11 +7,13 @@ name rather than position.
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.text import feed_from_file
 
@@ -111,6 +113,60 @@ def scan_drifting_csv(spark: SparkSession, paths: list[str], schema,
     return out.select(*keep)
 
 
+def first_lines(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The first line of each file. Only the start of a file is read, many files at a time."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def first(path: str) -> str:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(place.getFileSystem(conf).open(place), "UTF-8"))
+        try:
+            return reader.readLine() or ""
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(32) as pool:
+        return list(pool.map(first, paths))
+
+
+def load_csv_files(spark: SparkSession, root: str, schema, suffix: str = ".csv") -> tuple[DataFrame, DataFrame]:
+    """(rows, rejected) of all CSV files below ``root`` whose name ends in ``suffix``, whatever their headers.
+
+    Columns are bound by header name: files with the same header are read in one scan. Declared
+    columns that a file lacks are null and others are left out, a leading row number among them.
+    A row is rejected if it has too many or too few fields, or text that does not fit a declared
+    type; ``rejected`` holds its file, its fields as text and the reason. Text may hold anything,
+    line breaks included; quotes within it are doubled. An unquoted empty field is null.
+    """
+    declared = _schema(schema)
+    paths = [r["path"] for r in list_files(spark, root, suffix=suffix).collect()]
+    groups: dict[str, list[str]] = defaultdict(list)
+    for path, header in zip(paths, first_lines(spark, paths), strict=True):
+        groups[header].append(path)
+    raw = None
+    for header, files in groups.items():
+        names = next(csv.reader([header.removeprefix("\ufeff")]), [])
+        text = StructType([StructField(f"_{at}", StringType()) for at in range(len(names))] + [StructField("_broken", StringType())])
+        scan = (spark.read.schema(text).option("header", True).option("multiLine", True).option("escape", '"').option("lineSep", "\n")
+                # What stands for an unquoted empty field; by default a quoted one would be null as well.
+                .option("nullValue", "\0").option("columnNameOfCorruptRecord", "_broken").csv(files))
+        at = {name: f"_{i}" for i, name in reversed([*enumerate(names)])}
+        fields = [F.col(at[f.name]) if f.name in at else F.lit(None).cast("string") for f in declared.fields]
+        part = scan.select(F.col("_metadata.file_path").alias("file"), F.struct(*[c.alias(f.name) for c, f in zip(fields, declared.fields, strict=True)])
+                           .alias("fields"), "_broken")
+        raw = part if raw is None else raw.unionByName(part)
+    if raw is None:
+        rows = spark.createDataFrame([], declared)
+        text = ", ".join(f"`{name}`: string" for name in declared.fieldNames())
+        return rows, spark.createDataFrame([], f"file string, fields struct<{text}>, reason string")
+    typed = {f.name: F.col("fields")[f.name].try_cast(f.dataType) for f in declared.fields}
+    misfit = [F.when(F.col("fields")[name].isNotNull() & value.isNull(), F.concat(F.lit(f"{name}: "), F.col("fields")[name]))
+              for name, value in typed.items()]
+    judged = raw.withColumn("reason", F.coalesce(F.when(F.col("_broken").isNotNull(), F.lit("number of fields")), *misfit))
+    return (judged.where("reason is null").select(*[value.alias(name) for name, value in typed.items()]),
+            judged.where("reason is not null").select("file", "fields", "reason"))
+
+
 def with_source_tag(df: DataFrame, name: str = "source", feed: str = "feed") -> DataFrame:
     """Tag every row with the name of the file it came from and the feed that name encodes
     (the name without its last two ``_``-separated parts). For a table written by Spark (a
