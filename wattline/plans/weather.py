@@ -21,6 +21,7 @@ from ..session import output_dir, written
 from ..sources.files import load_csv_files
 from ..sources.payloads import decode_forecasts, decode_observations
 from ..sources.sinks import publish, write_batch_delta, write_table
+from ..sources.store import path_exists
 from ..sources.tables import Tables
 
 CUTOFF = dt.datetime(2024, 7, 1)
@@ -421,8 +422,7 @@ def updated_forecasts(payloads: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _stored_runs(spark: SparkSession, table: str, label: str, schema) -> DataFrame | None:
-    from ..streaming.weather import _exists
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return None
     stored = spark.read.schema(schema.add("batch", StringType())).parquet(table)
     return stored.where(F.col("batch") != label).select(*schema.fieldNames()[:-1])
