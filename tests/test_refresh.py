@@ -27,7 +27,7 @@ def folders(tmp_path):
     """Two folders with the same tables, one of them a folder of two files."""
     for name in ("a", "b"):
         os.makedirs(tmp_path / name)
-        for table in regions.WEEKLY_INPUTS:
+        for table in regions.COMPILED_INPUTS:
             shutil.copy(os.path.join(data_dir("sf0.001"), f"{table}.parquet"), tmp_path / name / f"{table}.parquet")
     lines = tmp_path / "a" / "grid_lines.parquet"
     data = lines.read_bytes()

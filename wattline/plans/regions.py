@@ -8,8 +8,6 @@ shuffled as few times as possible. The compiled table is grouped once by its rea
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from ..operators import assets
 from ..operators.reconcile import override_by_key
 from ..operators.spatial import contains_join, nearest
 from ..session import cut_lineage, latest_output, output_dir, written
-from ..sources.manifest import input_files, read_manifest, same_files
+from ..sources.manifest import folder_key, input_files, read_manifest, same_files
 from ..sources.sinks import publish, write_table
 from ..sources.tables import Tables
 from . import demand, grid, weather
@@ -46,6 +44,10 @@ MINE_COLUMNS = [c for c in REGIONALISED_COLUMNS if c != "feed"]
 MERGE_KEY = ["date_time", "variables", "nombrecorto", "ubicacionid", "nombreestacion",
              "planningstatus", "region", "region_code", "region_name"]
 COMPILED_COLUMNS = MERGE_KEY + ["nominal", "x", "y", "demanda_stream", "excel_sheet", "excel_file"]
+COMPILED_TYPES = (", ".join(f"{c} {'timestamp_ntz' if c == 'date_time' else 'double' if c in ('nominal', 'x', 'y') else 'string'}"
+                            for c in COMPILED_COLUMNS) + ", month date")
+COMPILED_INPUTS = ("meter_readings", "substations", "tag_dictionary", "grid_lines", "grid_joints",
+                   "mapping_patches", "mine_readings", "site_gazetteer")
 CANDIDATE_KEY = ["nombrecorto", "idubicacion", "estadoplanificacion", "region", "nombreestacion"]
 CANDIDATE_COLUMNS = ["nombrecorto", "ubicacionid", "planningstatus", "region", "nombreestacion"]
 
@@ -339,23 +341,43 @@ def all_regionalised(t: Tables, until: F.Column | None = None) -> DataFrame:
     return rows
 
 
-def merge_sources(rows: DataFrame, priority_feed: str = PRIORITY_FEED) -> DataFrame:
-    """One row per reading key (null key values group together): mean value and location,
-    and the feeds, sheets and files joined with '|' in merge order (the priority feed, then
-    feeds ascending, then file and sheet). Groups hold the few feeds reporting one reading."""
-    order = F.struct((F.col("demanda_stream") != F.lit(priority_feed)).alias("p"),
-                     F.col("demanda_stream").alias("s"), F.col("excel_file").alias("f"),
-                     F.col("excel_sheet").alias("e"))
-    merged = rows.groupBy(*MERGE_KEY).agg(
-        F.avg(without_nan("nominal")).alias("nominal"), F.avg(without_nan("x")).alias("x"),
-        F.avg(without_nan("y")).alias("y"), F.array_sort(F.collect_list(order)).alias("_o"))
-    return merged.select(
-        *MERGE_KEY, "nominal", "x", "y",
+MEANS = ["nominal", "x", "y"]
+
+
+def partial_merge(rows: DataFrame, priority_feed: str = PRIORITY_FEED) -> DataFrame:
+    """Per reading key (null key values group together), what ``merge_partials`` can add up later:
+    sums and counts of value and location, and the list of sources. A key's rows are the few
+    feeds and files that report one reading."""
+    source = F.struct((F.col("demanda_stream") != F.lit(priority_feed)).alias("p"), F.col("demanda_stream").alias("s"),
+                      F.col("excel_file").alias("f"), F.col("excel_sheet").alias("e"))
+    return rows.groupBy(*MERGE_KEY).agg(
+        *[f(without_nan(c)).alias(f"{name}_{c}") for c in MEANS for name, f in (("sum", F.sum), ("n", F.count))],
+        F.collect_list(source).alias("sources"))
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Partial merges of different rows as one, with a row for each reading key."""
+    return partials.groupBy(*MERGE_KEY).agg(
+        *[F.sum(f"{name}_{c}").alias(f"{name}_{c}") for c in MEANS for name in ("sum", "n")],
+        F.flatten(F.collect_list("sources")).alias("sources"))
+
+
+def merged_readings(partials: DataFrame) -> DataFrame:
+    """One row per reading key: mean value and location, and the feeds, sheets and files joined with
+    '|' in merge order (the priority feed, then feeds ascending, then file and sheet)."""
+    ordered = partials.withColumn("_o", F.array_sort("sources"))
+    return ordered.select(
+        *MERGE_KEY, *[F.when(F.col(f"n_{c}") > 0, F.col(f"sum_{c}") / F.col(f"n_{c}")).alias(c) for c in MEANS],
         F.array_join(F.transform("_o", lambda o: o["s"]), "|").alias("demanda_stream"),
         F.array_join(F.transform("_o", lambda o: o["e"]), "|").alias("excel_sheet"),
         F.array_join(F.transform("_o", lambda o: o["f"]), "|").alias("excel_file"))
 
 
+def merge_sources(rows: DataFrame, priority_feed: str = PRIORITY_FEED) -> DataFrame:
+    """Readings that several feeds report, as one row per reading key."""
+    return merged_readings(partial_merge(rows, priority_feed))
+
+
 def first_source(merged: DataFrame) -> DataFrame:
     """Keep the first member of the joined feed list, the winner by merge order."""
     return merged.withColumn("demanda_stream", F.substring_index("demanda_stream", "|", 1))
@@ -432,23 +454,45 @@ def storable_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def _compiled_place(root: str) -> str:
+    return f"compiled-demand/{folder_key(root)}"
+
+
+def _publish_compiled(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Compile the readings below ``root`` into ``path``, beside the manifest of the files they came from."""
+    publish(input_files(spark, root, COMPILED_INPUTS), path + "/inputs")
+    rows = compiled_demand(Tables(spark, root)).withColumn("month", month_start("date_time"))
+    return publish(rows, path + "/demand", ["month"])
+
+
 def compile_demand(spark: SparkSession, root: str) -> DataFrame:
     """Compile every regionalised feed into one demand table partitioned by month, with the
     station extract, the ten-column extract and the time-by-station matrix derived from the
     written table."""
-    t = Tables(spark, root)
-    path = output_dir(spark, "compiled-demand")
-    compiled = publish(compiled_demand(t).withColumn("month", month_start("date_time")), path + "/demand",
-                       ["month"]).select(*COMPILED_COLUMNS)
+    path = output_dir(spark, _compiled_place(root))
+    compiled = _publish_compiled(spark, root, path).select(*COMPILED_COLUMNS)
     write_table(station_extract(compiled), path + "/station_extract")
     write_table(compiled.select(*REDUCED_COLUMNS), path + "/reduced_extract", fmt="csv")
     write_table(storable_names(time_matrix(compiled, "nombrecorto")).hint("rebalance"), path + "/station_matrix")
     return compiled
 
 
+def published_demand(spark: SparkSession, root: str) -> DataFrame:
+    """The compiled demand of ``root`` with its month, for reports.
+
+    Reads the table that was published last, if it was made from the very files that lie there
+    now, and otherwise compiles and publishes it first.
+    """
+    last = latest_output(spark, _compiled_place(root), "demand")
+    taken = read_manifest(spark, last.removesuffix("demand") + "inputs") if last else None
+    if taken is None or not same_files(taken, input_files(spark, root, COMPILED_INPUTS)):
+        return _publish_compiled(spark, root, output_dir(spark, _compiled_place(root)))
+    return spark.read.schema(COMPILED_TYPES).parquet(last)
+
+
 def demand_station_extract(spark: SparkSession, root: str) -> DataFrame:
     """Compiled demand summed per time, station, region and feed."""
-    return station_extract(compiled_demand(Tables(spark, root)))
+    return station_extract(published_demand(spark, root))
 
 
 def demand_time_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -456,13 +500,13 @@ def demand_time_matrix(spark: SparkSession, root: str) -> DataFrame:
 
     Labels that differ only in case get a number, so that the matrix can be stored.
     """
-    return storable_names(time_matrix(written(compiled_demand(Tables(spark, root)), "demand-for-matrix")))
+    return storable_names(time_matrix(published_demand(spark, root)))
 
 
 def demand_reduced_extract(spark: SparkSession, root: str) -> DataFrame:
     """The compiled readings in ten columns, without coordinates, status and file lineage, also
     written as CSV with a header."""
-    rows = written(compiled_demand(Tables(spark, root)).select(*REDUCED_COLUMNS), "reduced-extract")
+    rows = written(published_demand(spark, root).select(*REDUCED_COLUMNS), "reduced-extract")
     write_table(rows, output_dir(spark, "reduced-extract-csv"), fmt="csv")
     return rows
 
@@ -471,7 +515,7 @@ def demand_reduced_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def regional_demand_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly demand, reading count and distinct labels per region."""
-    c = compiled_demand(Tables(spark, root)).where(F.col("region_code").isNotNull())
+    c = published_demand(spark, root).where(F.col("region_code").isNotNull())
     return c.groupBy("region_code", trunc_hour("date_time").alias("hour")).agg(
         F.coalesce(F.sum(without_nan("nominal")), F.lit(0.0)).alias("demand"),
         F.count("*").alias("readings"), F.count_distinct("variables").alias("labels"))
@@ -483,7 +527,7 @@ def demand_percentiles_by_region(spark: SparkSession, root: str, accuracy: int =
     ``percentile_approx`` keeps a bounded sketch per group (rank error about 1/accuracy), so
     a region holding a third of all readings costs no more memory than a small one.
     """
-    c = (compiled_demand(Tables(spark, root))
+    c = (published_demand(spark, root)
          .where(F.col("region_code").isNotNull() & F.col("nominal").isNotNull() & ~F.isnan("nominal")))
     q = F.percentile_approx("nominal", [0.5, 0.95], accuracy)
     return (c.groupBy("region_code", month_start("date_time").alias("month"))
@@ -494,7 +538,7 @@ def demand_percentiles_by_region(spark: SparkSession, root: str, accuracy: int =
 def region_peak_hours(spark: SparkSession, root: str) -> DataFrame:
     """Per region and day, the hour with the highest summed demand (the earliest of tied
     hours), its demand and the day's total. Two grouped aggregations; no window."""
-    c = compiled_demand(Tables(spark, root)).where(F.col("region_code").isNotNull())
+    c = published_demand(spark, root).where(F.col("region_code").isNotNull())
     hourly = c.groupBy("region_code", trunc_hour("date_time").alias("hour")).agg(
         F.coalesce(F.sum(without_nan("nominal")), F.lit(0.0)).alias("demand"))
     return (hourly.groupBy("region_code", F.to_date("hour").alias("day"))
@@ -507,7 +551,7 @@ def demand_weather_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily demand per region beside the daily mean temperature at the weather station
     nearest to the region's root substation."""
     t = Tables(spark, root)
-    c = compiled_demand(t).where(F.col("region_code").isNotNull())
+    c = published_demand(spark, root).where(F.col("region_code").isNotNull())
     daily = c.groupBy("region_code", F.to_date("date_time").alias("day")).agg(
         F.coalesce(F.sum(without_nan("nominal")), F.lit(0.0)).alias("demand"))
     # Regions come from the mapping, which is small; taking them from the facts would scan those twice.
@@ -567,7 +611,7 @@ def revised_regional_demand(spark: SparkSession, root: str) -> DataFrame:
     A demand is null where that run has no row for the region and month.
     """
     def monthly(t: Tables, name: str) -> DataFrame:
-        rows = compiled_demand(t).where("region_code is not null")
+        rows = (compiled_demand(t) if isinstance(t, PreviousRun) else published_demand(spark, root)).where("region_code is not null")
         total = F.coalesce(F.sum(without_nan("nominal")), F.lit(0.0))
         return rows.groupBy("region_code", month_start("date_time").alias("month")).agg(total.alias(name))
 
@@ -588,16 +632,12 @@ def outdated_feeds(feed_files: DataFrame) -> DataFrame:
     return newest.where("newest_input is not null and (newest_output is null or newest_output <= newest_input)")
 
 
-WEEKLY_INPUTS = ("meter_readings", "substations", "tag_dictionary", "grid_lines", "grid_joints",
-                 "mapping_patches", "mine_readings", "site_gazetteer")
-
-
 def weekly_demand_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The weekly chain: regionalise all feeds, compile them and publish every table, unless the
     last run over ``root`` has read exactly the files that lie there now. Returns one row (table,
     path, rows) for each current table, whether written now or before."""
-    name = f"weekly-demand/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
-    now = written(input_files(spark, root, WEEKLY_INPUTS), "weekly-inputs")
+    name = f"weekly-demand/{folder_key(root)}"
+    now = written(input_files(spark, root, COMPILED_INPUTS), "weekly-inputs")
     last = latest_output(spark, name, "compiled")
     base = last.rsplit("/", 1)[0] if last else None
     taken = read_manifest(spark, f"{base}/inputs") if base else None
