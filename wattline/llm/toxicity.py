@@ -115,7 +115,7 @@ def _typical(sample: DataFrame) -> tuple[bytes, bytes]:
     uses = (sample.select("toxic", words.alias("w"))
             .select("toxic", F.explode(F.expr("transform(w, (x, i) -> struct(x as word, "
                                               "xxhash64(get(w, i - 1), get(w, i + 1)) as near))")).alias("u"))
-            .where("length(u.word) > 3").groupBy("u.word", "u.near").agg(F.max("toxic").alias("toxic"))
+            .where("u.word != ''").groupBy("u.word", "u.near").agg(F.max("toxic").alias("toxic"))
             .groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o")))
     uses = cut_lineage(uses)
     total_t, total_o = uses.agg(F.sum("t"), F.sum("o")).first()
