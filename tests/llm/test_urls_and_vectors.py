@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wattline.llm.url_filters import judge_urls
+from wattline.llm import vector_search
 from wattline.llm.vector_search import integer_vector, top_k
 
 #: Made-up addresses, well formed and not.
@@ -36,7 +38,8 @@ def test_urls_take_the_longest_rule(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
-def test_search_matches_all_products(spark):
+def test_search_matches_all_products(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 30)
     draw = random.Random(1)
     rows = [(i, [draw.gauss(0, 0.3) for _ in range(8)]) for i in range(2500)]
     rows += [(i, [0.5] * 8) for i in range(2500, 4000)]
@@ -53,3 +56,19 @@ def test_search_matches_all_products(spark):
     few = vectors.where("vec_id < 3")
     assert top_k(few, F.col("vec_id") == 0, k=5).count() == 2
     assert top_k(few.limit(0), F.lit(True)).count() == 0
+
+
+def test_cover_trees_nest_cover_and_separate():
+    draw = np.random.default_rng(3)
+    points = np.concatenate([draw.integers(-9, 9, (150, 3)) + centre for centre in draw.integers(-5000, 5000, (12, 3))] + [np.zeros((90, 3), np.int64)])
+    tree = vector_search.CoverTree(points)
+    inner = [node for node, children in enumerate(tree.children) if children]
+    assert len(inner) > 2 and sorted(tree.order) == list(range(len(points)))
+    for node in range(len(tree.centre)):
+        held = points[tree.order[tree.start[node]:tree.stop[node]]]
+        assert np.linalg.norm(held - tree.centre[node], axis=1).max() <= tree.radius[node]
+    for node in inner:
+        centres = np.array([tree.centre[child] for child in tree.children[node]])
+        apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)[np.triu_indices(len(centres), 1)]
+        assert apart.min() > (tree.radius[node] - 1e-5) / 2 and (centres == tree.centre[node]).all(1).any()
+        assert max(tree.radius[child] for child in tree.children[node]) <= tree.radius[node] / 2 + 1e-5

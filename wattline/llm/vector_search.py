@@ -1,7 +1,7 @@
 """Exact top-k inner-product search by two cover trees walked together.
 
 The data is dealt into cells around sampled centres and each cell keeps a cover tree: nested
-balls, each with a centre and a radius that covers its points. Queries are grouped into a tree
+balls around some of the points, half as large from level to level. Queries are grouped into a tree
 of their own. The inner product of any query in one ball with any point in another is at most
 
     <q, p> + |q| * r_p + |p| * r_q + r_p * r_q,
@@ -23,7 +23,10 @@ from ..session import cut_lineage, ship_package
 
 #: Cells at most, vectors searched in one task, and sampled vectors that give queries their first bar.
 CELLS, BLOCK_ROWS, SAMPLE = 1_024, 1_000, 2_000
-_LEAF = 64
+#: Queries searched in one task, about.
+BLOCK_QUERIES = 4_000
+#: A node of more vectors is divided, if its children hold at least so many on average.
+_LEAF, _SAVES = 64, 8
 _NONE = -(1 << 62)
 
 
@@ -41,18 +44,22 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class CoverTree:
-    """Nested balls over integer vectors. Node i covers ``order[start[i]:stop[i]]`` within ``radius[i]`` of ``centre[i]``."""
+    """A cover tree over integer vectors. Node i covers ``order[start[i]:stop[i]]`` within ``radius[i]`` of the vector ``centre[i]``.
+
+    The centres of a node's children are vectors that it covers, its own among them. They lie more
+    than half the node's radius apart, and every vector is within that distance of its child's
+    centre. Where that takes so many children that they save nothing, the node keeps its vectors.
+    """
 
     def __init__(self, points: np.ndarray):
         self.order = np.arange(len(points))
         self.centre, self.radius, self.start, self.stop, self.children = [], [], [], [], []
         if len(points):
-            self._grow(points.astype(np.float64), 0, len(points))
+            self._grow(points.astype(np.float64), 0, len(points), points[0].astype(np.float64))
 
-    def _grow(self, points: np.ndarray, start: int, stop: int) -> int:
+    def _grow(self, points: np.ndarray, start: int, stop: int, centre: np.ndarray) -> int:
         node = len(self.centre)
         held = points[self.order[start:stop]]
-        centre = held.mean(0)
         away = np.sqrt(((held - centre) ** 2).sum(1))
         self.centre.append(centre)
         self.radius.append(float(away.max()) + 1e-6)
@@ -60,14 +67,18 @@ class CoverTree:
         self.stop.append(stop)
         self.children.append(())
         if stop - start > _LEAF and away.max() > 1e-6:
-            # Two far points take the others to their side, which halves what a ball must cover.
-            a = held[away.argmax()]
-            b = held[((held - a) ** 2).sum(1).argmax()]
-            side = ((held - a) ** 2).sum(1) > ((held - b) ** 2).sum(1)
-            if side.any() and not side.all():
-                self.order[start:stop] = np.concatenate([self.order[start:stop][~side], self.order[start:stop][side]])
-                middle = start + int((~side).sum())
-                self.children[node] = self._grow(points, start, middle), self._grow(points, middle, stop)
+            centres, nearest, reach = [centre], np.zeros(len(held), np.int64), away.max() / 2
+            while away.max() > reach and len(centres) <= len(held) // _SAVES:
+                # The vector farthest from all centres is the next one.
+                centres.append(held[away.argmax()])
+                other = np.sqrt(((held - centres[-1]) ** 2).sum(1))
+                nearest[other < away] = len(centres) - 1
+                away = np.minimum(away, other)
+            if away.max() <= reach:
+                self.order[start:stop] = self.order[start:stop][np.argsort(nearest, kind="stable")]
+                ends = start + np.concatenate([[0], np.cumsum(np.bincount(nearest, minlength=len(centres)))])
+                self.children[node] = tuple(self._grow(points, int(a), int(b), c)
+                                            for a, b, c in zip(ends, ends[1:], centres, strict=False) if b > a)
         return node
 
 
@@ -176,11 +187,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             found = [ids[q], vec, score]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
 
+    # Queries are dealt to shares of bounded size as well, and every block of vectors meets each share in a task of its own.
+    shares = 1 + cells.where("asks").count() // BLOCK_QUERIES
     points = cells.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), F.element_at(parts, F.col("cell").cast("string")))
-                          .cast("int").alias("part"))
+                          .cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
     queries = cells.where("asks").select("vec_id", "vector").mapInArrow(
-        asked, "query_id long, vector array<long>, bar long, cell int, part int")
-    found = points.groupBy("cell", "part").cogroup(queries.groupBy("cell", "part")).applyInArrow(
+        asked, "query_id long, vector array<long>, bar long, cell int, part int").withColumn(
+        "share", F.pmod(F.xxhash64("query_id"), F.lit(shares)).cast("int"))
+    key = ["cell", "part", "share"]
+    found = points.groupBy(*key).cogroup(queries.groupBy(*key)).applyInArrow(
         searched, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
