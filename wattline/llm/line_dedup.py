@@ -140,10 +140,26 @@ def changed_words(a: str, b: str) -> str | None:
     return None
 
 
-def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """(h, text): the lines whose hashes ``asked`` lists; a bit map leaves out most others before anything is shuffled."""
+    sent = docs.sparkSession.sparkContext.broadcast(bit_map(asked, "h", MAP_WORDS))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held: dict[int, str] = {}
+            for text in batch["text"]:
+                for line in (text.as_py() or "").split("\n"):
+                    h = xxhash.xxh64_intdigest(line.encode(), _SEED)
+                    if int(sent.value[(h >> 6) % MAP_WORDS]) >> (h & 63) & 1:
+                        held[h - (h >> 63 << 64)] = line
+            yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.int64()), pa.array(list(held.values()), pa.string())], ["h", "text"])
+
+    return docs.select("text").mapInArrow(found, "h long, text string").join(asked, "h", "left_semi").dropDuplicates(["h"])
+
+
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """(h, near): the earliest line near each line of ``pairs`` (h, other), as (doc_id, line, changed), by comparing their words."""
-    asked = pairs.select(F.explode(F.array("h", "other.h")).alias("h")).distinct()
-    texts = written(lines.select("h", "text").join(asked, "h").dropDuplicates(["h"]), "near-lines")
+    texts = written(_texts(docs, pairs.select(F.explode(F.array("h", "other.h")).alias("h")).distinct()), "near-lines")
 
     @F.arrow_udf("string")
     def changed(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -188,7 +204,7 @@ def _repeats(docs: DataFrame) -> DataFrame:
     other = F.when(F.col("role") == 2, F.col("cut")).otherwise(F.col("whole"))
     pairs = (forms.join(firsts, "form").select("own", other.alias("other")).where("other < own and other.h != own.h")
              .groupBy("own.h", F.col("other.h").alias("_other")).agg(F.min("other").alias("other")).drop("_other"))
-    near = _verified(written(pairs, "near-pairs"), lines)
+    near = _verified(written(pairs, "near-pairs"), named)
 
     # A line is near an earlier one only if that stands before the line's own first use.
     verdicts = (known.select("h", "c", "first", "uses").join(near, "h", "left")
