@@ -110,3 +110,11 @@ def test_stored_parts_are_replaced_whole_and_may_become_empty(spark, tmp_path):
     for _ in range(2):  # the same update twice, as after a failure
         store.merge(table([("new", 1), ("007", 8), ("late", 1)]), 3, largest)
     assert _rows(store.rows()) == normalised([(None, 2), ("", 3), ("007", 8), ("new", 5), ("late", 1)])
+
+
+def test_reports_read_the_published_table_while_its_inputs_are_the_same(spark, folders, monkeypatch):
+    made = []
+    compile_rows = regions.compiled_demand
+    monkeypatch.setattr(regions, "compiled_demand", lambda t: made.append(t.root) or compile_rows(t))
+    first = _rows(regions.published_demand(spark, folders[1]))
+    assert _rows(regions.published_demand(spark, folders[1])) == first != [] and len(made) == 1

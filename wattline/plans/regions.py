@@ -459,10 +459,13 @@ def _compiled_place(root: str) -> str:
 
 
 def _publish_compiled(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Compile the readings below ``root`` into ``path``, beside the manifest of the files they came from."""
-    publish(input_files(spark, root, COMPILED_INPUTS), path + "/inputs")
+    """Compile the readings below ``root`` into ``path``. The manifest of their files, taken before,
+    is published last, so that its presence marks a whole table."""
+    inputs = written(input_files(spark, root, COMPILED_INPUTS), "compiled-inputs")
     rows = compiled_demand(Tables(spark, root)).withColumn("month", month_start("date_time"))
-    return publish(rows, path + "/demand", ["month"])
+    compiled = publish(rows, path + "/demand", ["month"])
+    publish(inputs, path + "/inputs")
+    return compiled
 
 
 def compile_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -483,11 +486,11 @@ def published_demand(spark: SparkSession, root: str) -> DataFrame:
     Reads the table that was published last, if it was made from the very files that lie there
     now, and otherwise compiles and publishes it first.
     """
-    last = latest_output(spark, _compiled_place(root), "demand")
-    taken = read_manifest(spark, last.removesuffix("demand") + "inputs") if last else None
+    last = latest_output(spark, _compiled_place(root), "inputs")
+    taken = read_manifest(spark, last) if last else None
     if taken is None or not same_files(taken, input_files(spark, root, COMPILED_INPUTS)):
         return _publish_compiled(spark, root, output_dir(spark, _compiled_place(root)))
-    return spark.read.schema(COMPILED_TYPES).parquet(last)
+    return spark.read.schema(COMPILED_TYPES).parquet(last.removesuffix("inputs") + "demand")
 
 
 def demand_station_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -638,7 +641,7 @@ def weekly_demand_refresh(spark: SparkSession, root: str) -> DataFrame:
     path, rows) for each current table, whether written now or before."""
     name = f"weekly-demand/{folder_key(root)}"
     now = written(input_files(spark, root, COMPILED_INPUTS), "weekly-inputs")
-    last = latest_output(spark, name, "compiled")
+    last = latest_output(spark, name, "inputs")
     base = last.rsplit("/", 1)[0] if last else None
     taken = read_manifest(spark, f"{base}/inputs") if base else None
     if taken is None or not same_files(taken, now):
@@ -654,9 +657,8 @@ def weekly_demand_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _weekly_run(spark: SparkSession, root: str, base: str, inputs: DataFrame) -> str:
-    """Write all weekly tables to ``base``, the compiled one last, so that its presence marks a whole run."""
+    """Write all weekly tables to ``base``, the manifest of the run's inputs last: its presence marks a whole run."""
     t = Tables(spark, root)
-    publish(inputs, f"{base}/inputs")
     mapping, labels = cut_lineage(grid.capital_mapping(t)), resolved_labels(t)
     publish(mapping, f"{base}/capital_mapping")
     publish(fanout_report(t, mapping, labels), f"{base}/label_fanout")
@@ -671,4 +673,5 @@ def _weekly_run(spark: SparkSession, root: str, base: str, inputs: DataFrame) ->
     publish(station_extract(compiled), f"{base}/station_extract")
     publish(storable_names(time_matrix(compiled, "nombrecorto")), f"{base}/station_matrix")
     publish(compiled.withColumn("month", month_start("date_time")), f"{base}/compiled", ["month"])
+    publish(inputs, f"{base}/inputs")
     return base
