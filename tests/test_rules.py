@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.functions.text import dedupe_tokens, dedupe_words, strip_parenthetical
+from wattline.functions.text import dedupe_tokens, dedupe_words, feed_from_file, strip_parenthetical
+from wattline.operators import fuzzy
 from wattline.operators.graph import neighbourhood_scores as graph_scores
 from wattline.operators.similarity import PartialScorer
 from wattline.plans import demand, grid, weather
@@ -63,6 +66,38 @@ def test_partial_scorer_examples():
             assert abs(g - ref.partial_score(label, c)) < 1e-9, (label, c)
 
 
+def test_best_candidate_needs_few_scores(monkeypatch):
+    # Made-up names; the best one must be that of scoring every candidate, ties to the first.
+    draw = random.Random(3)
+    names = ["".join(draw.choice("abcdefghij ") for _ in range(draw.choice([4, 9, 20, 70]))) for _ in range(3000)]
+    scorer, scored = PartialScorer(names), []
+    plain = PartialScorer.scores
+    for label in ["abcd efgh xyz", "jihg", "q", "", names[5][::-1], "north abba cab"]:
+        want = plain(scorer, label)
+        monkeypatch.setattr(PartialScorer, "scores", lambda self, text, rows=None: scored.append(len(rows)) or plain(self, text, rows))
+        assert scorer.best(label) == (int(want.argmax()), float(want.max())), label
+    assert sum(scored) < 3000
+
+
+def test_best_match_is_the_same_over_many_tiles(spark, monkeypatch):
+    # Made-up labels and names.
+    draw = random.Random(4)
+    text = lambda: "".join(draw.choice("abcde ") for _ in range(draw.randint(1, 12)))
+    labels = spark.createDataFrame([(text(),) for _ in range(40)], "label string")
+    names = spark.createDataFrame([(text(), i) for i in range(90)], "candidate string, tie int")
+    one = sorted(fuzzy.best_matches(labels, names, ["tie"]).collect())
+    monkeypatch.setattr(fuzzy, "CANDIDATES_PER_TILE", 20)
+    monkeypatch.setattr(fuzzy, "SHARED_CANDIDATES", 15)
+    assert sorted(fuzzy.best_matches(labels, names, ["tie"]).collect()) == one
+
+
+def test_feed_names(spark):
+    # Made-up file names.
+    files = ["harbor_2024_12.parquet", "old_mill_2024_01.parquet", "a_b", "plain", "", "_x_y", "__", "é_ü_1_2", None]
+    got = spark.createDataFrame([(f,) for f in files], "f string").select(feed_from_file("f")).collect()
+    assert [r[0] for r in got] == ["harbor", "old_mill", "", "", "", "", "", "é_ü", None]
+
+
 def test_fuzzy_label_match_brute_force(spark):
     root = data_dir("sf0.001")
     aliases = demand.build_alias_dictionary(spark, root).toPandas()
