@@ -91,6 +91,11 @@ def test_best_match_is_the_same_over_many_tiles(spark, monkeypatch):
     assert sorted(fuzzy.best_matches(labels, names, ["tie"]).collect()) == one
 
 
+def test_labels_are_scored_once(spark):
+    found = demand.resolve_feed_labels(spark, data_dir("sf0.001"))
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_feed_names(spark):
     # Made-up file names.
     files = ["harbor_2024_12.parquet", "old_mill_2024_01.parquet", "a_b", "plain", "", "_x_y", "__", "é_ü_1_2", None]
