@@ -18,7 +18,7 @@ from wattline.operators.stations import strict_station_lookup
 from wattline.plans import demand
 from wattline.plans.regions import storable_names
 from wattline.session import latest_output, output_dir
-from wattline.sources.sinks import publish
+from wattline.sources.sinks import publish, write_table
 
 
 def test_partitioned_tables_come_back_as_written(spark, tmp_path):
@@ -82,3 +82,12 @@ def test_a_session_without_a_shared_folder_gets_one_of_its_own():
     out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=120, env=env,
                          cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     assert "rows 3" in out.stdout, out.stderr[-500:]
+
+
+def test_csv_tables_are_compressed(spark, tmp_path):
+    # Made-up rows.
+    rows = spark.createDataFrame([("a,b", 1), ("ñ", 2)], "name string, n int")
+    write_table(rows, str(tmp_path / "t"), fmt="csv")
+    assert list((tmp_path / "t").glob("*.csv.gz")) and not list((tmp_path / "t").glob("*.csv"))
+    stored = spark.read.option("header", True).schema(rows.schema).csv(str(tmp_path / "t"))
+    assert sorted(stored.collect()) == sorted(rows.collect())
