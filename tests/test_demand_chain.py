@@ -189,3 +189,25 @@ def test_resolve_feed_labels_tags_brute_force(spark):
         best = [c for s, c in scores if s == top][0]
         codes = set(tags.loc[(tags["feed"] == feed) & (tags["outstation_tag"] == best), "ss_code"])
         assert set(g["nombrecorto"]) == codes, (feed, label)
+
+
+def test_merge_shuffles_readings_without_their_texts(spark):
+    kinds = ", ".join(f"{c} {'timestamp_ntz' if c == 'date_time' else 'double' if c in ('nominal', 'x', 'y') else 'string'}"
+                      for c in regions.MINE_COLUMNS)
+    noon = pd.Timestamp("2024-01-01 12:00").to_pydatetime()
+    base = dict.fromkeys(regions.MINE_COLUMNS) | {"date_time": noon, "excel_sheet": "s", "excel_file": "f"}
+    readings = [{"variables": "a", "demanda_stream": "harbor", "nominal": 1.0}, {"variables": "a", "demanda_stream": "valley", "nominal": 4.0},
+                {"nombrecorto": "a", "demanda_stream": "lakes", "nominal": 7.0}]
+    merged = regions.merge_sources(spark.createDataFrame([tuple((base | r).values()) for r in readings], kinds))
+    assert sorted(merged.select("nominal", "demanda_stream", "variables", "nombrecorto").collect()) == [
+        (2.5, "valley|harbor", "a", None), (7.0, "lakes", None, "a")]
+    shuffles = [line for line in merged._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange " in line and "partitioning(" in line]
+    assert shuffles and not any("nombreestacion" in line for line in shuffles)
+
+
+def test_matrix_deals_out_readings_once(spark):
+    noon = pd.Timestamp("2024-01-01 12:00").to_pydatetime()
+    compiled = spark.createDataFrame([(noon, "a", 1.0), (noon, "a", 2.0), (noon, "b", None)], "date_time timestamp_ntz, variables string, nominal double")
+    matrix = regions.time_matrix(compiled)
+    assert [tuple(r) for r in matrix.collect()] == [(noon, 3.0, None)]
+    assert matrix._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
