@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattline.functions.text import dedupe_tokens, dedupe_words, feed_from_file, strip_parenthetical
-from wattline.operators import fuzzy
+from wattline.operators import fuzzy, similarity
 from wattline.operators.graph import neighbourhood_scores as graph_scores
 from wattline.operators.similarity import PartialScorer
 from wattline.plans import demand, grid, weather
@@ -79,6 +79,21 @@ def test_best_candidate_needs_few_scores(monkeypatch):
     assert sum(scored) < 3000
 
 
+def test_long_texts_are_compared_as_a_whole_first(monkeypatch):
+    # Made-up labels with long tails of junk; few of them may be compared window by window.
+    draw = random.Random(5)
+    junk = lambda n: "".join(draw.choice("abcdefghij") for _ in range(n))
+    names = ["north yard " + junk(draw.randint(90, 110)) for _ in range(300)]
+    label = names[7][:60] + junk(50)
+    scorer = PartialScorer(names)
+    want = scorer.scores(label)
+    assert [round(x, 9) for x in want[6:9]] == [round(ref.partial_score(label, name), 9) for name in names[6:9]]
+    compared, plain = [], similarity._partial_big
+    monkeypatch.setattr(similarity, "_partial_big", lambda s, l: compared.append(s) or plain(s, l))
+    assert scorer.best(label) == (int(want.argmax()), float(want.max()))
+    assert len(compared) < 100
+
+
 def test_best_match_is_the_same_over_many_tiles(spark, monkeypatch):
     # Made-up labels and names.
     draw = random.Random(4)
