@@ -205,6 +205,22 @@ def test_merge_shuffles_readings_without_their_texts(spark):
     assert shuffles and not any("nombreestacion" in line for line in shuffles)
 
 
+def test_readings_are_merged_once_for_all_stations_of_a_name(spark):
+    # Made-up readings of two feeds; their label fits 40 stations, at one of which the feeds tell different places.
+    noon = pd.Timestamp("2024-01-01 12:00").to_pydatetime()
+    readings = spark.createDataFrame([(noon, "a", 1.0, "s", "f", "harbor", "s"), (noon, "a", 4.0, "t", "g", "valley", "t"), (noon, "b", 7.0, "s", "f", "harbor", "s")],
+                                     "date_time timestamp_ntz, variables string, nominal double, excel_sheet string, excel_file string, demanda_stream string, _part string")
+    rows = [(feed, part, "a", f"S{i}", float(i), 3.0 if (feed, i) == ("valley", 0) else None) for i in range(40) for feed, part in (("harbor", "s"), ("valley", "t"))]
+    places = spark.createDataFrame(rows + [("harbor", "s", "b", None, None, None)], "demanda_stream string, _part string, variables string, nombrecorto string, x double, y double")
+    places = places.select("*", *[F.lit(None).cast("string").alias(c) for c in regions.PLACE_KEY[2:]])
+    links, _ = regions.place_groups(places)
+    assert links.count() == 5
+    merged = regions.merge_readings(readings, places)
+    each = readings.join(places, regions.LABEL)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, regions.merge_sources(each).select(*merged.columns).collect()))
+    assert merged.where("nombrecorto = 'S0'").select("nominal", "y", "demanda_stream").collect() == [(2.5, 3.0, "valley|harbor")]
+
+
 def test_matrix_deals_out_readings_once(spark):
     noon = pd.Timestamp("2024-01-01 12:00").to_pydatetime()
     compiled = spark.createDataFrame([(noon, "a", 1.0), (noon, "a", 2.0), (noon, "b", None)], "date_time timestamp_ntz, variables string, nominal double")
