@@ -106,6 +106,18 @@ def test_best_match_is_the_same_over_many_tiles(spark, monkeypatch):
     assert sorted(fuzzy.best_matches(labels, names, ["tie"]).collect()) == one
 
 
+def test_labels_of_a_small_domain_are_scored_once(spark, monkeypatch):
+    # Made-up names: one domain has many, the other two.
+    monkeypatch.setattr(fuzzy, "CANDIDATES_PER_TILE", 20)
+    monkeypatch.setattr(fuzzy, "SHARED_CANDIDATES", 0)
+    names = spark.createDataFrame([("big", f"name {i}", i) for i in range(90)] + [("tiny", "yard", 0), ("tiny", "mill", 1)], "dom string, candidate string, tie int")
+    labels = spark.createDataFrame([("big", "name 70"), ("tiny", "old yard"), ("none", "yard")], "dom string, label string")
+    most, chunks = fuzzy._chunk_counts(names, ["dom"])
+    assert most == 5 and sorted(labels.select("dom", chunks).collect()) == [("big", 5), ("none", 1), ("tiny", 1)]
+    got = fuzzy.best_matches(labels, names, ["tie"], domain="dom").select("label", "candidate", "score").collect()
+    assert sorted(got) == [("name 70", "name 7", 100.0), ("old yard", "yard", 100.0)]
+
+
 def test_labels_are_scored_once(spark):
     found = demand.resolve_feed_labels(spark, data_dir("sf0.001"))
     assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().executedPlan().toString()
