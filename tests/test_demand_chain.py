@@ -221,6 +221,31 @@ def test_readings_are_merged_once_for_all_stations_of_a_name(spark):
     assert merged.where("nombrecorto = 'S0'").select("nominal", "y", "demanda_stream").collect() == [(2.5, 3.0, "valley|harbor")]
 
 
+def test_reports_count_readings_at_all_stations_without_a_row_for_each(spark, tmp_path, monkeypatch):
+    # Made-up readings of two feeds; one label fits 40 stations in two regions, the other one station.
+    noon = pd.Timestamp("2024-01-01 12:00").to_pydatetime()
+    later = pd.Timestamp("2024-01-01 12:30").to_pydatetime()
+    readings = spark.createDataFrame(
+        [(noon, "a", 1.0, "s", "f", "harbor", "s"), (noon, "a", 4.0, "t", "g", "valley", "t"), (later, "a", None, "s", "f", "harbor", "s"),
+         (later, "b", 7.0, "s", "f", "harbor", "s")],
+        "date_time timestamp_ntz, variables string, nominal double, excel_sheet string, excel_file string, demanda_stream string, _part string")
+    rows = [(feed, part, "a", f"S{i}", f"R{i % 4 // 3}") for i in range(40) for feed, part in (("harbor", "s"), ("valley", "t"))]
+    places = spark.createDataFrame(rows + [("harbor", "s", "b", "S1", "R0")], "demanda_stream string, _part string, variables string, nombrecorto string, region_code string")
+    other = [c for c in regions.PLACE_KEY if c not in places.columns]
+    places = places.select("*", *[F.lit(None).cast("string").alias(c) for c in other], F.lit(1.0).alias("x"), F.lit(2.0).alias("y"))
+    monkeypatch.setattr(regions, "compiled_readings", lambda t, until: (readings, places))
+    monkeypatch.setattr(regions, "horizon", lambda t: None)
+    stored = regions.StoredGroups(spark, "", str(tmp_path / "compiled"))
+    assert regions.compiled_demand(stored).count() == 81
+    merged, located = stored.groups()
+    assert merged.count() == 3
+    hour = pd.Timestamp("2024-01-01 12:00").to_pydatetime()
+    hourly = regions.hourly_demand(merged, located)
+    assert sorted(map(tuple, hourly.select("region_code", "hour", "demand", "readings", "labels").collect())) == [
+        ("R0", hour, 82.0, 61, 2), ("R1", hour, 25.0, 20, 1)]
+    assert hourly._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(hour") == 1
+
+
 def test_matrix_deals_out_readings_once(spark):
     noon = pd.Timestamp("2024-01-01 12:00").to_pydatetime()
     compiled = spark.createDataFrame([(noon, "a", 1.0), (noon, "a", 2.0), (noon, "b", None)], "date_time timestamp_ntz, variables string, nominal double")
