@@ -106,6 +106,23 @@ def test_best_match_is_the_same_over_many_tiles(spark, monkeypatch):
     assert sorted(fuzzy.best_matches(labels, names, ["tie"]).collect()) == one
 
 
+def test_labels_with_a_whole_name_are_matched_without_scoring(spark):
+    # Made-up labels and names.
+    draw = random.Random(7)
+    text = lambda n: "".join(draw.choice("abc ñ") for _ in range(draw.randint(1, n)))
+    lab = spark.createDataFrame([(draw.choice(["x", None]), t, t.strip()) for t in {text(9) for _ in range(60)}], "dom string, label string, norm string")
+    cand = spark.createDataFrame([(draw.choice(["x", None]), t, t.strip(), i) for i, t in enumerate({text(6) for _ in range(25)})],
+                                 "dom string, candidate string, cnorm string, tie int")
+    names, want = cand.orderBy("tie").collect(), []
+    for dom, label, norm in lab.collect():
+        own = [r for r in names if r["dom"] == dom]
+        best, score = PartialScorer([r["cnorm"] for r in own]).best(norm)
+        if score == 100:
+            want.append((dom, label, own[best]["candidate"], own[best]["tie"], 100.0))
+    got = [tuple(r) for r in fuzzy.contained_matches(lab, cand, ["tie"], ["dom"]).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr) and 0 < len(got) < lab.count()
+
+
 def test_labels_of_a_small_domain_are_scored_once(spark, monkeypatch):
     # Made-up names: one domain has many, the other two.
     monkeypatch.setattr(fuzzy, "CANDIDATES_PER_TILE", 20)
